@@ -257,3 +257,54 @@ def ownership_tenure_by_manufacturer(star: Star) -> DataFrame:
         (F.sum("days").cast("double") / F.sum("n")).alias("avg_tenure_days"),
         F.max("longest").cast("int").alias("max_tenure_days"),
     )
+
+
+def _tier(col: str, bands: dict[str, str]):
+    expr = F.lit("unknown")
+    for tier, letters in bands.items():
+        expr = F.when(F.col(col).isin(*letters), tier).otherwise(expr)
+    return expr
+
+
+# Home value bands run A (lowest) to K, income bands A to L.
+VALUE_TIERS = {"low": "ABC", "middle": "DEFG", "high": "HIJK"}
+INCOME_TIERS = {"low": "ABCD", "middle": "EFGH", "high": "IJKL"}
+
+
+def household_segments(star: Star) -> DataFrame:
+    """Households per marketing segment: tenure, home value tier, income tier,
+    children and fleet size (distinct vehicles in the fact), with the mean
+    fleet size and each segment's share of all households."""
+    fleets = (
+        star[FACT].select("dim_household_key", "dim_vehicle_key").distinct()
+        .groupBy("dim_household_key").agg(F.count(F.lit(1)).alias("vehicles"))
+    )
+    households = star["dim_household"].join(
+        fleets, F.col("household_key") == F.col("dim_household_key"), "left"
+    ).select(
+        F.coalesce("home_owner_renter", F.lit("U")).alias("home_owner_renter"),
+        _tier("home_market_value", {k: list(v) for k, v in VALUE_TIERS.items()}).alias("value_tier"),
+        _tier("income_estimated_household", {k: list(v) for k, v in INCOME_TIERS.items()}).alias("income_tier"),
+        F.coalesce("presence_of_children", F.lit("U")).alias("presence_of_children"),
+        F.coalesce("vehicles", F.lit(0)).alias("vehicles"),
+    )
+    fleet = (
+        F.when(F.col("vehicles") == 0, "none")
+        .when(F.col("vehicles") == 1, "one")
+        .when(F.col("vehicles") == 2, "two")
+        .otherwise("three_plus")
+    )
+    total = star["dim_household"].count()
+    segments = households.withColumn("fleet_size", fleet).groupBy(
+        "home_owner_renter", "value_tier", "income_tier", "presence_of_children", "fleet_size"
+    ).agg(F.count(F.lit(1)).alias("households"), F.avg("vehicles").alias("avg_vehicles"))
+    return segments.select(
+        "home_owner_renter",
+        "value_tier",
+        "income_tier",
+        "presence_of_children",
+        "fleet_size",
+        F.col("households").cast("bigint").alias("households"),
+        "avg_vehicles",
+        share_pct("households", F.lit(total)).alias("household_share_pct"),
+    )

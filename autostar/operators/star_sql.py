@@ -296,3 +296,52 @@ JOIN dim_date df ON f.dim_date_first_key = df.date_key
 JOIN dim_date dl ON f.dim_date_last_key = dl.date_key
 GROUP BY v.auto_manufacturer_code"""
 )
+
+INTEGRITY_AUDIT_SQL = _star(
+    """, lost AS (
+  SELECT CASE
+           WHEN s.persistent_id IS NULL THEN 'lost_person'
+           WHEN s.vin IS NULL THEN 'lost_vin'
+           WHEN s.household_id IS NULL THEN 'lost_household'
+           WHEN s.fips_state_county_code IS NULL THEN 'lost_county'
+           WHEN s.address_id IS NULL OR s.address_id NOT IN (SELECT address_id FROM dim_address) THEN 'lost_address'
+           WHEN s.first_seen_date IS NULL THEN 'lost_first_seen'
+         END AS check_name
+  FROM vehicle_records s
+),
+found AS (
+  SELECT check_name, count(*) AS n FROM lost WHERE check_name IS NOT NULL GROUP BY check_name
+  UNION ALL SELECT 'orphan_geography', count(*) FROM fact_vehicle_ownership
+    WHERE dim_geography_key NOT IN (SELECT geography_key FROM dim_geography)
+  UNION ALL SELECT 'orphan_contact', count(*) FROM fact_vehicle_ownership
+    WHERE dim_contact_key NOT IN (SELECT contact_key FROM dim_contact)
+  UNION ALL SELECT 'orphan_vehicle', count(*) FROM fact_vehicle_ownership
+    WHERE dim_vehicle_key NOT IN (SELECT vehicle_key FROM dim_vehicle)
+  UNION ALL SELECT 'orphan_person', count(*) FROM fact_vehicle_ownership
+    WHERE dim_person_key NOT IN (SELECT person_key FROM dim_person)
+  UNION ALL SELECT 'orphan_address', count(*) FROM fact_vehicle_ownership
+    WHERE dim_address_key NOT IN (SELECT address_key FROM dim_address)
+  UNION ALL SELECT 'orphan_household', count(*) FROM fact_vehicle_ownership
+    WHERE dim_household_key NOT IN (SELECT household_key FROM dim_household)
+  UNION ALL SELECT 'orphan_date_first', count(*) FROM fact_vehicle_ownership
+    WHERE dim_date_first_key NOT IN (SELECT date_key FROM dim_date)
+  UNION ALL SELECT 'orphan_date_last', count(*) FROM fact_vehicle_ownership
+    WHERE dim_date_last_key IS NOT NULL AND dim_date_last_key NOT IN (SELECT date_key FROM dim_date)
+  UNION ALL SELECT 'repeated_household', count(*) - count(DISTINCT household_id) FROM dim_household
+  UNION ALL SELECT 'repeated_person', count(*) - count(DISTINCT persistent_id) FROM dim_person
+  UNION ALL SELECT 'repeated_address', count(*) - count(DISTINCT address_id) FROM dim_address
+  UNION ALL SELECT 'repeated_vehicle', count(*) - count(DISTINCT vin) FROM dim_vehicle
+  UNION ALL SELECT 'repeated_contact', count(*) - (SELECT count(*) FROM (SELECT DISTINCT persistent_id, email FROM dim_contact) x)
+    FROM dim_contact
+  UNION ALL SELECT 'repeated_geography', count(*) - (SELECT count(*) FROM (
+      SELECT DISTINCT fips_state_county_code, census_tract, census_block_group, census_block FROM dim_geography) x)
+    FROM dim_geography
+),
+names(check_name) AS (VALUES ('lost_person'), ('lost_vin'), ('lost_household'), ('lost_county'), ('lost_address'),
+  ('lost_first_seen'), ('orphan_geography'), ('orphan_contact'), ('orphan_vehicle'), ('orphan_person'),
+  ('orphan_address'), ('orphan_household'), ('orphan_date_first'), ('orphan_date_last'), ('repeated_household'),
+  ('repeated_person'), ('repeated_address'), ('repeated_vehicle'), ('repeated_contact'), ('repeated_geography'))
+SELECT names.check_name, CAST(coalesce(sum(found.n), 0) AS BIGINT) AS row_count
+FROM names LEFT JOIN found ON names.check_name = found.check_name
+GROUP BY names.check_name"""
+)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autostar.operators import reports
+from autostar.operators import approx, graph, history, impute, literal, quality, refresh, reports
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
-from autostar.operators.fact import build_fact
+from autostar.operators.keys import with_source_position
 from autostar.plans.star import STAR_TABLES, build_star, default_star_root, ensure_star, resume_star
+from autostar.sources import feed
 from autostar.sources.schema import schema_validation as _schema_validation
 from autostar.sources.snapshot import read_source
 from autostar.sources.storage import load_table
+from autostar.streaming import deliveries as streams
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -123,3 +125,214 @@ ownership_tenure_by_manufacturer = _report(reports.ownership_tenure_by_manufactu
 def fuel_mix_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel distribution with labels from the code book."""
     return reports.fuel_mix_labeled(_star(spark, data_dir), load_table(spark, data_dir, "code_dictionary"))
+
+
+household_segments = _report(reports.household_segments)
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost source rows, orphan keys and repeated grains of the stored star."""
+    return quality.integrity_audit(read_source(spark, data_dir), _star(spark, data_dir))
+
+
+# --- checks on the delivery ---------------------------------------------------------
+
+
+def value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and malformed values per column and problem."""
+    return quality.value_validation(read_source(spark, data_dir))
+
+
+def duplicate_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats among delivered records."""
+    return quality.duplicate_record_summary(read_source(spark, data_dir))
+
+
+def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present and distinct values of every delivered column."""
+    return quality.staging_profile(read_source(spark, data_dir))
+
+
+# --- vehicle and owner analytics ----------------------------------------------------
+
+
+def vin_resale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles seen under several households, with first and last owner."""
+    return history.vin_resale_history(read_source(spark, data_dir))
+
+
+def vehicle_owner_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households connected through shared vehicles."""
+    return graph.vehicle_owner_network(read_source(spark, data_dir))
+
+
+def owner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person ids sharing a phone or an e-mail address, clustered."""
+    return graph.owner_identity_clusters(read_source(spark, data_dir))
+
+
+def fuel_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted fuel code for vehicles that have none."""
+    return impute.fuel_code_imputation(_star(spark, data_dir)["dim_vehicle"])
+
+
+def approx_distinct_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles, owners and households per state."""
+    return approx.approx_distinct_by_state(read_source(spark, data_dir))
+
+
+def approx_model_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate model-year percentiles per manufacturer."""
+    return approx.approx_model_year_quantiles(read_source(spark, data_dir))
+
+
+def approx_frequent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make-model codes with at least one percent of records."""
+    return approx.approx_frequent_models(read_source(spark, data_dir))
+
+
+def sample_records_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of records."""
+    return approx.sample_records_by_state(read_source(spark, data_dir))
+
+
+# --- the literally written star -----------------------------------------------------
+
+
+def _literal(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        staging = with_source_position(read_source(spark, data_dir))
+        return literal.literal_dimension(staging, name)
+
+    job.__name__ = f"{name}_literal"
+    job.__doc__ = f"{name} as literally written: one row per qualifying source row."
+    return job
+
+
+dim_household_literal = _literal("dim_household")
+dim_person_literal = _literal("dim_person")
+dim_address_literal = _literal("dim_address")
+dim_vehicle_literal = _literal("dim_vehicle")
+dim_contact_literal = _literal("dim_contact")
+dim_geography_literal = _literal("dim_geography")
+
+
+def fact_fanout_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the literally written fact would reach, without building it."""
+    return literal.fact_fanout_estimate(read_source(spark, data_dir))
+
+
+def fact_vehicle_ownership_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The literal fact in weighted form: one row per source row with its fan-out."""
+    return literal.weighted_fact(read_source(spark, data_dir))
+
+
+def literal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven reports over the literally written star."""
+    return literal.literal_reports(read_source(spark, data_dir))
+
+
+# --- change batches -------------------------------------------------------------------
+
+
+def _refresh(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        dim = _star(spark, data_dir)[name]
+        changes = load_table(spark, data_dir, "record_changes")
+        if name == "dim_date":
+            return refresh.refresh_date_dimension(dim, changes)
+        return refresh.refresh_dimension(dim, changes, ENTITY_SPECS[name])
+
+    job.__name__ = f"refresh_{name}"
+    job.__doc__ = f"{name} after applying the change batches in order."
+    return job
+
+
+refresh_dim_household = _refresh("dim_household")
+refresh_dim_person = _refresh("dim_person")
+refresh_dim_address = _refresh("dim_address")
+refresh_dim_contact = _refresh("dim_contact")
+refresh_dim_vehicle = _refresh("dim_vehicle")
+refresh_dim_geography = _refresh("dim_geography")
+refresh_dim_date = _refresh("dim_date")
+
+
+def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change batch: rows and new, changed and unchanged households."""
+    dim = _star(spark, data_dir)["dim_household"]
+    changes = load_table(spark, data_dir, "record_changes")
+    return refresh.change_batch_summary(dim, changes, ENTITY_SPECS["dim_household"])
+
+
+# --- delivery files ---------------------------------------------------------------------
+
+
+def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records from raw delivery lines, appended to the ingested records."""
+    records, quarantine = _feed_tables(spark, data_dir)
+    feed.ingest_into(load_table(spark, data_dir, "feed_lines"), records, quarantine)
+    return spark.read.parquet(records)
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lines rejected by ingestion, with the first rule they break."""
+    records, quarantine = _feed_tables(spark, data_dir)
+    feed.ingest_into(load_table(spark, data_dir, "feed_lines"), records, quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def _work_area(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{default_star_root(spark, data_dir)}-{name}"
+
+
+def _feed_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    base = _work_area(spark, data_dir, "feed")
+    return f"{base}/records", f"{base}/quarantine"
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = _work_area(spark, data_dir, f"stream-{name}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+
+
+def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingestion of delivery lines; restarts resume from saved progress."""
+    output, checkpoint = _stream_dirs(spark, data_dir, "feed")
+    streams.run_feed_ingest(streams.feed_stream(spark, data_dir, "feed_lines.parquet"), output, checkpoint)
+    return streams.read_feed_records(spark, output)
+
+
+def stream_deliveries_by_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming record counts per delivery day and state."""
+    output, checkpoint = _stream_dirs(spark, data_dir, "day-state")
+    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    streams.run_partials(stream, streams.day_state_partial, output, checkpoint)
+    return streams.day_state_result(streams.read_partials(spark, output, streams.DAY_STATE_PARTIAL))
+
+
+def stream_household_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming per-household vehicle and record tallies."""
+    output, checkpoint = _stream_dirs(spark, data_dir, "households")
+    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    streams.run_partials(stream, streams.household_partial, output, checkpoint)
+    return streams.household_result(streams.read_partials(spark, output, streams.HOUSEHOLD_PARTIAL))
+
+
+def stream_new_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming first delivery of every vehicle."""
+    output, checkpoint = _stream_dirs(spark, data_dir, "new-vins")
+    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    streams.run_partials(stream, streams.new_vin_partial, output, checkpoint)
+    return streams.new_vin_result(streams.read_partials(spark, output, streams.NEW_VIN_PARTIAL))
+
+
+def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming removal of repeated records; each distinct record emitted once."""
+    output, checkpoint = _stream_dirs(spark, data_dir, "dedup")
+    streams.run_dedup(streams.record_stream(spark, data_dir, "vehicle_records.parquet"), output, checkpoint)
+    return streams.read_dedup(spark, output)
