@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -121,14 +122,20 @@ def _build(store: StarStore, source: DataFrame, mode: str, keep_done: bool) -> D
             store.write(STAGING, source, source_id, mode)
         staging = with_source_position(store.read(STAGING))
         check_buildable(staging)
-        for name in DIMENSIONS:
-            if name not in todo:
-                continue
+
+        def build_one(name: str) -> None:
             if name == "dim_date":
                 dim = build_date_dimension(staging)
             else:
                 dim = build_dimension(staging, ENTITY_SPECS[name], mode, work)
             store.write(name, dim, source_id, mode)
+
+        # The dimensions only read staging, so their jobs run side by side.
+        pending = [name for name in DIMENSIONS if name in todo]
+        if pending:
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                for done in [pool.submit(build_one, name) for name in pending]:
+                    done.result()
         if FACT in todo:
             dims = {name: store.read(name) for name in DIMENSIONS}
             store.write(FACT, build_fact(staging, dims, work), source_id, mode)
