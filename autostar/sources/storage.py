@@ -93,7 +93,11 @@ def write_json(spark: SparkSession, path: str, payload: dict) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    text = read_text(spark, path)
+    """A small JSON file, or None when it is missing or unreadable (e.g. cut short by a crash)."""
+    try:
+        text = read_text(spark, path)
+    except Exception:  # a damaged marker counts as no marker
+        return None
     if text is None:
         return None
     try:
