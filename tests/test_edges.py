@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from autostar.functions.columns import is_integer_text, is_iso_date, share_pct, street_name, street_number
 from autostar.operators.dimensions import ADDRESS, CONTACT, build_dimension
 from fixtures import records
@@ -58,4 +56,3 @@ def test_eleven_tied_states_keep_first_ten(spark, tmp_path):
     build_star(spark, records(spark, rows, cols), root)
     top = [r.state for r in reports.top_states(open_star(spark, root)).collect()]
     assert top == states[:10]
-    assert F is not None
