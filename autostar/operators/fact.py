@@ -153,8 +153,8 @@ def zip_year_means(resolved: DataFrame) -> DataFrame:
     )
 
 
-def add_measures(resolved: DataFrame, total: int) -> DataFrame:
-    """Attach rank, global total and ZIP mean to resolved fact rows."""
+def add_measures(resolved: DataFrame, total: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Attach rank, global total and ZIP mean to resolved fact rows (plus the ``keep`` columns)."""
     ranks = household_ranks(resolved)
     zips = zip_year_means(resolved)
     out = resolved.join(
@@ -174,6 +174,7 @@ def add_measures(resolved: DataFrame, total: int) -> DataFrame:
         F.lit(total).cast("bigint").alias("total_vehicles_global"),
         "regional_avg_year",
         SOURCE_POSITION,
+        *keep,
     )
 
 
@@ -196,3 +197,40 @@ def build_fact(staging: DataFrame, dims: dict[str, DataFrame], work_paths: list[
     order = [F.col(c).asc_nulls_last() for c in FACT_ORDER] + [F.col(SOURCE_POSITION).asc()]
     keyed = assign_sequential_keys(measured, order, "fact_key", work_paths)
     return keyed.select(*FACT_COLUMNS)
+
+
+def refresh_fact(
+    fact: DataFrame,
+    changes: DataFrame,
+    dims: dict[str, DataFrame],
+    work_paths: list[str] | None = None,
+) -> DataFrame:
+    """The fact after change batches: existing rows keep their keys, the
+    change records that qualify are appended with keys above the current
+    maximum, and the three measures are recomputed over all rows against the
+    refreshed dimensions (a household's new vehicles move its ranks, a ZIP's
+    mean follows its new rows and addresses)."""
+    spark = fact.sparkSession
+    new = resolve_keys(qualifying_records(changes), dims).withColumn("fact_key", F.lit(None).cast("bigint"))
+    vehicle = dims["dim_vehicle"].select(F.col("vehicle_key").alias("_vk"), "auto_year")
+    address = dims["dim_address"].select(F.col("address_key").alias("_ak"), "zip5")
+    old = (
+        fact.join(vehicle, F.col("dim_vehicle_key") == F.col("_vk"))
+        .join(address, F.col("dim_address_key") == F.col("_ak"))
+        .select(*[c for c in new.columns if c not in ("auto_year", "zip5", SOURCE_POSITION)], "auto_year", "zip5",
+                F.lit(None).cast("bigint").alias(SOURCE_POSITION))
+    )
+    both = old.unionByName(new)
+    path = new_work_path(spark, "fact_refresh")
+    if work_paths is not None:
+        work_paths.append(path)
+    both.write.mode("overwrite").parquet(path)
+    both = spark.read.parquet(path)
+    total = both.count()
+    top = fact.agg(F.max("fact_key")).first()[0] or 0
+    measured = add_measures(both, total, keep=("fact_key",))
+    kept = measured.where(F.col("fact_key").isNotNull()).select(*FACT_COLUMNS)
+    added = measured.where(F.col("fact_key").isNull()).drop("fact_key")
+    order = [F.col(c).asc_nulls_last() for c in FACT_ORDER] + [F.col(SOURCE_POSITION).asc()]
+    keyed = assign_sequential_keys(added, order, "fact_key", work_paths, offset=int(top))
+    return kept.unionByName(keyed.select(*FACT_COLUMNS))

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from autostar.operators import approx, graph, history, impute, literal, quality, refresh, reports
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
-from autostar.plans.star import STAR_TABLES, build_star, default_star_root, ensure_star, resume_star
+from autostar.plans.star import (
+    STAR_TABLES,
+    build_literal_star,
+    build_star,
+    default_star_root,
+    ensure_star,
+    refresh_star,
+    resume_star,
+)
 from autostar.sources import feed
 from autostar.sources.schema import schema_validation as _schema_validation
 from autostar.sources.snapshot import read_source
@@ -53,6 +61,19 @@ def star_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_star(spark, read_source(spark, data_dir), root)
 
 
+def star_build_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star as originally written (no de-duplication), stored beside the conformed one."""
+    root = default_star_root(spark, data_dir) + "-literal"
+    return build_literal_star(spark, read_source(spark, data_dir), root)
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star after applying the change batches; one row count per table."""
+    store = ensure_star(spark, data_dir)
+    changes = load_table(spark, data_dir, "record_changes")
+    return refresh_star(spark, store.root, changes, store.root + "-refreshed")
+
+
 def _dimension(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         staging = read_source(spark, data_dir)

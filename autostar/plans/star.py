@@ -13,13 +13,17 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autostar.operators.dimensions import CONFORMED, ENTITY_SPECS, build_date_dimension, build_dimension
-from autostar.operators.fact import build_fact
-from autostar.operators.keys import with_source_position
+from autostar.operators.dimensions import CONFORMED, ENTITY_SPECS, LITERAL, build_date_dimension, build_dimension
+from autostar.operators.fact import build_fact, refresh_fact
+from autostar.operators.keys import SOURCE_POSITION, with_source_position
+from autostar.operators.literal import weighted_fact
+from autostar.operators.refresh import refresh_date_dimension, refresh_dimension
 from autostar.sources.snapshot import check_buildable, fingerprint, read_source, stage_snapshot
 from autostar.sources.storage import delete_path, is_committed, read_json, write_json
 
@@ -177,3 +181,89 @@ def ensure_star(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def open_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Read a stored star from its folder, e.g. in a later session."""
     return StarStore(spark, root).tables()
+
+
+def refresh_star(spark: SparkSession, root: str, changes: DataFrame, out_root: str) -> DataFrame:
+    """Apply change batches to the star stored at ``root``, writing the result
+    to ``out_root``: dimensions by their change type (type 1 overwrite, type 0
+    append only, dates append only), then the fact with existing keys kept, the
+    qualifying change records appended and all measures recomputed.
+
+    Returns ``(table_name, row_count)`` of the refreshed star. Parquet tables
+    cannot be rewritten while they are read, so the refreshed star goes to a
+    new folder; readers switch to it once it is complete.
+    """
+    source = StarStore(spark, root)
+    target = StarStore(spark, out_root)
+    changes_id = fingerprint(changes)
+    mode = "refresh"
+    work: list[str] = []
+    try:
+        def refresh_one(name: str) -> None:
+            if target.is_done(name, changes_id, mode):
+                return
+            dim = source.read(name)
+            if name == "dim_date":
+                out = refresh_date_dimension(dim, changes)
+            else:
+                out = refresh_dimension(dim, changes, ENTITY_SPECS[name], work)
+            target.write(name, out, changes_id, mode)
+
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            for done in [pool.submit(refresh_one, name) for name in DIMENSIONS]:
+                done.result()
+        if not target.is_done(FACT, changes_id, mode):
+            dims = {name: target.read(name) for name in DIMENSIONS}
+            fact = refresh_fact(source.read(FACT), with_source_position(changes), dims, work)
+            target.write(FACT, fact, changes_id, mode)
+    finally:
+        for path in work:
+            delete_path(spark, path)
+    return target.counts_frame()
+
+
+LITERAL_FACT = "fact_vehicle_ownership_literal"
+LITERAL_TABLES = (*DIMENSIONS, LITERAL_FACT)
+LITERAL_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.DecimalType(38, 0))]
+)
+
+
+def build_literal_star(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """The star as its original statements are written, stored at ``root``.
+
+    The six entity dimensions keep one row per qualifying source row; the date
+    dimension is the usual one. The fact is stored in weighted form (one row
+    per qualifying source row with the number of literal fact rows it stands
+    for), since the literal fact itself grows with the product of key
+    frequencies. Returns ``(table_name, row_count)`` where the fact's count is
+    the number of literal fact rows, as ``decimal(38,0)``.
+    """
+    store = StarStore(spark, root)
+    source = stage_snapshot(source)
+    source_id = fingerprint(source)
+    mode = LITERAL
+    work: list[str] = []
+    try:
+        store.write(STAGING, source, source_id, mode)
+        staging = with_source_position(store.read(STAGING))
+        check_buildable(staging)
+
+        def build_one(name: str) -> None:
+            if name == "dim_date":
+                dim = build_date_dimension(staging)
+            else:
+                dim = build_dimension(staging, ENTITY_SPECS[name], LITERAL, work)
+            store.write(name, dim, source_id, mode)
+
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            for done in [pool.submit(build_one, name) for name in DIMENSIONS]:
+                done.result()
+        store.write(LITERAL_FACT, weighted_fact(staging.drop(SOURCE_POSITION)), source_id, mode)
+        store.drop_staging()
+    finally:
+        for path in work:
+            delete_path(spark, path)
+    fact_rows = store.read(LITERAL_FACT).agg(F.sum("fact_rows")).first()[0] or 0
+    rows = [(t, Decimal(store.row_count(t))) for t in DIMENSIONS] + [(LITERAL_FACT, Decimal(fact_rows))]
+    return spark.createDataFrame(rows, LITERAL_COUNTS_SCHEMA)
