@@ -6,10 +6,10 @@ modes are supported:
 * ``conformed`` (default): one row per grain. When rows of one grain disagree,
   the row with the latest valid ``last_seen_date`` wins, then the smallest
   attribute values in output order (NULL last). Keys number grains 1..N.
-* ``literal``: the project's original statements numbered rows *before*
-  ``DISTINCT``, so every qualifying source row stays a dimension row. Keys then
-  number rows by the original sort column(s), ties broken by the remaining
-  columns. Kept for parity checks.
+* ``literal``: rows are numbered *before* any ``DISTINCT``, so every
+  qualifying source row stays a dimension row. Keys number rows by the
+  dimension's natural sort column(s), ties broken by the remaining columns.
+  Kept for parity with reports computed that way.
 
 The date dimension holds one row per observed date and is the same in both.
 """
@@ -48,7 +48,7 @@ class DimensionSpec:
     grain: tuple[str, ...]
     columns: tuple[str, ...]  # output columns after the key
     qualifies: Callable[[], Column]
-    literal_order: tuple[str, ...]  # sort columns of the original numbering
+    literal_order: tuple[str, ...]  # sort columns of the literal numbering
     change_type: int  # 0: rows never change once loaded; 1: overwritten in place
     derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
 

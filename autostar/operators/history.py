@@ -49,7 +49,7 @@ _LENIENT = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
 )
 
-# Reference SQL (DuckDB) over a view named vehicle_records.
+# Expected-result SQL (DuckDB) over a view named vehicle_records.
 VIN_RESALE_HISTORY_SQL = f"""
 WITH r AS (
   SELECT vin, household_id, {_LENIENT.format(c="first_seen_date")} AS f, {_LENIENT.format(c="last_seen_date")} AS l

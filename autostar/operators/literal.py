@@ -1,7 +1,7 @@
-"""The star as its original statements are literally written.
+"""The literal star: the star numbered before any de-duplication.
 
-Those statements number dimension rows before ``DISTINCT``, so no row is
-removed, and the fact joins the dimensions on natural keys that repeat. A
+Dimension rows are numbered before ``DISTINCT``, so no row is removed, and the
+fact joins the dimensions on natural keys that repeat. A
 qualifying source row ``s`` therefore yields ``w(s) = g·c·v·p·a·h`` fact rows:
 the number of geography rows with its county code, contact and person rows
 with its person id, vehicle rows with its VIN, address rows with its address
@@ -204,7 +204,7 @@ def literal_dimension(source_with_position: DataFrame, name: str, work_paths=Non
     return build_dimension(source_with_position, ENTITY_SPECS[name], LITERAL, work_paths)
 
 
-# Reference SQL (DuckDB) over a view named vehicle_records: per-key counts
+# Expected-result SQL (DuckDB) over a view named vehicle_records: per-key counts
 # multiplied with exact 128-bit integers.
 FACT_FANOUT_ESTIMATE_SQL = """
 WITH s AS (SELECT * FROM vehicle_records),
@@ -240,7 +240,7 @@ def _columns(name: str) -> list[str]:
     return list(ENTITY_SPECS[name].columns)
 
 
-# Reference SQL (DuckDB) for the literal dimensions, over a view named vehicle_records.
+# Expected-result SQL (DuckDB) for the literal dimensions, over a view named vehicle_records.
 DIM_HOUSEHOLD_LITERAL_SQL = _literal_dimension_sql(
     "household_key", ["household_id"], _columns("dim_household"), "household_id IS NOT NULL"
 )

@@ -200,7 +200,7 @@ def _value_validation_sql() -> str:
     return "SELECT column_name, problem, CAST(n AS BIGINT) AS row_count FROM (\n" + "\nUNION ALL ".join(parts) + "\n) t"
 
 
-# Reference SQL (DuckDB) for the checks above, over a view named vehicle_records.
+# Expected-result SQL (DuckDB) for the checks above, over a view named vehicle_records.
 VALUE_VALIDATION_SQL = _value_validation_sql()
 
 DUPLICATE_RECORD_SUMMARY_SQL = (

@@ -83,7 +83,7 @@ def vehicles_by_year(star: Star) -> DataFrame:
 
 
 def rank_by_home_value(star: Star) -> DataFrame:
-    """Mean in-household rank per known home value band (a mean rank, as reported originally)."""
+    """Mean in-household rank per known home value band (a mean rank, not a vehicle count)."""
     per_household = _by_key(
         star,
         "dim_household_key",

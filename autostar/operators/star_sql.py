@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the conformed star and its reports.
+"""Expected-result SQL (DuckDB dialect) for the conformed star and its reports.
 
 Written independently of the Spark builders, with plain global windows, over a
 view named ``vehicle_records`` (and ``code_dictionary`` for labels). The tests

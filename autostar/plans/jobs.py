@@ -62,7 +62,7 @@ def star_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_build_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star as originally written (no de-duplication), stored beside the conformed one."""
+    """The literal star (no de-duplication), stored beside the conformed one."""
     root = default_star_root(spark, data_dir) + "-literal"
     return build_literal_star(spark, read_source(spark, data_dir), root)
 

@@ -230,7 +230,7 @@ LITERAL_COUNTS_SCHEMA = T.StructType(
 
 
 def build_literal_star(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """The star as its original statements are written, stored at ``root``.
+    """The literal star (every qualifying source row kept), stored at ``root``.
 
     The six entity dimensions keep one row per qualifying source row; the date
     dimension is the usual one. The fact is stored in weighted form (one row
