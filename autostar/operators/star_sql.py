@@ -345,3 +345,34 @@ SELECT names.check_name, CAST(coalesce(sum(found.n), 0) AS BIGINT) AS row_count
 FROM names LEFT JOIN found ON names.check_name = found.check_name
 GROUP BY names.check_name"""
 )
+
+
+def _typed(columns, types):
+    return [(c, types.get(c, "string")) for c in columns]
+
+
+_STAR_COLUMNS = {
+    "dim_household": [("household_key", "bigint")]
+    + _typed(HOUSEHOLD_COLUMNS, {"number_of_vehicles_per_household": "int"}),
+    "dim_person": [("person_key", "bigint")] + _typed(PERSON_COLUMNS, {}),
+    "dim_address": [("address_key", "bigint")]
+    + _typed(ADDRESS_COLUMNS, {"latitude": "double", "longitude": "double", "length_of_residence": "int"}),
+    "dim_vehicle": [("vehicle_key", "bigint")] + _typed(VEHICLE_COLUMNS, {"auto_year": "int"}),
+    "dim_contact": [("contact_key", "bigint")] + _typed(CONTACT_COLUMNS, {}),
+    "dim_geography": [("geography_key", "bigint")] + _typed(GEOGRAPHY_COLUMNS, {}),
+    "dim_date": [("date_key", "int"), ("full_date", "date"), ("year", "int"), ("month", "int"), ("day", "int"),
+                 ("quarter", "int"), ("weekday", "string")],
+    "fact_vehicle_ownership": [
+        ("fact_key", "bigint"), ("dim_geography_key", "bigint"), ("dim_contact_key", "bigint"),
+        ("dim_vehicle_key", "bigint"), ("dim_person_key", "bigint"), ("dim_address_key", "bigint"),
+        ("dim_household_key", "bigint"), ("dim_date_first_key", "int"), ("dim_date_last_key", "int"),
+        ("vehicle_rank_in_household", "bigint"), ("total_vehicles_global", "bigint"), ("regional_avg_year", "double"),
+    ],
+}
+
+# The stored tables' layout; it does not depend on the rows.
+TABLE_DESCRIBE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
+    f"  ('{table}', '{col}', CAST({i} AS INTEGER), '{dtype}')"
+    for table, cols in _STAR_COLUMNS.items()
+    for i, (col, dtype) in enumerate(cols, start=1)
+) + "\n) AS t(table_name, column_name, ordinal, data_type)"

@@ -14,12 +14,13 @@ from autostar.operators import approx, graph, history, impute, literal, quality,
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
-    STAR_TABLES,
     build_literal_star,
     build_star,
     default_star_root,
+    describe_star,
     ensure_star,
     refresh_star,
+    register_star,
     resume_star,
 )
 from autostar.sources import feed
@@ -105,14 +106,14 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fact_preview(_star(spark, data_dir))
 
 
+STAR_DATABASE = "autostar"
+
+
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and types of the eight stored star tables."""
-    star = _star(spark, data_dir)
-    rows = []
-    for table in STAR_TABLES:
-        for i, field in enumerate(star[table].schema.fields, start=1):
-            rows.append((table, field.name.lower(), i, field.dataType.simpleString()))
-    return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
+    """Columns and types of the eight stored star tables, as the catalog describes them."""
+    store = ensure_star(spark, data_dir)
+    register_star(spark, store.root, STAR_DATABASE)
+    return describe_star(spark, STAR_DATABASE)
 
 
 # --- reports --------------------------------------------------------------------

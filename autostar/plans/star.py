@@ -267,3 +267,31 @@ def build_literal_star(spark: SparkSession, source: DataFrame, root: str) -> Dat
     fact_rows = store.read(LITERAL_FACT).agg(F.sum("fact_rows")).first()[0] or 0
     rows = [(t, Decimal(store.row_count(t))) for t in DIMENSIONS] + [(LITERAL_FACT, Decimal(fact_rows))]
     return spark.createDataFrame(rows, LITERAL_COUNTS_SCHEMA)
+
+
+def register_star(spark: SparkSession, root: str, database: str, tables=STAR_TABLES) -> list[str]:
+    """Expose a stored star in the session catalog as ``database.<table>``.
+
+    Creates the database if needed and (re)points only the star's own table
+    names at their folders; other tables of the database are left alone. The
+    tables are external, so dropping them never deletes the stored files.
+    Returns the registered names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for table in tables:
+        name = f"`{database}`.`{table}`"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        location = StarStore(spark, root).path(table).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        names.append(f"{database}.{table}")
+    return names
+
+
+def describe_star(spark: SparkSession, database: str, tables=STAR_TABLES) -> DataFrame:
+    """Columns and types of the registered star tables, from the catalog."""
+    rows = []
+    for table in tables:
+        for i, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+            rows.append((table, col.name.lower(), i, col.dataType))
+    return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
