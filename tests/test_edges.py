@@ -14,6 +14,7 @@ def test_street_split(spark):
 
 
 def test_unsplittable_and_missing_addresses_are_not_in_the_dimension(spark):
+    # made-up address ids and addresses
     rows = [("A1", "RURAL"), ("A2", ""), ("A3", None), ("A4", " Oak"), ("A1", "5 Elm")]
     src = records(spark, rows, ("address_id", "full_address"))
     dim = {r.address_id: (r.street_number, r.street_name) for r in build_dimension(src, ADDRESS).collect()}
@@ -21,6 +22,7 @@ def test_unsplittable_and_missing_addresses_are_not_in_the_dimension(spark):
 
 
 def test_two_emails_are_two_contacts(spark):
+    # made-up person id and e-mail addresses
     rows = [("P1", "a@x.test"), ("P1", "A@x.test"), ("P1", None), ("P1", None)]
     src = records(spark, rows, ("persistent_id", "email"))
     dim = build_dimension(src, CONTACT).orderBy("contact_key").collect()
