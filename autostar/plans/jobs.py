@@ -8,6 +8,8 @@ missing or incomplete (see :func:`autostar.plans.star.ensure_star`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from autostar.operators import approx, graph, history, impute, literal, quality, refresh, reports
@@ -30,7 +32,7 @@ from autostar.sources.storage import load_table
 from autostar.streaming import deliveries as streams
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
     return ensure_star(spark, data_dir).tables()
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
@@ -62,8 +63,9 @@ class StarStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.read(t) for t in STAR_TABLES}
+    def tables(self) -> Mapping[str, DataFrame]:
+        """The star's tables by name, each opened on first use."""
+        return _OpenedOnUse(self, STAR_TABLES)
 
     def state(self, table: str) -> dict | None:
         return read_json(self.spark, self._marker(table))
@@ -103,6 +105,24 @@ class StarStore:
         return self.spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+class _OpenedOnUse(Mapping):
+    def __init__(self, store: StarStore, names):
+        self._store, self._names, self._open = store, tuple(names), {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = self._store.read(name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def default_star_root(spark: SparkSession, data_dir: str) -> str:
     """Star folder for a delivery folder, below the session's warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -178,7 +198,7 @@ def ensure_star(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return StarStore(spark, root)
 
 
-def open_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def open_star(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """Read a stored star from its folder, e.g. in a later session."""
     return StarStore(spark, root).tables()
 

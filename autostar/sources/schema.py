@@ -149,8 +149,13 @@ def conform_source(source: DataFrame) -> DataFrame:
     type cannot carry fails the job when the rows are read. A missing column
     fails at once. Extra columns pass through unchanged after the 55.
     """
+    fields = source.schema.fields
+    if [f.name for f in fields[: len(SOURCE_COLUMNS)]] == SOURCE_NAMES and all(
+        f.dataType == SOURCE_TYPES[f.name] for f in fields[: len(SOURCE_COLUMNS)]
+    ) and all(f.name == f.name.lower() for f in fields):
+        return source  # already conformed
     lower = {}
-    for field in source.schema.fields:
+    for field in fields:
         lower.setdefault(field.name.lower(), field)
     missing = [n for n in SOURCE_NAMES if n not in lower]
     if missing:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from autostar.functions.columns import is_integer_text, is_iso_date
 from autostar.sources.schema import conform_source
-from autostar.sources.storage import load_table
+from autostar.sources.storage import file_signatures, load_table
 
 
 class InvalidSourceValues(ValueError):
@@ -48,10 +48,21 @@ def check_buildable(staging: DataFrame) -> None:
 
 
 def fingerprint(source: DataFrame) -> str:
-    """Identifies a delivery: schema, input files and row count.
-
-    For file sources the count comes from file metadata, so this is cheap.
+    """Identifies a delivery without reading its rows when it is made of files:
+    schema plus each input file's path, length and modification time (one
+    listing per folder). Other sources are identified by their content: row
+    count and two order-independent hashes of all columns.
     """
-    files = sorted(source.inputFiles())
-    payload = {"schema": source.schema.json(), "files": files, "rows": source.count()}
-    return hashlib.sha256(json.dumps(payload, sort_keys=True).encode()).hexdigest()[:24]
+    payload: dict = {"schema": source.schema.json()}
+    files = source.inputFiles()
+    if files:
+        payload["files"] = file_signatures(source.sparkSession, files)
+    else:
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in source.columns])
+        row = source.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(row_hash).alias("x"),
+            F.sum(F.pmod(row_hash, F.lit(2_147_483_647))).alias("s"),
+        ).first()
+        payload["content"] = [row["n"], row["x"], row["s"]]
+    return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:24]

@@ -46,6 +46,22 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/autostar-work/{label}-{uuid.uuid4().hex}"
 
 
+def file_signatures(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """``(path, length, modification time)`` of files, one listing per folder."""
+    by_folder: dict[str, set[str]] = {}
+    for p in paths:
+        folder = p.rsplit("/", 1)[0]
+        by_folder.setdefault(folder, set()).add(p)
+    out = []
+    for folder, wanted in sorted(by_folder.items()):
+        fs, jpath = _jvm_fs(spark, folder)
+        for status in fs.listStatus(jpath):
+            name = status.getPath().toString()
+            if name in wanted:
+                out.append((name, int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _jvm_fs(spark, path)
     return bool(fs.exists(jpath))
