@@ -312,6 +312,6 @@ def describe_star(spark: SparkSession, database: str, tables=STAR_TABLES) -> Dat
     """Columns and types of the registered star tables, from the catalog."""
     rows = []
     for table in tables:
-        for i, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for i, col in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, col.name.lower(), i, col.dataType))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
