@@ -66,20 +66,21 @@ def assign_sequential_keys(
     df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     sorted_rows = spark.read.parquet(path)
 
-    part = F.shiftright(F.col(_POS), _ROW_BITS)
+    part = F.shiftright(F.col(_POS), _ROW_BITS).alias("_part")
     index = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    # One row per sort partition: bounded by the shuffle partition count.
-    counts = sorted_rows.groupBy(part.alias("p")).count().collect()
+    # One row per sort partition, so this is bounded by the shuffle partition count.
+    counts = sorted((row["_part"], row["count"]) for row in sorted_rows.groupBy(part).count().collect())
     if not counts:
         return sorted_rows.select(F.lit(None).cast("bigint").alias(key), *columns)
-    sizes = {row["p"]: row["count"] for row in counts}
     offsets, running = [], 0
-    for p in range(max(sizes) + 1):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    base = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    for p, n in counts:
+        offsets.append((p, running))
+        running += n
+    # The offsets table has one row per partition: a proven bound, so it is broadcast.
+    table = spark.createDataFrame(offsets, "_part long, _offset long")
     start = offset if isinstance(offset, Column) else F.lit(offset).cast("bigint")
-    return sorted_rows.select((start + base + index + 1).cast("bigint").alias(key), *columns)
+    joined = sorted_rows.join(F.broadcast(table), F.shiftright(F.col(_POS), _ROW_BITS) == F.col("_part"))
+    return joined.select((start + F.col("_offset") + index + 1).cast("bigint").alias(key), *columns)
 
 
 def asc(cols: Sequence[str]) -> list[Column]:

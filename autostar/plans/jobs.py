@@ -16,6 +16,8 @@ from autostar.operators import approx, graph, history, impute, literal, quality,
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
+    STAGING,
+    StarStore,
     build_literal_star,
     build_star,
     default_star_root,
@@ -27,7 +29,7 @@ from autostar.plans.star import (
 )
 from autostar.sources import feed
 from autostar.sources.schema import schema_validation as _schema_validation
-from autostar.sources.snapshot import read_source
+from autostar.sources.snapshot import fingerprint, read_source
 from autostar.sources.storage import load_table
 from autostar.streaming import deliveries as streams
 
@@ -40,8 +42,12 @@ def _star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
 
 
 def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed copy of every delivered row and column (checked against the 55 columns)."""
-    return read_source(spark, data_dir)
+    """Write a typed copy of every delivered row and column (after checking the
+    55 columns) and return the written table."""
+    source = read_source(spark, data_dir)
+    store = StarStore(spark, _work_area(spark, data_dir, "snapshot"))
+    store.write(STAGING, source, fingerprint(source), "snapshot")
+    return store.read(STAGING)
 
 
 def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
