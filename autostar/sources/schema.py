@@ -173,3 +173,25 @@ def conform_source(source: DataFrame) -> DataFrame:
     for field in extra:
         exprs.append(F.col(f"`{field.name}`").alias(field.name.lower()))
     return source.select(*exprs)
+
+
+def _schema_validation_sql() -> str:
+    expected = ",\n    ".join(f"('{n}', '{t.simpleString()}')" for n, t in SOURCE_COLUMNS)
+    return f"""WITH expected(column_name, expected_type) AS (VALUES
+    {expected}
+),
+found AS (
+  SELECT lower(column_name) AS column_name,
+         CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+           WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+           WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS found_type
+  FROM (DESCRIBE vehicle_records) d
+)
+SELECT coalesce(e.column_name, f.column_name) AS column_name, e.expected_type, f.found_type,
+       CASE WHEN f.found_type IS NULL THEN 'missing' WHEN e.expected_type IS NULL THEN 'extra'
+            WHEN e.expected_type = f.found_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM expected e FULL OUTER JOIN found f ON e.column_name = f.column_name"""
+
+
+# Expected-result SQL (DuckDB) over a view named vehicle_records.
+SCHEMA_VALIDATION_SQL = _schema_validation_sql()

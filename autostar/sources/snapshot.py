@@ -66,3 +66,7 @@ def fingerprint(source: DataFrame) -> str:
         ).first()
         payload["content"] = [row["n"], row["x"], row["s"]]
     return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:24]
+
+
+# Expected-result SQL (DuckDB): the snapshot is the delivery, row for row.
+STAGE_SNAPSHOT_SQL = "SELECT * FROM vehicle_records"
