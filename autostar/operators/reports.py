@@ -308,3 +308,26 @@ def household_segments(star: Star) -> DataFrame:
         "avg_vehicles",
         share_pct("households", F.lit(total)).alias("household_share_pct"),
     )
+
+
+def fuel_by_home_value(star: Star) -> DataFrame:
+    """Fact rows per home value band and fuel code, with each fuel's share of
+    its band (NULL band and NULL fuel are groups of their own)."""
+    pairs = _by_key_pair(star, "dim_household_key", "dim_vehicle_key")
+    joined = pairs.join(
+        star["dim_household"].select("household_key", "home_market_value"),
+        F.col("dim_household_key") == F.col("household_key"),
+    ).join(
+        star["dim_vehicle"].select("vehicle_key", "vehicle_fuel_code"),
+        F.col("dim_vehicle_key") == F.col("vehicle_key"),
+    )
+    counts = joined.groupBy("home_market_value", "vehicle_fuel_code").agg(
+        F.sum("n").cast("bigint").alias("vehicle_count")
+    )
+    band = Window.partitionBy("home_market_value")
+    return counts.select(
+        "home_market_value",
+        "vehicle_fuel_code",
+        "vehicle_count",
+        share_pct("vehicle_count", F.sum("vehicle_count").over(band)).alias("share_of_band_pct"),
+    )

@@ -376,3 +376,19 @@ TABLE_DESCRIBE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
     for table, cols in _STAR_COLUMNS.items()
     for i, (col, dtype) in enumerate(cols, start=1)
 ) + "\n) AS t(table_name, column_name, ordinal, data_type)"
+
+FUEL_BY_HOME_VALUE_SQL = _star(
+    """SELECT home_market_value, vehicle_fuel_code, vehicle_count,
+       CAST((20000 * vehicle_count + band_total) // (2 * band_total) AS DOUBLE) / 100 AS share_of_band_pct
+FROM (
+  SELECT home_market_value, vehicle_fuel_code, vehicle_count,
+         sum(vehicle_count) OVER (PARTITION BY home_market_value) AS band_total
+  FROM (
+    SELECT h.home_market_value, v.vehicle_fuel_code, CAST(count(*) AS BIGINT) AS vehicle_count
+    FROM fact_vehicle_ownership f
+    JOIN dim_household h ON f.dim_household_key = h.household_key
+    JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
+    GROUP BY h.home_market_value, v.vehicle_fuel_code
+  ) c
+) t"""
+)

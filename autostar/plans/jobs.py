@@ -158,6 +158,7 @@ def fuel_mix_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 household_segments = _report(reports.household_segments)
+fuel_by_home_value = _report(reports.fuel_by_home_value)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
