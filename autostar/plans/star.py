@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -191,10 +192,23 @@ def resume_star(spark: SparkSession, source: DataFrame, root: str, mode: str = C
     return _build(StarStore(spark, root), source, mode, keep_done=True)
 
 
+_ROOT_LOCKS: dict[str, threading.Lock] = {}
+_ROOT_LOCKS_GUARD = threading.Lock()
+
+
+def _root_lock(root: str) -> threading.Lock:
+    with _ROOT_LOCKS_GUARD:
+        return _ROOT_LOCKS.setdefault(root, threading.Lock())
+
+
 def ensure_star(spark: SparkSession, data_dir: str, root: str | None = None) -> StarStore:
-    """The stored star of a delivery folder, built or completed when needed."""
+    """The stored star of a delivery folder, built or completed when needed.
+
+    Calls from several threads of one application build a given star once.
+    """
     root = root or default_star_root(spark, data_dir)
-    resume_star(spark, read_source(spark, data_dir), root)
+    with _root_lock(root):
+        resume_star(spark, read_source(spark, data_dir), root)
     return StarStore(spark, root)
 
 
