@@ -113,54 +113,101 @@ def _weighted_by(wf: DataFrame, key: str, factor: str, counts: DataFrame, attr:
     return joined.groupBy(attr).agg(F.sum(share.cast(WEIGHT)).cast(WEIGHT).alias("vehicle_count"))
 
 
+def _share(count, total: int):
+    """``100 * count / total`` rounded half up to two places, exact in decimals."""
+    t = F.lit(total).cast(WEIGHT)
+    num = (F.col(count).cast(WEIGHT) * 20000 + t).cast(WEIGHT)
+    den = (t * 2).cast(WEIGHT)
+    hundredths = ((num - F.pmod(num, den)) / den).cast(WEIGHT)
+    return F.when(t > 0, hundredths.cast("double") / F.lit(100.0))
+
+
+def _total(wf: DataFrame) -> int:
+    return wf.agg(F.sum("fact_rows").cast(WEIGHT)).first()[0] or 0
+
+
+def _vehicle_counts(source: DataFrame, wf: DataFrame, attr: str, expr=None) -> DataFrame:
+    return _weighted_by(wf, "vin", "v", _attr_counts(source, "vin", attr, expr), attr)
+
+
+def _top(df: DataFrame, attr: str, k: int) -> DataFrame:
+    return df.orderBy(F.col("vehicle_count").desc(), F.col(attr).asc_nulls_last()).limit(k)
+
+
+def literal_top_states(source: DataFrame, k: int = 10) -> DataFrame:
+    """Top states over the literal fact, with shares of all literal fact rows."""
+    wf = weighted_fact(source)
+    total = _total(wf)
+    spaced = F.col("address_id").isNotNull() & has_space("full_address")
+    state = _weighted_by(wf, "address_id", "a", _attr_counts(source, "address_id", "state", where=spaced), "state")
+    return _top(state, "state", k).select("state", "vehicle_count", _share("vehicle_count", total).alias("market_share_pct"))
+
+
+def literal_top_manufacturers(source: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` manufacturer codes with most literal fact rows."""
+    return _top(_vehicle_counts(source, weighted_fact(source), "auto_manufacturer_code"), "auto_manufacturer_code", k)
+
+
+def literal_fuel_distribution(source: DataFrame) -> DataFrame:
+    """Literal fact rows per fuel code, NULL included."""
+    return _vehicle_counts(source, weighted_fact(source), "vehicle_fuel_code")
+
+
+def literal_ownership_by_gender(source: DataFrame) -> DataFrame:
+    """Literal fact rows per owner gender, NULL included."""
+    wf = weighted_fact(source)
+    return _weighted_by(wf, "persistent_id", "p", _attr_counts(source, "persistent_id", "gender"), "gender")
+
+
+def literal_vehicles_by_year(source: DataFrame) -> DataFrame:
+    """Literal fact rows per known model year, ascending."""
+    year = parse_int_strict("auto_year", "auto_year")
+    counts = _vehicle_counts(source, weighted_fact(source), "auto_year", year)
+    return counts.where(F.col("auto_year").isNotNull()).orderBy("auto_year")
+
+
+def literal_rank_by_home_value(source: DataFrame) -> DataFrame:
+    """Mean literal rank per known home value band, ascending."""
+    ranks = _literal_rank_by_home_value(source, weighted_fact(source), parse_int_strict("auto_year", "auto_year"))
+    return ranks.select(
+        F.col("group_value").alias("home_market_value"), F.col("value").alias("avg_cars_per_household")
+    ).orderBy("home_market_value")
+
+
+def literal_total_vehicles(source: DataFrame) -> DataFrame:
+    """Rows of the literal fact (its never-NULL total column counted), as ``decimal(38,0)``."""
+    return weighted_fact(source).agg(
+        F.coalesce(F.sum("fact_rows"), F.lit(0)).cast(WEIGHT).alias("total_vehicles_in_database")
+    )
+
+
 def literal_reports(source: DataFrame) -> DataFrame:
-    """The seven reports over the literally written star, in one long table.
+    """The seven reports over the literal star, in one long table.
 
     Columns: ``report``, ``group_value`` (the report's group as text, NULL
     kept), ``vehicle_count`` (literal fact rows, ``decimal(38,0)``) and
     ``value`` (share percentage or mean rank where the report has one).
     """
-    wf = weighted_fact(source)
-    total = wf.agg(F.sum("fact_rows").cast(WEIGHT).alias("_total")).first()["_total"] or 0
-    year = parse_int_strict("auto_year", "auto_year")
-
-    state = _weighted_by(wf, "address_id", "a", _attr_counts(
-        source, "address_id", "state", where=F.col("address_id").isNotNull() & has_space("full_address")
-    ), "state")
-    shares = state.select(
-        F.lit("top_states").alias("report"),
-        F.col("state").alias("group_value"),
-        "vehicle_count",
-        F.round(F.col("vehicle_count") * 100 / F.lit(total).cast(WEIGHT), 2).cast("double").alias("value"),
-    )
-    top_states = shares.orderBy(F.col("vehicle_count").desc(), F.col("group_value").asc_nulls_last()).limit(10)
-
-    def vehicle_report(name: str, attr: str, expr=None, k=None, keep_null=True):
-        counts = _weighted_by(wf, "vin", "v", _attr_counts(source, "vin", attr, expr), attr)
-        if not keep_null:
-            counts = counts.where(F.col(attr).isNotNull())
-        out = counts.select(
-            F.lit(name).alias("report"), F.col(attr).cast("string").alias("group_value"), "vehicle_count",
-            F.lit(None).cast("double").alias("value"),
+    def long(name, df, group, count="vehicle_count", value=None):
+        return df.select(
+            F.lit(name).alias("report"),
+            F.col(group).cast("string").alias("group_value") if group else F.lit(None).cast("string").alias("group_value"),
+            F.col(count).cast(WEIGHT).alias("vehicle_count") if count else F.lit(None).cast(WEIGHT).alias("vehicle_count"),
+            (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
         )
-        if k:
-            out = out.orderBy(F.col("vehicle_count").desc(), F.col("group_value").asc_nulls_last()).limit(k)
-        return out
-
-    manufacturers = vehicle_report("top_manufacturers", "auto_manufacturer_code", k=5)
-    fuel = vehicle_report("fuel_distribution", "vehicle_fuel_code")
-    years = vehicle_report("vehicles_by_year", "auto_year", expr=year, keep_null=False)
-    gender = _weighted_by(wf, "persistent_id", "p", _attr_counts(source, "persistent_id", "gender"), "gender").select(
-        F.lit("ownership_by_gender").alias("report"), F.col("gender").alias("group_value"), "vehicle_count",
-        F.lit(None).cast("double").alias("value"),
-    )
-    ranks = _literal_rank_by_home_value(source, wf, year)
-    totals = source.sparkSession.range(1).select(
-        F.lit("total_vehicles").alias("report"), F.lit(None).cast("string").alias("group_value"),
-        F.lit(total).cast(WEIGHT).alias("vehicle_count"), F.lit(None).cast("double").alias("value"),
-    )
-    out = top_states
-    for part in (manufacturers, fuel, gender, years, ranks, totals):
+
+    parts = [
+        long("top_states", literal_top_states(source), "state", value="market_share_pct"),
+        long("top_manufacturers", literal_top_manufacturers(source), "auto_manufacturer_code"),
+        long("fuel_distribution", literal_fuel_distribution(source), "vehicle_fuel_code"),
+        long("ownership_by_gender", literal_ownership_by_gender(source), "gender"),
+        long("vehicles_by_year", literal_vehicles_by_year(source), "auto_year"),
+        long("rank_by_home_value", literal_rank_by_home_value(source), "home_market_value", count=None,
+             value="avg_cars_per_household"),
+        long("total_vehicles", literal_total_vehicles(source), None, count="total_vehicles_in_database"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
         out = out.unionByName(part)
     return out
 

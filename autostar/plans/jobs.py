@@ -259,10 +259,28 @@ def fact_vehicle_ownership_literal(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def literal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven reports over the literally written star."""
+    """The seven reports over the literal star, in one long table."""
     return literal.literal_reports(read_source(spark, data_dir))
 
 
+def _literal_report(fn, name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(read_source(spark, data_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+top_states_literal = _literal_report(literal.literal_top_states, "top_states_literal")
+top_manufacturers_literal = _literal_report(literal.literal_top_manufacturers, "top_manufacturers_literal")
+fuel_distribution_literal = _literal_report(literal.literal_fuel_distribution, "fuel_distribution_literal")
+ownership_by_gender_literal = _literal_report(literal.literal_ownership_by_gender, "ownership_by_gender_literal")
+vehicles_by_year_literal = _literal_report(literal.literal_vehicles_by_year, "vehicles_by_year_literal")
+rank_by_home_value_literal = _literal_report(literal.literal_rank_by_home_value, "rank_by_home_value_literal")
+total_vehicles_literal = _literal_report(literal.literal_total_vehicles, "total_vehicles_literal")
+
+
 # --- change batches -------------------------------------------------------------------
 
 

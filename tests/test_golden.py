@@ -82,7 +82,8 @@ def test_literal_fanout_and_reports(spark):
     out = literal.literal_reports(src).collect()
     rep = {}
     for r in out:
-        rep.setdefault(r.report, []).append((r.group_value, int(r.vehicle_count), r.value))
+        count = None if r.vehicle_count is None else int(r.vehicle_count)
+        rep.setdefault(r.report, []).append((r.group_value, count, r.value))
     assert rep["top_states"] == [("TX", 328, 95.35), ("FL", 16, 4.65)]
     assert [(g, n) for g, n, _ in rep["top_manufacturers"]] == [("L", 296), ("T", 40), ("F", 8)]
     assert {g: n for g, n, _ in rep["fuel_distribution"]} == {"G": 304, "D": 36, None: 4}
@@ -90,3 +91,14 @@ def test_literal_fanout_and_reports(spark):
     assert {g: n for g, n, _ in rep["vehicles_by_year"]} == {"1999": 8, "2006": 4, "2010": 144, "2018": 180}
     assert {g: round(v, 6) for g, _, v in rep["rank_by_home_value"]} == {"B": 81.0, "C": 5.0}
     assert rep["total_vehicles"][0][1] == 344
+
+
+def test_literal_report_functions(spark):
+    src = golden(spark)
+    assert [(r[0], int(r[1]), r[2]) for r in literal.literal_top_states(src).collect()] == [
+        ("TX", 328, 95.35), ("FL", 16, 4.65)]
+    assert [(r[0], int(r[1])) for r in literal.literal_vehicles_by_year(src).collect()] == [
+        (1999, 8), (2006, 4), (2010, 144), (2018, 180)]
+    assert [(r[0], round(r[1], 6)) for r in literal.literal_rank_by_home_value(src).collect()] == [
+        ("B", 81.0), ("C", 5.0)]
+    assert int(literal.literal_total_vehicles(src).first()[0]) == 344
