@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from autostar.functions.columns import has_space, parse_int_strict
 from autostar.operators.dimensions import ENTITY_SPECS, LITERAL, build_dimension
+from autostar.sources.storage import new_work_path
 
 WEIGHT = T.DecimalType(38, 0)
 
@@ -134,49 +135,51 @@ def _top(df: DataFrame, attr: str, k: int) -> DataFrame:
     return df.orderBy(F.col("vehicle_count").desc(), F.col(attr).asc_nulls_last()).limit(k)
 
 
-def literal_top_states(source: DataFrame, k: int = 10) -> DataFrame:
+def literal_top_states(source: DataFrame, k: int = 10, wf: DataFrame | None = None) -> DataFrame:
     """Top states over the literal fact, with shares of all literal fact rows."""
-    wf = weighted_fact(source)
+    wf = weighted_fact(source) if wf is None else wf
     total = _total(wf)
     spaced = F.col("address_id").isNotNull() & has_space("full_address")
     state = _weighted_by(wf, "address_id", "a", _attr_counts(source, "address_id", "state", where=spaced), "state")
     return _top(state, "state", k).select("state", "vehicle_count", _share("vehicle_count", total).alias("market_share_pct"))
 
 
-def literal_top_manufacturers(source: DataFrame, k: int = 5) -> DataFrame:
+def literal_top_manufacturers(source: DataFrame, k: int = 5, wf: DataFrame | None = None) -> DataFrame:
     """The ``k`` manufacturer codes with most literal fact rows."""
-    return _top(_vehicle_counts(source, weighted_fact(source), "auto_manufacturer_code"), "auto_manufacturer_code", k)
+    wf = weighted_fact(source) if wf is None else wf
+    return _top(_vehicle_counts(source, wf, "auto_manufacturer_code"), "auto_manufacturer_code", k)
 
 
-def literal_fuel_distribution(source: DataFrame) -> DataFrame:
+def literal_fuel_distribution(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
     """Literal fact rows per fuel code, NULL included."""
-    return _vehicle_counts(source, weighted_fact(source), "vehicle_fuel_code")
+    return _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "vehicle_fuel_code")
 
 
-def literal_ownership_by_gender(source: DataFrame) -> DataFrame:
+def literal_ownership_by_gender(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
     """Literal fact rows per owner gender, NULL included."""
-    wf = weighted_fact(source)
+    wf = weighted_fact(source) if wf is None else wf
     return _weighted_by(wf, "persistent_id", "p", _attr_counts(source, "persistent_id", "gender"), "gender")
 
 
-def literal_vehicles_by_year(source: DataFrame) -> DataFrame:
+def literal_vehicles_by_year(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
     """Literal fact rows per known model year, ascending."""
     year = parse_int_strict("auto_year", "auto_year")
-    counts = _vehicle_counts(source, weighted_fact(source), "auto_year", year)
+    counts = _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "auto_year", year)
     return counts.where(F.col("auto_year").isNotNull()).orderBy("auto_year")
 
 
-def literal_rank_by_home_value(source: DataFrame) -> DataFrame:
+def literal_rank_by_home_value(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
     """Mean literal rank per known home value band, ascending."""
-    ranks = _literal_rank_by_home_value(source, weighted_fact(source), parse_int_strict("auto_year", "auto_year"))
+    wf = weighted_fact(source) if wf is None else wf
+    ranks = _literal_rank_by_home_value(source, wf, parse_int_strict("auto_year", "auto_year"))
     return ranks.select(
         F.col("group_value").alias("home_market_value"), F.col("value").alias("avg_cars_per_household")
     ).orderBy("home_market_value")
 
 
-def literal_total_vehicles(source: DataFrame) -> DataFrame:
+def literal_total_vehicles(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
     """Rows of the literal fact (its never-NULL total column counted), as ``decimal(38,0)``."""
-    return weighted_fact(source).agg(
+    return (weighted_fact(source) if wf is None else wf).agg(
         F.coalesce(F.sum("fact_rows"), F.lit(0)).cast(WEIGHT).alias("total_vehicles_in_database")
     )
 
@@ -196,15 +199,20 @@ def literal_reports(source: DataFrame) -> DataFrame:
             (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
         )
 
+    # The weights feed all seven reports: compute them once into the checkpoint folder.
+    spark = source.sparkSession
+    path = new_work_path(spark, "literal_weights")
+    weighted_fact(source).write.mode("overwrite").parquet(path)
+    wf = spark.read.parquet(path)
     parts = [
-        long("top_states", literal_top_states(source), "state", value="market_share_pct"),
-        long("top_manufacturers", literal_top_manufacturers(source), "auto_manufacturer_code"),
-        long("fuel_distribution", literal_fuel_distribution(source), "vehicle_fuel_code"),
-        long("ownership_by_gender", literal_ownership_by_gender(source), "gender"),
-        long("vehicles_by_year", literal_vehicles_by_year(source), "auto_year"),
-        long("rank_by_home_value", literal_rank_by_home_value(source), "home_market_value", count=None,
+        long("top_states", literal_top_states(source, wf=wf), "state", value="market_share_pct"),
+        long("top_manufacturers", literal_top_manufacturers(source, wf=wf), "auto_manufacturer_code"),
+        long("fuel_distribution", literal_fuel_distribution(source, wf=wf), "vehicle_fuel_code"),
+        long("ownership_by_gender", literal_ownership_by_gender(source, wf=wf), "gender"),
+        long("vehicles_by_year", literal_vehicles_by_year(source, wf=wf), "auto_year"),
+        long("rank_by_home_value", literal_rank_by_home_value(source, wf=wf), "home_market_value", count=None,
              value="avg_cars_per_household"),
-        long("total_vehicles", literal_total_vehicles(source), None, count="total_vehicles_in_database"),
+        long("total_vehicles", literal_total_vehicles(source, wf=wf), None, count="total_vehicles_in_database"),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -47,6 +47,9 @@ def check_buildable(staging: DataFrame) -> None:
         raise InvalidSourceValues("; ".join(problems))
 
 
+_LISTED_FILES = 2000
+
+
 def fingerprint(source: DataFrame) -> str:
     """Identifies a delivery without reading its rows when it is made of files:
     schema plus each input file's path, length and modification time (one
@@ -55,8 +58,13 @@ def fingerprint(source: DataFrame) -> str:
     """
     payload: dict = {"schema": source.schema.json()}
     files = source.inputFiles()
-    if files:
+    if files and len(files) <= _LISTED_FILES:
         payload["files"] = file_signatures(source.sparkSession, files)
+    elif files:
+        # Many files: their names (unique per write) and the row count from file footers,
+        # so the driver never walks every file's status.
+        payload["files"] = sorted(files)
+        payload["rows"] = source.count()
     else:
         row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in source.columns])
         row = source.agg(
