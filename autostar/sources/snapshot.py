@@ -22,6 +22,11 @@ def read_source(spark: SparkSession, data_dir: str, table: str = "vehicle_record
     return conform_source(load_table(spark, data_dir, table))
 
 
+def read_source_table(spark: SparkSession, name: str) -> DataFrame:
+    """A delivery registered in the catalog (``table`` or ``db.table``), checked and typed."""
+    return conform_source(spark.table(name))
+
+
 def stage_snapshot(source: DataFrame) -> DataFrame:
     """Every source row and column, typed, nothing trimmed or de-duplicated."""
     return conform_source(source)

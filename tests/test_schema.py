@@ -50,3 +50,12 @@ def test_fact_preview_rows_come_from_the_fact(spark):
     assert preview.count() == 10
     assert preview.exceptAll(star["fact_vehicle_ownership"]).count() == 0
     assert preview.columns == star["fact_vehicle_ownership"].columns
+
+
+def test_source_from_catalog_table(spark):
+    from autostar.sources.snapshot import read_source_table
+
+    load_table(spark, data_dir("sf0.001"), "vehicle_records").createOrReplaceTempView("delivered_records")
+    src = read_source_table(spark, "delivered_records")
+    assert src.columns == SOURCE_NAMES + ["delivered_at"]
+    assert src.count() == load_table(spark, data_dir("sf0.001"), "vehicle_records").count()
