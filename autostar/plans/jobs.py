@@ -59,8 +59,12 @@ def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the stored star; one row count per written table."""
-    root = default_star_root(spark, data_dir)
+    """Full refresh of a stored star; one row count per written table.
+
+    Written to its own folder, so DataFrames already reading the shared star of
+    the delivery (the one reports use) never see their files replaced.
+    """
+    root = default_star_root(spark, data_dir) + "-full-refresh"
     return build_star(spark, read_source(spark, data_dir), root)
 
 
