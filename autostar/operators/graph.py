@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from autostar.sources.storage import delete_path, new_work_path
 
-MAX_ROUNDS = 60
+# Rounds needed grow like log^2 of the component size; this bound only guards
+# against a non-converging input and is never reached by a valid graph.
+MAX_ROUNDS = 10_000
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
