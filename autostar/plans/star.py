@@ -303,13 +303,16 @@ def build_literal_star(spark: SparkSession, source: DataFrame, root: str) -> Dat
     return spark.createDataFrame(rows, LITERAL_COUNTS_SCHEMA)
 
 
-def register_star(spark: SparkSession, root: str, database: str, tables=STAR_TABLES) -> list[str]:
+def register_star(
+    spark: SparkSession, root: str, database: str, tables=STAR_TABLES, make_current: bool = False
+) -> list[str]:
     """Expose a stored star in the session catalog as ``database.<table>``.
 
     Creates the database if needed and (re)points only the star's own table
     names at their folders; other tables of the database are left alone. The
     tables are external, so dropping them never deletes the stored files.
-    Returns the registered names.
+    With ``make_current`` the database becomes the session's current one, so
+    reports can name tables bare. Returns the registered names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
@@ -319,6 +322,8 @@ def register_star(spark: SparkSession, root: str, database: str, tables=STAR_TAB
         location = StarStore(spark, root).path(table).replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         names.append(f"{database}.{table}")
+    if make_current:
+        spark.catalog.setCurrentDatabase(database)
     return names
 
 

@@ -105,3 +105,22 @@ def test_tables_readable_after_staging_is_gone(spark):
     assert not os.path.exists(os.path.join(root, STAGING))
     fact = open_star(spark, root)["fact_vehicle_ownership"]
     assert fact.agg(F.count(F.lit(1))).first()[0] == 6
+
+
+def test_register_star_touches_only_its_tables(spark):
+    from autostar.plans.star import register_star
+
+    root = os.path.join(tempfile.mkdtemp(prefix="star-"), "star")
+    build_star(spark, records(spark, GOLDEN_ROWS), root)
+    spark.sql("CREATE DATABASE IF NOT EXISTS ownership_test")
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("unrelated_view")
+    spark.sql("CREATE TABLE IF NOT EXISTS ownership_test.unrelated (x int) USING parquet")
+    current = spark.catalog.currentDatabase()
+    try:
+        names = register_star(spark, root, "ownership_test", make_current=True)
+        assert names == [f"ownership_test.{t}" for t in STAR_TABLES]
+        listed = {r.tableName for r in spark.sql("SHOW TABLES IN ownership_test").collect() if not r.isTemporary}
+        assert listed == set(STAR_TABLES) | {"unrelated"}
+        assert spark.table("fact_vehicle_ownership").count() == 6
+    finally:
+        spark.catalog.setCurrentDatabase(current)
