@@ -130,3 +130,140 @@ def change_batch_summary(dim_household: DataFrame, changes: DataFrame, spec: Dim
         changed.cast("bigint").alias("changed_households"),
         (F.col("households") - new - changed).cast("bigint").alias("unchanged_households"),
     ).orderBy("batch_id")
+
+
+def _refresh_sql(dim: str, key: str, grain, columns, where, change_type: int, exprs=None) -> str:
+    """Expected-result SQL (DuckDB) for one dimension refresh, in closed form."""
+    from autostar.operators import star_sql
+
+    exprs = exprs or {}
+    select = ", ".join(f"{exprs.get(c, c)} AS {c}" for c in columns)
+    choice = ", ".join(["_seen DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in columns])
+    on = " AND ".join(f"{{a}}.{g} IS NOT DISTINCT FROM {{b}}.{g}" for g in grain)
+    pick_batch = "f.last_batch" if change_type == 1 else "f.first_batch"
+    if change_type == 1:
+        kept = ", ".join(f"CASE WHEN p.first_batch IS NOT NULL THEN p.{c} ELSE d.{c} END AS {c}" for c in columns)
+    else:
+        kept = ", ".join(f"d.{c} AS {c}" for c in columns)
+    order_new = ", ".join(["p.first_batch"] + [f"p.{g} ASC NULLS LAST" for g in grain])
+    return f"""{star_sql.STAR_CTES.rstrip()},
+ch AS (SELECT {select}, batch_id, {star_sql._SEEN} AS _seen FROM record_changes WHERE {where}),
+ver AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, {", ".join(grain)} ORDER BY {choice}) AS _rn FROM ch) x
+  WHERE _rn = 1
+),
+firsts AS (SELECT {", ".join(grain)}, min(batch_id) AS first_batch, max(batch_id) AS last_batch FROM ver GROUP BY {", ".join(grain)}),
+pick AS (
+  SELECT v.*, f.first_batch FROM ver v JOIN firsts f ON {on.format(a="v", b="f")} AND v.batch_id = {pick_batch}
+),
+existing AS (
+  SELECT d.{key}, {kept} FROM {dim} d LEFT JOIN pick p ON {on.format(a="d", b="p")}
+),
+added AS (
+  SELECT CAST((SELECT coalesce(max({key}), 0) FROM {dim}) + row_number() OVER (ORDER BY {order_new}) AS BIGINT) AS {key},
+         {", ".join(f"p.{c}" for c in columns)}
+  FROM pick p WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE {on.format(a="d", b="p")})
+)
+SELECT * FROM existing UNION ALL SELECT * FROM added"""
+
+
+def _refresh_sqls() -> dict[str, str]:
+    from autostar.operators import star_sql as s
+
+    street = {
+        "street_number": "substr(full_address, 1, instr(full_address, ' ') - 1)",
+        "street_name": "substr(full_address, instr(full_address, ' ') + 1)",
+    }
+    return {
+        "dim_household": _refresh_sql("dim_household", "household_key", ["household_id"], s.HOUSEHOLD_COLUMNS,
+                                      "household_id IS NOT NULL", 1),
+        "dim_person": _refresh_sql("dim_person", "person_key", ["persistent_id"], s.PERSON_COLUMNS,
+                                   "persistent_id IS NOT NULL", 1),
+        "dim_address": _refresh_sql("dim_address", "address_key", ["address_id"], s.ADDRESS_COLUMNS,
+                                    "address_id IS NOT NULL AND instr(full_address, ' ') > 0", 1, street),
+        "dim_contact": _refresh_sql("dim_contact", "contact_key", ["persistent_id", "email"], s.CONTACT_COLUMNS,
+                                    "persistent_id IS NOT NULL", 1),
+        "dim_vehicle": _refresh_sql("dim_vehicle", "vehicle_key", ["vin"], s.VEHICLE_COLUMNS, "vin IS NOT NULL", 0,
+                                    {"auto_year": "CAST(auto_year AS INTEGER)"}),
+        "dim_geography": _refresh_sql("dim_geography", "geography_key", s.GEO_GRAIN, s.GEOGRAPHY_COLUMNS,
+                                      "fips_state_county_code IS NOT NULL", 0),
+    }
+
+
+# Expected-result SQL (DuckDB) over views vehicle_records and record_changes.
+REFRESH_SQL = _refresh_sqls()
+REFRESH_DIM_HOUSEHOLD_SQL = REFRESH_SQL["dim_household"]
+REFRESH_DIM_PERSON_SQL = REFRESH_SQL["dim_person"]
+REFRESH_DIM_ADDRESS_SQL = REFRESH_SQL["dim_address"]
+REFRESH_DIM_CONTACT_SQL = REFRESH_SQL["dim_contact"]
+REFRESH_DIM_VEHICLE_SQL = REFRESH_SQL["dim_vehicle"]
+REFRESH_DIM_GEOGRAPHY_SQL = REFRESH_SQL["dim_geography"]
+
+
+def _refresh_date_sql() -> str:
+    from autostar.operators import star_sql as s
+
+    d = "x.d"
+    return f"""{s.STAR_CTES.rstrip()}
+SELECT * FROM dim_date
+UNION ALL
+SELECT {s._date_key(d)} AS date_key, {d} AS full_date, CAST(year({d}) AS INTEGER) AS year,
+       CAST(month({d}) AS INTEGER) AS month, CAST(day({d}) AS INTEGER) AS day,
+       CAST(quarter({d}) AS INTEGER) AS quarter, dayname({d}) AS weekday
+FROM (
+  SELECT CAST(first_seen_date AS DATE) AS d FROM record_changes WHERE first_seen_date IS NOT NULL
+  UNION
+  SELECT {s._SEEN} AS d FROM record_changes
+) x
+WHERE {d} IS NOT NULL AND {s._date_key(d)} NOT IN (SELECT date_key FROM dim_date)"""
+
+
+REFRESH_DIM_DATE_SQL = _refresh_date_sql()
+
+
+def _change_batch_summary_sql() -> str:
+    from autostar.operators import star_sql as s
+
+    cols = s.HOUSEHOLD_COLUMNS
+    attrs = [c for c in cols if c != "household_id"]
+    choice = ", ".join(["_seen DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in cols])
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in attrs)
+    differs = " OR ".join(
+        f"v.{c} IS DISTINCT FROM (CASE WHEN v.prev_batch IS NOT NULL THEN v.prev_{c} ELSE d.{c} END)" for c in attrs
+    )
+    return f"""{s.STAR_CTES.rstrip()},
+ch AS (SELECT {", ".join(cols)}, batch_id, {s._SEEN} AS _seen FROM record_changes WHERE household_id IS NOT NULL),
+ver AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, household_id ORDER BY {choice}) AS _rn FROM ch) x
+  WHERE _rn = 1
+),
+seq AS (
+  SELECT *, lag(batch_id) OVER w AS prev_batch, {lags}
+  FROM ver WINDOW w AS (PARTITION BY household_id ORDER BY batch_id)
+),
+status AS (
+  SELECT v.batch_id,
+         CASE WHEN v.prev_batch IS NULL AND d.household_id IS NULL THEN 'new'
+              WHEN {differs} THEN 'changed' ELSE 'unchanged' END AS status
+  FROM seq v LEFT JOIN dim_household d ON v.household_id = d.household_id
+),
+per_batch AS (
+  SELECT batch_id, count(*) FILTER (WHERE status = 'new') AS new_households,
+         count(*) FILTER (WHERE status = 'changed') AS changed_households
+  FROM status GROUP BY batch_id
+),
+totals AS (
+  SELECT batch_id, max(batch_ts) AS batch_ts, count(*) AS batch_rows, count(DISTINCT household_id) AS households
+  FROM record_changes GROUP BY batch_id
+)
+SELECT CAST(t.batch_id AS BIGINT) AS batch_id, t.batch_ts, CAST(t.batch_rows AS BIGINT) AS batch_rows,
+       CAST(t.households AS BIGINT) AS households,
+       CAST(coalesce(p.new_households, 0) AS BIGINT) AS new_households,
+       CAST(coalesce(p.changed_households, 0) AS BIGINT) AS changed_households,
+       CAST(t.households - coalesce(p.new_households, 0) - coalesce(p.changed_households, 0) AS BIGINT)
+         AS unchanged_households
+FROM totals t LEFT JOIN per_batch p ON t.batch_id = p.batch_id
+ORDER BY t.batch_id"""
+
+
+CHANGE_BATCH_SUMMARY_SQL = _change_batch_summary_sql()
