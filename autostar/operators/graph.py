@@ -137,3 +137,32 @@ def owner_identity_clusters(source: DataFrame) -> DataFrame:
         F.col("component").alias("cluster_id"),
         F.col("size").cast("bigint").alias("cluster_size"),
     )
+
+
+# Expected-result SQL (DuckDB) over a view named vehicle_records: group members
+# linked to the group's smallest member, then the transitive closure by a
+# recursive query (quadratic in component size, so for checking small tables).
+VEHICLE_OWNER_NETWORK_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT household_id AS n FROM vehicle_records WHERE household_id IS NOT NULL),
+m AS (SELECT DISTINCT vin, household_id FROM vehicle_records WHERE vin IS NOT NULL AND household_id IS NOT NULL),
+hub AS (SELECT household_id AS n, min(household_id) OVER (PARTITION BY vin) AS h FROM m),
+edges AS (SELECT DISTINCT n AS a, h AS b FROM hub WHERE n <> h UNION SELECT DISTINCT h, n FROM hub WHERE n <> h),
+reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT reach.n, edges.b FROM reach JOIN edges ON reach.r = edges.a),
+comp AS (SELECT n, min(r) AS c FROM reach GROUP BY n)
+SELECT n AS household_id, c AS component_id, CAST(count(*) OVER (PARTITION BY c) AS BIGINT) AS component_size FROM comp
+"""
+
+OWNER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE
+rows AS (SELECT persistent_id AS n, phone, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS em
+         FROM vehicle_records WHERE persistent_id IS NOT NULL),
+nodes AS (SELECT DISTINCT n FROM rows),
+m AS (SELECT DISTINCT 'p:' || phone AS g, n FROM rows WHERE phone IS NOT NULL
+      UNION SELECT DISTINCT 'e:' || em AS g, n FROM rows WHERE em IS NOT NULL),
+hub AS (SELECT n, min(n) OVER (PARTITION BY g) AS h FROM m),
+edges AS (SELECT DISTINCT n AS a, h AS b FROM hub WHERE n <> h UNION SELECT DISTINCT h, n FROM hub WHERE n <> h),
+reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT reach.n, edges.b FROM reach JOIN edges ON reach.r = edges.a),
+comp AS (SELECT n, min(r) AS c FROM reach GROUP BY n)
+SELECT n AS persistent_id, c AS cluster_id, CAST(count(*) OVER (PARTITION BY c) AS BIGINT) AS cluster_size FROM comp
+"""
