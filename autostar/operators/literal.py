@@ -324,3 +324,65 @@ DIM_GEOGRAPHY_LITERAL_SQL = _literal_dimension_sql(
     _columns("dim_geography"),
     "fips_state_county_code IS NOT NULL",
 )
+
+
+_WEIGHTS_CTES = """WITH s AS (SELECT * FROM vehicle_records),
+g AS (SELECT fips_state_county_code AS k, count(*) AS n FROM s WHERE fips_state_county_code IS NOT NULL GROUP BY 1),
+c AS (SELECT persistent_id AS k, count(*) AS n FROM s WHERE persistent_id IS NOT NULL GROUP BY 1),
+v AS (SELECT vin AS k, count(*) AS n FROM s WHERE vin IS NOT NULL GROUP BY 1),
+a AS (SELECT address_id AS k, count(*) AS n FROM s WHERE address_id IS NOT NULL AND instr(full_address, ' ') > 0 GROUP BY 1),
+h AS (SELECT household_id AS k, count(*) AS n FROM s WHERE household_id IS NOT NULL GROUP BY 1),
+w AS (
+  SELECT s.persistent_id, s.vin, s.household_id, s.fips_state_county_code, s.address_id, s.first_seen_date,
+         s.last_seen_date, g.n AS g, c.n AS c, v.n AS v, c.n AS p, a.n AS a, h.n AS h,
+         CAST(g.n AS HUGEINT) * c.n * v.n * c.n * a.n * h.n AS fact_rows
+  FROM s JOIN g ON s.fips_state_county_code = g.k JOIN c ON s.persistent_id = c.k JOIN v ON s.vin = v.k
+  JOIN a ON s.address_id = a.k JOIN h ON s.household_id = h.k
+  WHERE s.vin IS NOT NULL AND s.first_seen_date IS NOT NULL
+),
+total AS (SELECT coalesce(sum(fact_rows), 0) AS t FROM w)
+"""
+
+
+def _weighted_report_sql(key: str, factor: str, attr: str, value: str | None = None, where: str = "") -> str:
+    """Literal fact rows per attribute: each source row's weight split over the
+    literal dimension rows it matches."""
+    value = value or attr
+    cond = f"{key} IS NOT NULL" + (f" AND {where}" if where else "")
+    return f""", dim AS (SELECT {key} AS k, {value} AS {attr}, count(*) AS n FROM s WHERE {cond} GROUP BY 1, 2),
+counts AS (
+  SELECT dim.{attr}, sum((w.fact_rows // w.{factor}) * dim.n) AS vehicle_count
+  FROM w JOIN dim ON w.{key} = dim.k GROUP BY dim.{attr}
+)
+"""
+
+
+# Expected-result SQL (DuckDB) for the weighted literal fact and the literal
+# reports that are whole numbers, over a view named vehicle_records.
+FACT_VEHICLE_OWNERSHIP_LITERAL_SQL = _WEIGHTS_CTES + """SELECT persistent_id, vin, household_id, fips_state_county_code,
+  address_id, first_seen_date, last_seen_date, CAST(g AS BIGINT) AS g, CAST(c AS BIGINT) AS c, CAST(v AS BIGINT) AS v,
+  CAST(p AS BIGINT) AS p, CAST(a AS BIGINT) AS a, CAST(h AS BIGINT) AS h, CAST(fact_rows AS DECIMAL(38, 0)) AS fact_rows
+FROM w"""
+
+TOP_STATES_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql(
+    "address_id", "a", "state", where="instr(full_address, ' ') > 0"
+) + """SELECT state, CAST(vehicle_count AS DECIMAL(38, 0)) AS vehicle_count,
+  CAST((20000 * vehicle_count + (SELECT t FROM total)) // (2 * (SELECT t FROM total)) AS DOUBLE) / 100 AS market_share_pct
+FROM counts ORDER BY vehicle_count DESC, state ASC NULLS LAST LIMIT 10"""
+
+TOP_MANUFACTURERS_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql("vin", "v", "auto_manufacturer_code") + """
+SELECT auto_manufacturer_code, CAST(vehicle_count AS DECIMAL(38, 0)) AS vehicle_count
+FROM counts ORDER BY vehicle_count DESC, auto_manufacturer_code ASC NULLS LAST LIMIT 5"""
+
+FUEL_DISTRIBUTION_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql("vin", "v", "vehicle_fuel_code") + """
+SELECT vehicle_fuel_code, CAST(vehicle_count AS DECIMAL(38, 0)) AS vehicle_count FROM counts"""
+
+OWNERSHIP_BY_GENDER_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql("persistent_id", "p", "gender") + """
+SELECT gender, CAST(vehicle_count AS DECIMAL(38, 0)) AS vehicle_count FROM counts"""
+
+VEHICLES_BY_YEAR_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql(
+    "vin", "v", "auto_year", value="CAST(auto_year AS INTEGER)"
+) + """SELECT auto_year, CAST(vehicle_count AS DECIMAL(38, 0)) AS vehicle_count
+FROM counts WHERE auto_year IS NOT NULL ORDER BY auto_year"""
+
+TOTAL_VEHICLES_LITERAL_SQL = _WEIGHTS_CTES + """SELECT CAST(t AS DECIMAL(38, 0)) AS total_vehicles_in_database FROM total"""
