@@ -392,3 +392,33 @@ FROM (
   ) c
 ) t"""
 )
+
+HOUSEHOLD_SEGMENTS_SQL = _star(
+    """, fleets AS (
+  SELECT dim_household_key, count(DISTINCT dim_vehicle_key) AS vehicles FROM fact_vehicle_ownership GROUP BY 1
+),
+hh AS (
+  SELECT coalesce(h.home_owner_renter, 'U') AS home_owner_renter,
+         CASE WHEN h.home_market_value IN ('H', 'I', 'J', 'K') THEN 'high'
+              WHEN h.home_market_value IN ('D', 'E', 'F', 'G') THEN 'middle'
+              WHEN h.home_market_value IN ('A', 'B', 'C') THEN 'low' ELSE 'unknown' END AS value_tier,
+         CASE WHEN h.income_estimated_household IN ('I', 'J', 'K', 'L') THEN 'high'
+              WHEN h.income_estimated_household IN ('E', 'F', 'G', 'H') THEN 'middle'
+              WHEN h.income_estimated_household IN ('A', 'B', 'C', 'D') THEN 'low' ELSE 'unknown' END AS income_tier,
+         coalesce(h.presence_of_children, 'U') AS presence_of_children,
+         coalesce(f.vehicles, 0) AS vehicles
+  FROM dim_household h LEFT JOIN fleets f ON h.household_key = f.dim_household_key
+),
+seg AS (
+  SELECT home_owner_renter, value_tier, income_tier, presence_of_children,
+         CASE WHEN vehicles = 0 THEN 'none' WHEN vehicles = 1 THEN 'one' WHEN vehicles = 2 THEN 'two'
+              ELSE 'three_plus' END AS fleet_size,
+         count(*) AS households, avg(vehicles) AS avg_vehicles
+  FROM hh GROUP BY 1, 2, 3, 4, 5
+)
+SELECT home_owner_renter, value_tier, income_tier, presence_of_children, fleet_size,
+       CAST(households AS BIGINT) AS households, CAST(avg_vehicles AS DOUBLE) AS avg_vehicles,
+       CAST((20000 * households + (SELECT count(*) FROM dim_household))
+            // (2 * (SELECT count(*) FROM dim_household)) AS DOUBLE) / 100 AS household_share_pct
+FROM seg"""
+)
