@@ -386,3 +386,20 @@ VEHICLES_BY_YEAR_LITERAL_SQL = _WEIGHTS_CTES + _weighted_report_sql(
 FROM counts WHERE auto_year IS NOT NULL ORDER BY auto_year"""
 
 TOTAL_VEHICLES_LITERAL_SQL = _WEIGHTS_CTES + """SELECT CAST(t AS DECIMAL(38, 0)) AS total_vehicles_in_database FROM total"""
+
+STAR_BUILD_LITERAL_SQL = _WEIGHTS_CTES + """, dates AS (
+  SELECT CAST(first_seen_date AS DATE) AS d FROM s WHERE first_seen_date IS NOT NULL
+  UNION
+  SELECT CASE WHEN regexp_full_match(last_seen_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(last_seen_date AS DATE) END FROM s
+)
+SELECT table_name, CAST(row_count AS DECIMAL(38, 0)) AS row_count FROM (
+  SELECT 'dim_household' AS table_name, (SELECT count(*) FROM s WHERE household_id IS NOT NULL) AS row_count
+  UNION ALL SELECT 'dim_person', (SELECT count(*) FROM s WHERE persistent_id IS NOT NULL)
+  UNION ALL SELECT 'dim_address', (SELECT count(*) FROM s WHERE address_id IS NOT NULL AND instr(full_address, ' ') > 0)
+  UNION ALL SELECT 'dim_vehicle', (SELECT count(*) FROM s WHERE vin IS NOT NULL)
+  UNION ALL SELECT 'dim_contact', (SELECT count(*) FROM s WHERE persistent_id IS NOT NULL)
+  UNION ALL SELECT 'dim_geography', (SELECT count(*) FROM s WHERE fips_state_county_code IS NOT NULL)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dates WHERE d IS NOT NULL)
+  UNION ALL SELECT 'fact_vehicle_ownership_literal', (SELECT t FROM total)
+) x"""
