@@ -25,7 +25,6 @@ from autostar.plans.star import (
     ensure_star,
     refresh_star,
     register_star,
-    resume_star,
 )
 from autostar.sources import feed
 from autostar.sources.schema import schema_validation as _schema_validation
@@ -69,9 +68,9 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete an interrupted build so the star equals one uninterrupted run."""
-    root = default_star_root(spark, data_dir)
-    return resume_star(spark, read_source(spark, data_dir), root)
+    """Complete an interrupted build of the delivery's shared star so it equals
+    one uninterrupted run; one row count per table."""
+    return ensure_star(spark, data_dir).counts_frame()
 
 
 def star_build_literal(spark: SparkSession, data_dir: str) -> DataFrame:
