@@ -82,7 +82,7 @@ def star_build_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star after applying the change batches; one row count per table."""
     store = ensure_star(spark, data_dir)
-    changes = load_table(spark, data_dir, "record_changes")
+    changes = read_source(spark, data_dir, "record_changes")
     return refresh_star(spark, store.root, changes, store.root + "-refreshed")
 
 
@@ -290,7 +290,7 @@ total_vehicles_literal = _literal_report(literal.literal_total_vehicles, "total_
 def _refresh(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         dim = _star(spark, data_dir)[name]
-        changes = load_table(spark, data_dir, "record_changes")
+        changes = read_source(spark, data_dir, "record_changes")
         if name == "dim_date":
             return refresh.refresh_date_dimension(dim, changes)
         return refresh.refresh_dimension(dim, changes, ENTITY_SPECS[name])
@@ -312,7 +312,7 @@ refresh_dim_date = _refresh("dim_date")
 def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change batch: rows and new, changed and unchanged households."""
     dim = _star(spark, data_dir)["dim_household"]
-    changes = load_table(spark, data_dir, "record_changes")
+    changes = read_source(spark, data_dir, "record_changes")
     return refresh.change_batch_summary(dim, changes, ENTITY_SPECS["dim_household"])
 
 
