@@ -12,7 +12,7 @@ lineage stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from autostar.sources.storage import delete_path, new_work_path
@@ -62,9 +62,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
 
 
-def _signature(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return int(row["n"]), int(row["h"] or 0)
+def _write_with_signature(edges: DataFrame, path: str) -> tuple[int, int]:
+    """Write the edges and return their (count, xor of hashes), observed while
+    writing so no second pass is needed."""
+    obs = Observation("edges")
+    edges.observe(obs, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).write.parquet(path)
+    metrics = obs.get
+    return int(metrics["n"]), int(metrics["h"] or 0)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -75,18 +79,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     path = new_work_path(spark, "components")
-    edges.select("u", "v").where(F.col("u") != F.col("v")).write.parquet(path)
+    signature = _write_with_signature(edges.select("u", "v").where(F.col("u") != F.col("v")), path)
     current = spark.read.parquet(path)
-    signature = _signature(current)
     paths = [path]
     try:
         for _ in range(MAX_ROUNDS):
             nxt = _small_star(_large_star(current))
             path = new_work_path(spark, "components")
-            nxt.write.parquet(path)
+            new_signature = _write_with_signature(nxt, path)
             paths.append(path)
             current = spark.read.parquet(path)
-            new_signature = _signature(current)
             delete_path(spark, paths.pop(0))
             if new_signature == signature:
                 break
