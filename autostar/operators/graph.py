@@ -12,6 +12,8 @@ lineage stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _write_with_signature(edges: DataFrame, path: str) -> tuple[int, int]:
     """Write the edges and return their (count, xor of hashes), observed while
     writing so no second pass is needed."""
-    obs = Observation("edges")
+    obs = Observation(f"edges_{uuid.uuid4().hex}")
     edges.observe(obs, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).write.parquet(path)
     metrics = obs.get
     return int(metrics["n"]), int(metrics["h"] or 0)

@@ -13,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +87,9 @@ class StarStore:
         """Replace one table: mark it in progress, write it whole, mark it done."""
         state = {"status": "writing", "source": source_id, "mode": mode, "version": FORMAT_VERSION}
         write_json(self.spark, self._marker(table), state)
-        df.write.mode("overwrite").parquet(self.path(table))
-        rows = self.read(table).count()
+        written = Observation(f"rows_{table}_{uuid.uuid4().hex}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table))
+        rows = int(written.get["rows"])
         write_json(self.spark, self._marker(table), {**state, "status": "done", "rows": rows})
         return rows
 
