@@ -27,7 +27,13 @@ from autostar.operators.fact import build_fact, refresh_fact
 from autostar.operators.keys import SOURCE_POSITION, with_source_position
 from autostar.operators.literal import weighted_fact
 from autostar.operators.refresh import refresh_date_dimension, refresh_dimension
-from autostar.sources.snapshot import check_buildable, fingerprint, read_source, stage_snapshot
+from autostar.sources.snapshot import (
+    buildability_checks,
+    check_buildable,
+    fingerprint,
+    read_source,
+    stage_snapshot,
+)
 from autostar.sources.storage import delete_path, is_committed, read_json, write_json
 
 DIMENSIONS = (
@@ -83,15 +89,20 @@ class StarStore:
             and is_committed(self.spark, self.path(table))
         )
 
-    def write(self, table: str, df: DataFrame, source_id: str, mode: str) -> int:
-        """Replace one table: mark it in progress, write it whole, mark it done."""
+    def write(self, table: str, df: DataFrame, source_id: str, mode: str, checks=()) -> dict:
+        """Replace one table: mark it in progress, write it whole, mark it done.
+
+        Returns the row count and any ``checks`` aggregates, observed while the
+        rows were written (no second pass).
+        """
         state = {"status": "writing", "source": source_id, "mode": mode, "version": FORMAT_VERSION}
         write_json(self.spark, self._marker(table), state)
         written = Observation(f"rows_{table}_{uuid.uuid4().hex}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table))
-        rows = int(written.get["rows"])
-        write_json(self.spark, self._marker(table), {**state, "status": "done", "rows": rows})
-        return rows
+        observed = df.observe(written, F.count(F.lit(1)).alias("rows"), *checks)
+        observed.write.mode("overwrite").parquet(self.path(table))
+        metrics = dict(written.get)
+        write_json(self.spark, self._marker(table), {**state, "status": "done", "rows": int(metrics["rows"])})
+        return metrics
 
     def row_count(self, table: str) -> int:
         st = self.state(table) or {}
@@ -145,10 +156,11 @@ def _build(store: StarStore, source: DataFrame, mode: str, keep_done: bool) -> D
 
     work: list[str] = []
     try:
+        observed = None
         if not (keep_done and store.is_done(STAGING, source_id, mode)):
-            store.write(STAGING, source, source_id, mode)
+            observed = store.write(STAGING, source, source_id, mode, checks=buildability_checks())
         staging = with_source_position(store.read(STAGING))
-        check_buildable(staging)
+        check_buildable(staging, observed)
 
         def build_one(name: str) -> None:
             if name == "dim_date":
@@ -281,9 +293,9 @@ def build_literal_star(spark: SparkSession, source: DataFrame, root: str) -> Dat
     mode = LITERAL
     work: list[str] = []
     try:
-        store.write(STAGING, source, source_id, mode)
+        observed = store.write(STAGING, source, source_id, mode, checks=buildability_checks())
         staging = with_source_position(store.read(STAGING))
-        check_buildable(staging)
+        check_buildable(staging, observed)
 
         def build_one(name: str) -> None:
             if name == "dim_date":

@@ -32,17 +32,25 @@ def stage_snapshot(source: DataFrame) -> DataFrame:
     return conform_source(source)
 
 
-def check_buildable(staging: DataFrame) -> None:
-    """Fail before anything is written when the star cannot be built.
-
-    One pass over two columns counts first-seen dates that are not real
-    ``yyyy-MM-dd`` dates and model years that are not integer text.
-    """
-    bad = staging.agg(
+def buildability_checks() -> list:
+    """Counts of values the star cannot be built from: first-seen dates that
+    are not real ``yyyy-MM-dd`` dates, and model years that are not integer
+    text (or do not fit an int)."""
+    return [
         F.count(F.when(F.col("first_seen_date").isNotNull() & ~is_iso_date("first_seen_date"), 1)).alias("dates"),
         F.count(F.when(F.col("auto_year").isNotNull() & ~is_integer_text("auto_year"), 1)).alias("years"),
         F.count(F.when(is_integer_text("auto_year") & F.col("auto_year").try_cast("int").isNull(), 1)).alias("big"),
-    ).first()
+    ]
+
+
+def check_buildable(staging: DataFrame, observed: dict | None = None) -> None:
+    """Fail before any star table is written when the star cannot be built.
+
+    ``observed`` holds the counts of :func:`buildability_checks` when they
+    were already gathered while writing staging; otherwise one pass over the
+    two columns computes them.
+    """
+    bad = observed if observed is not None else staging.agg(*buildability_checks()).first().asDict()
     problems = []
     if bad["dates"]:
         problems.append(f"{bad['dates']} first_seen_date values are not yyyy-MM-dd dates")
