@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from collections import deque
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autostar.llm.token_shards import _Pieces, read_ranks
+from autostar.llm.token_shards import pieces_of, read_ranks
 
 START, END = "<|turn|>", "<|end|>"
 #: Strings that chat templates use as controls, without their first character.
@@ -108,10 +109,10 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     :func:`unescape` removes. Other columns are ignored; an empty table gives no windows.
     """
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    shared = conversations.sparkSession.sparkContext.broadcast(ranks)
+    shared, job = conversations.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, layout, rows = _Pieces(shared.value, "<u4"), _Windows(budget, history), []
+        pieces, layout, rows = pieces_of(job, shared.value, "<u4"), _Windows(budget, history), []
         for batch in batches:
             for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv_id != layout.conv_id:

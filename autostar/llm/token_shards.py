@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,6 +58,17 @@ class _Pieces(dict):
         return b"".join(map(self.__getitem__, self.cut(text)))
 
 
+_LAST: dict[str, _Pieces] = {}
+
+
+def pieces_of(name: str, ranks: dict[bytes, int], kind: str) -> _Pieces:
+    """The pieces that earlier tasks of the same job have encoded in this process."""
+    if name not in _LAST:
+        _LAST.clear()
+        _LAST[name] = _Pieces(ranks, kind)
+    return _LAST[name]
+
+
 def slots(index: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarray:
     """A permutation of 0 .. count - 1 that depends on ``key``, applied to ``index``.
 
@@ -82,10 +94,10 @@ def pack(documents: DataFrame, ranks: dict[bytes, int], length: int) -> DataFram
     end = max(ranks.values()) + 1
     kind = "<u2" if end < 1 << 16 else "<u4"
     width = np.dtype(kind).itemsize
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared, job = documents.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, stop = _Pieces(shared.value, kind), np.array([end], kind).tobytes()
+        pieces, stop = pieces_of(job, shared.value, kind), np.array([end], kind).tobytes()
         part, place = TaskContext.get().partitionId(), 0
         rows: list = []
         open_, segments = bytearray(), []
