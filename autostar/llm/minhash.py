@@ -6,7 +6,7 @@ alike, the sketch of their union estimates how alike they are, and the exact
 Jaccard similarity of the full shingle sets decides.
 
 No step emits all pairs of a group. Documents with equal shingle sets are
-represented by one. Each list first compares its members with its smallest one
+represented by one. Each list first compares its members with its most typical one
 only; members that are then in one component need no further comparison, and
 the remaining pairs are compared across components. Values found in very many
 sketches (of a passage that many documents share) come last in every sketch, so
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from autostar.sources.storage import delete_path, new_work_path
 #: Chance with which a pair right at the threshold may be overlooked by a sketch.
 MISS = 1e-8
 
+#: Members of longer lists are brought together by finer keys, made from all their shingles.
+LONG_LIST = 64
+
 
 def least_overlap(k: int, similarity: float) -> int:
     """Sketch values of a union that two sets share, but for a chance of MISS, if they are that similar."""
@@ -42,14 +46,35 @@ def least_overlap(k: int, similarity: float) -> int:
     return c
 
 
-def neighbours_needed(similarity: float) -> int:
-    """So many smallest values hold, but for a chance of MISS, two that follow each other and are shared."""
+def neighbours_needed(differ: float) -> int:
+    """So many values hold, but for a chance of MISS, two that follow each other and are shared,
+    if a share ``differ`` of all values is not."""
+    if differ >= 0.9:
+        return 1 << 30
     other, shared, n = 1.0, 0.0, 0  # chances that no two neighbours were shared so far, by the last value
     while other + shared > MISS:
-        other, shared, n = (other + shared) * (1 - similarity), other * similarity, n + 1
+        other, shared, n = (other + shared) * differ, other * (1 - differ), n + 1
     return n
 
 
+@lru_cache(maxsize=None)
+def values_used(rare: int, frequent: int, whole: bool, similarity: float) -> int:
+    """How many values of a sketch, rare ones first, make neighbours that any similar set shares.
+
+    What tells two similar sets apart may all lie in their rare values, so a sketch with few of
+    them goes on into its frequent ones. Small sets are in their sketches ``whole``: then at most a
+    known number of values differs, and each breaks up two pairs of neighbours.
+    """
+    size = rare + frequent
+    if whole:
+        return min(size, 2 * int((1 - similarity) / similarity * size) + 2)
+    for part, before in ((rare, 0), (frequent, rare)):
+        needed = neighbours_needed((1 - similarity) * size / part) if part else size + 1
+        if needed <= part:
+            return before + needed
+    return size
+
+
 def shingle_sets(text: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each row's distinct shingles as sorted 64-bit numbers; fewer words than ``size`` make one shingle."""
     found = split_words(text, NOT_SPACE)
@@ -90,12 +115,8 @@ def frequent_values(sets: DataFrame) -> np.ndarray:
     return np.sort(np.array([r[0] for r in often.collect()], np.int64))
 
 
-def list_keys(sets: DataFrame, frequent: np.ndarray, needed: int) -> DataFrame:
-    """(key, doc_id) for neighbouring values of each sketch, frequent values last.
-
-    The first ``needed`` values suffice; a sketch with frequent values offers all, as
-    fewer of its other values may be shared.
-    """
+def list_keys(sets: DataFrame, frequent: np.ndarray, k: int, similarity: float) -> DataFrame:
+    """(key, doc_id, rare) for neighbouring values of each sketch, frequent values last; ``rare`` counts the others."""
     often = sets.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,17 +126,20 @@ def list_keys(sets: DataFrame, frequent: np.ndarray, needed: int) -> DataFrame:
             hot = np.zeros(len(flat), bool)
             if len(often.value):
                 hot = often.value[np.minimum(np.searchsorted(often.value, flat), len(often.value) - 1)] == flat
-            keys = []
-            for a, b in zip(at.tolist(), at[1:].tolist()):
+            keys, rare = [], []
+            for a, b, n in zip(at.tolist(), at[1:].tolist(), batch.column("n_shingles").to_pylist()):
                 s, h = flat[a:b], hot[a:b]
-                s = np.r_[s[~h], s[h]] if h.any() else s[:needed]
+                often_n = int(np.count_nonzero(h))
+                s = np.r_[s[~h], s[h]] if often_n else s
+                s = s[: values_used(len(s) - often_n, often_n, n <= similarity * k, similarity)]
+                rare.append(b - a - often_n)
                 keys.append(runs(s.view(np.uint64), min(2, len(s))).view(np.int64) if len(s) else s)
             rows = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
-            doc = batch.column("doc_id").take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*keys, flat[:0]])), doc], ["key", "doc_id"])
+            columns = [pa.array(np.concatenate([*keys, flat[:0]])), batch.column("doc_id").take(pa.array(rows)), pa.array(np.array(rare, np.int32)[rows])]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "rare"])
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return sets.select("doc_id", "sketch").mapInArrow(run, f"key bigint, doc_id {kind}")
+    return sets.select("doc_id", "n_shingles", "sketch").mapInArrow(run, f"key bigint, doc_id {kind}, rare int")
 
 
 def sets_of(documents: DataFrame, ids: DataFrame, size: int, bits: int = 25) -> DataFrame:
@@ -142,6 +166,49 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int, bits: int = 25) ->
     return documents.select("doc_id", "text", place.alias("place")).mapInArrow(run, f"doc_id {kind}, shingles array<bigint>")
 
 
+def with_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (doc_id, shingles) without those that have too many shingles of their own to be similar to another."""
+    rows = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
+    able = rows.join(shared, "key").groupBy("doc_id", "n").agg(F.count("*").alias("common"))
+    return sets.join(able.where(F.col("common") * 100 >= F.col("n") * percent), "doc_id", "left_semi")
+
+
+def band_keys(sets: DataFrame, similarity: float, bands: int = 500) -> DataFrame:
+    """(key, doc_id) that brings together similar sets (doc_id, shingles), but hardly any that are only somewhat alike.
+
+    A key joins the smallest values of a set in several orders, made by multiplying its hashes. The more
+    orders, the fewer chance meetings; as many as ``bands`` keys allow without overlooking pairs more often than MISS.
+    """
+    orders = max(1, int(math.log(-math.log(MISS) / bands) / math.log(similarity)))
+    factors = mix(np.arange(bands * orders, dtype=np.uint64)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("shingles")
+            at, flat = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
+            for i, (a, b) in enumerate(zip(at.tolist(), at[1:].tolist())):
+                step = orders * max(1, (1 << 18) // (orders * (b - a)))
+                lowest = [(flat[a:b] * factors[k : k + step, None]).min(axis=1) for k in range(0, len(factors), step)]
+                key = np.arange(bands, dtype=np.uint64)
+                for part in np.concatenate(lowest).reshape(bands, orders).T:
+                    key = mix(key ^ part)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array([i] * bands))], ["key", "doc_id"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return sets.mapInArrow(run, f"key bigint, doc_id {kind}")
+
+
+def across_components(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (x, y) that share a key of ``lists`` (key, doc_id) but no component of ``found``."""
+    member = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    member = member.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    other = member.select("key", F.col("component").alias("other")).distinct()
+    pairs = member.join(other, "key").where("other > component").select("key", F.col("doc_id").alias("a"), "other")
+    pairs = pairs.join(member.select("key", F.col("component").alias("other"), F.col("doc_id").alias("b")), ["key", "other"])
+    return pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (x, y) with the columns of both documents, prefixed x_ and y_."""
     for side in ("x", "y"):
@@ -189,22 +256,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, k: i
     copies = stored(every.join(groups, same).where("doc_id != first").select(F.col("doc_id").alias("u"), F.col("first").alias("v")), "copies")
     sets = every.where("n_shingles > 0").join(copies.select(F.col("u").alias("doc_id")), "doc_id", "left_anti")
 
-    keys = stored(list_keys(sets, frequent_values(sets), neighbours_needed(similarity)), "list-keys")
-    hubs = stored(keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
-    lists = stored(keys.join(hubs, "key"), "lists")
-    tried = stored(lists.where("doc_id != hub").select(F.col("hub").alias("x"), F.col("doc_id").alias("y")).distinct(), "hub-pairs")
+    keys = stored(list_keys(sets, frequent_values(sets), k, similarity), "list-keys")
+    # The member with fewest rare values is the most typical of a list.
+    hubs = keys.groupBy("key").agg(F.min(F.struct("rare", "doc_id"))["doc_id"].alias("hub"), F.count("*").alias("members"))
+    hubs = stored(hubs.where("members > 1"), "hubs")
+    lists = stored(keys.join(hubs, "key").select("key", "doc_id", "hub", "members"), "lists")
+    x, y = F.least("hub", "doc_id").alias("x"), F.greatest("hub", "doc_id").alias("y")
+    tried = stored(lists.where("doc_id != hub").select(x, y).distinct(), "hub-pairs")
     links = copies.unionByName(alike(tried, "hub-links"))
     found = components(links)
 
-    # What a list's smallest member did not join: compare across components only.
-    member = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    member = stored(member.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+    # What a list's hub did not join: compare across components only, in long lists by finer keys.
+    member = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = member.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    member = stored(member.join(mixed.select("key"), "key", "left_semi"), "mixed-lists")
-    other = member.select("key", F.col("component").alias("other")).distinct()
-    across = member.join(other, "key").where("other > component").select("key", F.col("doc_id").alias("a"), "other")
-    across = across.join(member.select("key", F.col("component").alias("other"), F.col("doc_id").alias("b")), ["key", "other"])
-    across = across.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+    member = stored(member.join(mixed.select("key"), "key", "left_semi").select("key", "doc_id", "members"), "mixed-lists")
+    crowd = member.where(F.col("members") > LONG_LIST).select("doc_id").distinct()
+    crowd = stored(sets_of(documents, crowd, size).join(crowd, "doc_id", "left_semi"), "crowd")
+    keys = stored(band_keys(with_partners(crowd, percent), similarity), "band-keys")
+    banded = keys.join(keys.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    short = member.where(F.col("members") <= LONG_LIST).select("key", "doc_id")
+    across = across_components(short, found).union(across_components(banded, found)).distinct()
     more = alike(across.join(tried, ["x", "y"], "left_anti"), "cross-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))

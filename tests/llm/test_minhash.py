@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from autostar.llm.minhash import deduplicate, least_overlap, near_duplicate_groups, near_duplicates, neighbours_needed
+from autostar.llm.minhash import deduplicate, least_overlap, near_duplicate_groups, near_duplicates, neighbours_needed, values_used
 
 
 def shingles(text, size):
@@ -50,6 +50,12 @@ def docs():
     for step in range(12):  # neighbours are alike, the ends are not
         chain[step * 12 : step * 12 + 12] = text(12)
         out.append(" ".join(chain))
+    family = text(300)
+    for k in range(150):  # all somewhat alike, those with few changes similar enough
+        words = list(family)
+        for _ in range(k % 15 * 2):
+            words[r.randrange(len(words))] = r.choice(vocabulary)
+        out.append(" ".join(words))
     out += [out[40]] * 30 + [None, "", " \n", "Only", "only", "only  "]
     r.shuffle(out)
     return list(enumerate(out))
@@ -73,4 +79,6 @@ def test_removal_and_empty_tables(spark):
 
 def test_bounds():
     assert least_overlap(64, 0.85) in range(28, 40)
-    assert neighbours_needed(0.85) in range(18, 30)
+    assert neighbours_needed(0.15) in range(18, 30)
+    assert values_used(64, 0, False, 0.85) == neighbours_needed(0.15)
+    assert values_used(5, 0, True, 0.85) == 2  # no other set of that size is similar enough
