@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from autostar.sources.storage import delete_path, new_work_path
 
-# Rounds needed grow like log^2 of the component size; this bound only guards
-# against a non-converging input and is never reached by a valid graph.
-MAX_ROUNDS = 10_000
-
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """``(group, node)`` pairs to edges ``(node, smallest node of the group)``."""
@@ -85,7 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = spark.read.parquet(path)
     paths = [path]
     try:
-        for _ in range(MAX_ROUNDS):
+        while True:
             nxt = _small_star(_large_star(current))
             path = new_work_path(spark, "components")
             new_signature = _write_with_signature(nxt, path)
@@ -95,8 +91,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             if new_signature == signature:
                 break
             signature = new_signature
-        else:
-            raise RuntimeError("connected components did not converge")
         # At convergence every component is a star around its smallest node.
         parent = current.groupBy("u").agg(F.min("v").alias("c"))
         resolved = nodes.select("node").distinct().join(parent, F.col("node") == F.col("u"), "left")

@@ -8,6 +8,7 @@ missing or incomplete (see :func:`autostar.plans.star.ensure_star`).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
     STAGING,
     StarStore,
+    build_delivery,
     build_literal_star,
-    build_star,
     default_star_root,
     describe_star,
     ensure_star,
@@ -29,7 +30,7 @@ from autostar.plans.star import (
 from autostar.sources import feed
 from autostar.sources.schema import schema_validation as _schema_validation
 from autostar.sources.snapshot import fingerprint, read_source
-from autostar.sources.storage import load_table
+from autostar.sources.storage import file_signatures, is_folder, load_table, read_json, write_json
 from autostar.streaming import deliveries as streams
 
 
@@ -56,26 +57,28 @@ def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the star -----------------------------------------------------------------
 
+STAR_DATABASE = "autostar"
+
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of a stored star; one row count per written table.
 
-    Written to its own folder, so DataFrames already reading the shared star of
-    the delivery (the one reports use) never see their files replaced.
+    Reports use the new star from then on; its tables can be queried by name in the database ``autostar``.
     """
-    root = default_star_root(spark, data_dir) + "-full-refresh"
-    return build_star(spark, read_source(spark, data_dir), root)
+    store = build_delivery(spark, data_dir, reuse=False)
+    register_star(spark, store.root, STAR_DATABASE)
+    return store.counts_frame()
 
 
 def star_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete an interrupted build of the delivery's shared star so it equals
-    one uninterrupted run; one row count per table."""
-    return ensure_star(spark, data_dir).counts_frame()
+    """Complete what a stopped ``star_build`` left behind so it equals one
+    uninterrupted run; one row count per table."""
+    return ensure_star(spark, data_dir, resume=True).counts_frame()
 
 
 def star_build_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal star (no de-duplication), stored beside the conformed one."""
-    root = default_star_root(spark, data_dir) + "-literal"
+    root = f"{default_star_root(spark, data_dir)}-literal/{uuid.uuid4().hex}"
     return build_literal_star(spark, read_source(spark, data_dir), root)
 
 
@@ -83,7 +86,7 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star after applying the change batches; one row count per table."""
     store = ensure_star(spark, data_dir)
     changes = read_source(spark, data_dir, "record_changes")
-    return refresh_star(spark, store.root, changes, store.root + "-refreshed")
+    return refresh_star(spark, store.root, changes, f"{store.root}-refreshed-{fingerprint(changes)}")
 
 
 def _dimension(name: str):
@@ -117,9 +120,6 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fact_preview(_star(spark, data_dir))
 
 
-STAR_DATABASE = "autostar"
-
-
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of the eight stored star tables, as the catalog describes them."""
     store = ensure_star(spark, data_dir)
@@ -320,17 +320,17 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records from raw delivery lines, appended to the ingested records."""
+    """Typed records from the delivered lines, which are also appended to the ingested records."""
     records, quarantine = _feed_tables(spark, data_dir)
     feed.ingest_into(load_table(spark, data_dir, "feed_lines"), records, quarantine)
-    return spark.read.parquet(records)
+    return feed.feed_ingest(load_table(spark, data_dir, "feed_lines"))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lines rejected by ingestion, with the first rule they break."""
     records, quarantine = _feed_tables(spark, data_dir)
     feed.ingest_into(load_table(spark, data_dir, "feed_lines"), records, quarantine)
-    return spark.read.parquet(quarantine)
+    return feed.feed_quarantine(load_table(spark, data_dir, "feed_lines"))
 
 
 def _work_area(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -345,46 +345,60 @@ def _feed_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 # --- streams ------------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, table: str) -> tuple[str, str]:
+    """Output and progress folders of a stream over one delivered table.
+
+    They stay the same while the table only gains files; once known files have
+    changed or gone, the stream starts afresh in new ones.
+    """
     base = _work_area(spark, data_dir, f"stream-{name}")
-    return f"{base}/output", f"{base}/checkpoint"
+    files = [list(x) for x in file_signatures(spark, load_table(spark, data_dir, table).inputFiles())]
+    last = read_json(spark, f"{base}/current.json")
+    known = {tuple(x) for x in last["files"]} if last else set()
+    folder = last["folder"] if last and known <= {tuple(x) for x in files} else f"{base}/{uuid.uuid4().hex}"
+    write_json(spark, f"{base}/current.json", {"folder": folder, "files": files})
+    return f"{folder}/output", f"{folder}/checkpoint"
 
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file name pattern of a delivered table, a single file or a folder of part files."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{table}.parquet")
 
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingestion of delivery lines; restarts resume from saved progress."""
-    output, checkpoint = _stream_dirs(spark, data_dir, "feed")
-    streams.run_feed_ingest(streams.feed_stream(spark, data_dir, "feed_lines.parquet"), output, checkpoint)
+    output, checkpoint = _stream_dirs(spark, data_dir, "feed", "feed_lines")
+    streams.run_feed_ingest(streams.feed_stream(spark, *_stream_source(spark, data_dir, "feed_lines")), output, checkpoint)
     return streams.read_feed_records(spark, output)
 
 
 def stream_deliveries_by_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming record counts per delivery day and state."""
-    output, checkpoint = _stream_dirs(spark, data_dir, "day-state")
-    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    output, checkpoint = _stream_dirs(spark, data_dir, "day-state", "vehicle_records")
+    stream = streams.record_stream(spark, *_stream_source(spark, data_dir, "vehicle_records"))
     streams.run_partials(stream, streams.day_state_partial, output, checkpoint)
     return streams.day_state_result(streams.read_partials(spark, output, streams.DAY_STATE_PARTIAL))
 
 
 def stream_household_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-household vehicle and record tallies."""
-    output, checkpoint = _stream_dirs(spark, data_dir, "households")
-    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    output, checkpoint = _stream_dirs(spark, data_dir, "households", "vehicle_records")
+    stream = streams.record_stream(spark, *_stream_source(spark, data_dir, "vehicle_records"))
     streams.run_partials(stream, streams.household_partial, output, checkpoint)
     return streams.household_result(streams.read_partials(spark, output, streams.HOUSEHOLD_PARTIAL))
 
 
 def stream_new_vins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming first delivery of every vehicle."""
-    output, checkpoint = _stream_dirs(spark, data_dir, "new-vins")
-    stream = streams.record_stream(spark, data_dir, "vehicle_records.parquet")
+    output, checkpoint = _stream_dirs(spark, data_dir, "new-vins", "vehicle_records")
+    stream = streams.record_stream(spark, *_stream_source(spark, data_dir, "vehicle_records"))
     streams.run_partials(stream, streams.new_vin_partial, output, checkpoint)
     return streams.new_vin_result(streams.read_partials(spark, output, streams.NEW_VIN_PARTIAL))
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming removal of repeated records; each distinct record emitted once."""
-    output, checkpoint = _stream_dirs(spark, data_dir, "dedup")
-    streams.run_dedup(streams.record_stream(spark, data_dir, "vehicle_records.parquet"), output, checkpoint)
+    output, checkpoint = _stream_dirs(spark, data_dir, "dedup", "vehicle_records")
+    streams.run_dedup(streams.record_stream(spark, *_stream_source(spark, data_dir, "vehicle_records")), output, checkpoint)
     return streams.read_dedup(spark, output)

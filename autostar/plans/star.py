@@ -11,7 +11,6 @@ already complete for the same delivery.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 from collections.abc import Mapping
@@ -34,7 +33,7 @@ from autostar.sources.snapshot import (
     read_source,
     stage_snapshot,
 )
-from autostar.sources.storage import delete_path, is_committed, read_json, write_json
+from autostar.sources.storage import delete_path, is_committed, qualified, read_json, write_json
 
 DIMENSIONS = (
     "dim_household",
@@ -140,7 +139,7 @@ class _OpenedOnUse(Mapping):
 def default_star_root(spark: SparkSession, data_dir: str) -> str:
     """Star folder for a delivery folder, below the session's warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:16]
     return f"{warehouse}/autostar/star-{tag}"
 
 
@@ -215,17 +214,39 @@ def _root_lock(root: str) -> threading.Lock:
         return _ROOT_LOCKS.setdefault(root, threading.Lock())
 
 
-def ensure_star(spark: SparkSession, data_dir: str, root: str | None = None) -> StarStore:
-    """The stored star of a delivery folder, built or completed when needed.
+def build_delivery(spark: SparkSession, data_dir: str, reuse: bool, resume: bool = False) -> StarStore:
+    """The stored star of a delivery folder, built in a folder of its own and then published.
 
-    Calls from several threads of one application build a given star once.
+    Stars are kept by the delivery's identity, so a replaced delivery gets a new star. A build never touches the
+    files of another one; publishing it switches one small file. With ``reuse`` a published star is
+    returned as it is. With ``resume`` the tables that the last unfinished build left are kept; use it
+    only when that build has stopped.
     """
-    root = root or default_star_root(spark, data_dir)
-    with _root_lock(root):
-        resume_star(spark, read_source(spark, data_dir), root)
+    source = read_source(spark, data_dir)
+    area = f"{default_star_root(spark, data_dir)}/{fingerprint(stage_snapshot(source))}"
+    published = read_json(spark, f"{area}/published.json")
+    if reuse and published:
+        return StarStore(spark, published["root"])
+    started = read_json(spark, f"{area}/started.json")
+    if resume and started and started != published:
+        root = started["root"]
+    else:
+        root = f"{area}/build-{uuid.uuid4().hex}"
+        write_json(spark, f"{area}/started.json", {"root": root})
+    resume_star(spark, source, root)
+    write_json(spark, f"{area}/published.json", {"root": root})
     return StarStore(spark, root)
 
 
+def ensure_star(spark: SparkSession, data_dir: str, resume: bool = False) -> StarStore:
+    """The published star of a delivery folder, built when there is none.
+
+    Calls from several threads of one application build a given star once.
+    """
+    with _root_lock(default_star_root(spark, data_dir)):
+        return build_delivery(spark, data_dir, reuse=True, resume=resume)
+
+
 def open_star(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """Read a stored star from its folder, e.g. in a later session."""
     return StarStore(spark, root).tables()
@@ -243,7 +264,9 @@ def refresh_star(spark: SparkSession, root: str, changes: DataFrame, out_root: s
     """
     source = StarStore(spark, root)
     target = StarStore(spark, out_root)
-    changes_id = fingerprint(changes)
+    # A finished table counts only for this base star and these changes.
+    base = (source.state(FACT) or {}).get("source")
+    changes_id = f"{base}-{fingerprint(changes)}"
     mode = "refresh"
     work: list[str] = []
     try:

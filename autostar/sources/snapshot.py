@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,24 +59,16 @@ def check_buildable(staging: DataFrame, observed: dict | None = None) -> None:
         raise InvalidSourceValues("; ".join(problems))
 
 
-_LISTED_FILES = 2000
-
-
 def fingerprint(source: DataFrame) -> str:
     """Identifies a delivery without reading its rows when it is made of files:
     schema plus each input file's path, length and modification time (one
     listing per folder). Other sources are identified by their content: row
     count and two order-independent hashes of all columns.
     """
-    payload: dict = {"schema": source.schema.json()}
-    files = source.inputFiles()
-    if files and len(files) <= _LISTED_FILES:
-        payload["files"] = file_signatures(source.sparkSession, files)
-    elif files:
-        # Many files: their names (unique per write) and the row count from file footers,
-        # so the driver never walks every file's status.
-        payload["files"] = sorted(files)
-        payload["rows"] = source.count()
+    digest = hashlib.sha256(source.schema.json().encode())
+    if files := source.inputFiles():
+        for signature in file_signatures(source.sparkSession, files):
+            digest.update(repr(signature).encode())
     else:
         row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in source.columns])
         row = source.agg(
@@ -85,8 +76,8 @@ def fingerprint(source: DataFrame) -> str:
             F.bit_xor(row_hash).alias("x"),
             F.sum(F.pmod(row_hash, F.lit(2_147_483_647))).alias("s"),
         ).first()
-        payload["content"] = [row["n"], row["x"], row["s"]]
-    return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:24]
+        digest.update(repr(tuple(row)).encode())
+    return digest.hexdigest()[:24]
 
 
 # Expected-result SQL (DuckDB): the snapshot is the delivery, row for row.

@@ -9,7 +9,9 @@ names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,22 +48,37 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/autostar-work/{label}-{uuid.uuid4().hex}"
 
 
+def _plain(uri: str) -> str:
+    """A file's address as the file system lists it: ``file:///a%20b`` becomes ``file:/a b``."""
+    return re.sub(r"^([A-Za-z][\w+.-]*):///+", r"\1:/", unquote(uri))
+
+
 def file_signatures(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """``(path, length, modification time)`` of files, one listing per folder."""
-    by_folder: dict[str, set[str]] = {}
-    for p in paths:
-        folder = p.rsplit("/", 1)[0]
-        by_folder.setdefault(folder, set()).add(p)
+    """``(path, length, modification time)`` of files as ``inputFiles`` names them, one listing per folder."""
+    wanted = {_plain(p) for p in paths}
     out = []
-    for folder, wanted in sorted(by_folder.items()):
+    for folder in sorted({p.rsplit("/", 1)[0] for p in wanted}):
         fs, jpath = _jvm_fs(spark, folder)
         for status in fs.listStatus(jpath):
             name = status.getPath().toString()
             if name in wanted:
                 out.append((name, int(status.getLen()), int(status.getModificationTime())))
+    if missing := wanted - {name for name, _, _ in out}:
+        raise FileNotFoundError(f"{len(missing)} input files are not listed in their folders, such as {min(missing)}")
     return sorted(out)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, whatever folder the session was started in."""
+    fs, jpath = _jvm_fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _jvm_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _jvm_fs(spark, path)
     return bool(fs.exists(jpath))
