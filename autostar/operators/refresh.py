@@ -267,25 +267,3 @@ ORDER BY t.batch_id"""
 
 
 CHANGE_BATCH_SUMMARY_SQL = _change_batch_summary_sql()
-
-
-def _star_incremental_refresh_sql() -> str:
-    """Row counts of the refreshed star: refreshed dimensions, and the fact
-    holding its old rows plus the change records that resolve."""
-    from autostar.operators import star_sql as s
-
-    parts = []
-    for name in ("dim_household", "dim_person", "dim_address", "dim_vehicle", "dim_contact", "dim_geography"):
-        parts.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({REFRESH_SQL[name]}) x) AS row_count")
-    parts.append(f"SELECT 'dim_date', (SELECT count(*) FROM ({REFRESH_DIM_DATE_SQL}) x)")
-    new_fact = f"""SELECT count(*) FROM record_changes r
-      WHERE r.persistent_id IS NOT NULL AND r.vin IS NOT NULL AND r.household_id IS NOT NULL
-        AND r.fips_state_county_code IS NOT NULL AND r.first_seen_date IS NOT NULL
-        AND r.address_id IN (SELECT address_id FROM ({REFRESH_SQL['dim_address']}) y)"""
-    parts.append(
-        f"SELECT 'fact_vehicle_ownership', ({s.STAR_CTES} SELECT count(*) FROM fact_vehicle_ownership) + ({new_fact})"
-    )
-    return "SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (\n" + "\nUNION ALL ".join(parts) + "\n) t"
-
-
-STAR_INCREMENTAL_REFRESH_SQL = _star_incremental_refresh_sql()

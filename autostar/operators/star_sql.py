@@ -1,9 +1,5 @@
-"""Expected-result SQL (DuckDB dialect) for the conformed star and its reports.
-
-Written independently of the Spark builders, with plain global windows, over a
-view named ``vehicle_records`` (and ``code_dictionary`` for labels). The tests
-compare every builder and report with these statements.
-"""
+"""Expected-result SQL (DuckDB dialect) for the conformed dimensions and the
+layout of the stored tables, over a view named ``vehicle_records``."""
 
 from __future__ import annotations
 
@@ -88,50 +84,7 @@ DIMENSION_CTES = ",\n".join(
     ]
 )
 
-_GEO_ON = " AND ".join(
-    ["s.fips_state_county_code = g.fips_state_county_code"]
-    + [f"s.{c} IS NOT DISTINCT FROM g.{c}" for c in GEO_GRAIN[1:]]
-)
-
-FACT_CTES = f"""fact_rows AS (
-  SELECT s.persistent_id AS _pid, s.vin AS _vin, s.household_id AS _hh,
-         g.geography_key AS dim_geography_key, c.contact_key AS dim_contact_key,
-         v.vehicle_key AS dim_vehicle_key, p.person_key AS dim_person_key,
-         a.address_key AS dim_address_key, h.household_key AS dim_household_key,
-         {_date_key("CAST(s.first_seen_date AS DATE)")} AS dim_date_first_key,
-         {_date_key(_SEEN.replace("last_seen_date", "s.last_seen_date"))} AS dim_date_last_key,
-         v.auto_year AS _year, a.zip5 AS _zip
-  FROM vehicle_records s
-  JOIN dim_geography g ON {_GEO_ON}
-  JOIN dim_contact c ON s.persistent_id = c.persistent_id AND s.email IS NOT DISTINCT FROM c.email
-  JOIN dim_vehicle v ON s.vin = v.vin
-  JOIN dim_person p ON s.persistent_id = p.persistent_id
-  JOIN dim_address a ON s.address_id = a.address_id
-  JOIN dim_household h ON s.household_id = h.household_id
-  WHERE s.persistent_id IS NOT NULL AND s.vin IS NOT NULL AND s.household_id IS NOT NULL
-    AND s.first_seen_date IS NOT NULL
-),
-fact_measured AS (
-  SELECT *,
-         rank() OVER (PARTITION BY _hh ORDER BY _year DESC NULLS FIRST) AS _rank,
-         count(*) OVER () AS _total,
-         avg(_year) OVER (PARTITION BY _zip) AS _zip_avg
-  FROM fact_rows
-),
-fact_vehicle_ownership AS (
-  SELECT CAST(row_number() OVER (
-           ORDER BY _pid, _vin, dim_geography_key, dim_contact_key, dim_address_key, dim_household_key,
-                    dim_date_first_key, dim_date_last_key NULLS LAST, _rank, _zip_avg NULLS LAST) AS BIGINT) AS fact_key,
-         CAST(dim_geography_key AS BIGINT) AS dim_geography_key, CAST(dim_contact_key AS BIGINT) AS dim_contact_key,
-         CAST(dim_vehicle_key AS BIGINT) AS dim_vehicle_key, CAST(dim_person_key AS BIGINT) AS dim_person_key,
-         CAST(dim_address_key AS BIGINT) AS dim_address_key, CAST(dim_household_key AS BIGINT) AS dim_household_key,
-         dim_date_first_key, dim_date_last_key,
-         CAST(_rank AS BIGINT) AS vehicle_rank_in_household, CAST(_total AS BIGINT) AS total_vehicles_global,
-         CAST(_zip_avg AS DOUBLE) AS regional_avg_year
-  FROM fact_measured
-)"""
-
-STAR_CTES = "WITH " + DIMENSION_CTES + ",\n" + FACT_CTES + "\n"
+STAR_CTES = "WITH " + DIMENSION_CTES + "\n"
 
 
 def _star(select: str) -> str:
@@ -145,206 +98,6 @@ DIM_VEHICLE_SQL = _star("SELECT * FROM dim_vehicle")
 DIM_CONTACT_SQL = _star("SELECT * FROM dim_contact")
 DIM_GEOGRAPHY_SQL = _star("SELECT * FROM dim_geography")
 DIM_DATE_SQL = _star("SELECT * FROM dim_date")
-FACT_VEHICLE_OWNERSHIP_SQL = _star("SELECT * FROM fact_vehicle_ownership")
-
-STAR_BUILD_SQL = _star(
-    """SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (
-  SELECT 'dim_household' AS table_name, count(*) AS row_count FROM dim_household
-  UNION ALL SELECT 'dim_person', count(*) FROM dim_person
-  UNION ALL SELECT 'dim_address', count(*) FROM dim_address
-  UNION ALL SELECT 'dim_vehicle', count(*) FROM dim_vehicle
-  UNION ALL SELECT 'dim_contact', count(*) FROM dim_contact
-  UNION ALL SELECT 'dim_geography', count(*) FROM dim_geography
-  UNION ALL SELECT 'dim_date', count(*) FROM dim_date
-  UNION ALL SELECT 'fact_vehicle_ownership', count(*) FROM fact_vehicle_ownership
-) t"""
-)
-
-TOP_STATES_SQL = _star(
-    """SELECT a.state, CAST(count(*) AS BIGINT) AS vehicle_count,
-       CAST((20000 * count(*) + max(f.total_vehicles_global)) // (2 * max(f.total_vehicles_global)) AS DOUBLE) / 100
-         AS market_share_pct
-FROM fact_vehicle_ownership f JOIN dim_address a ON f.dim_address_key = a.address_key
-GROUP BY a.state
-ORDER BY vehicle_count DESC, a.state ASC NULLS LAST
-LIMIT 10"""
-)
-
-TOP_MANUFACTURERS_SQL = _star(
-    """SELECT v.auto_manufacturer_code, CAST(count(*) AS BIGINT) AS vehicle_count
-FROM fact_vehicle_ownership f JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-GROUP BY v.auto_manufacturer_code
-ORDER BY vehicle_count DESC, v.auto_manufacturer_code ASC NULLS LAST
-LIMIT 5"""
-)
-
-FUEL_DISTRIBUTION_SQL = _star(
-    """SELECT v.vehicle_fuel_code, CAST(count(*) AS BIGINT) AS vehicle_count
-FROM fact_vehicle_ownership f JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-GROUP BY v.vehicle_fuel_code"""
-)
-
-OWNERSHIP_BY_GENDER_SQL = _star(
-    """SELECT p.gender, CAST(count(*) AS BIGINT) AS vehicle_count
-FROM fact_vehicle_ownership f JOIN dim_person p ON f.dim_person_key = p.person_key
-GROUP BY p.gender"""
-)
-
-VEHICLES_BY_YEAR_SQL = _star(
-    """SELECT v.auto_year, CAST(count(*) AS BIGINT) AS vehicle_count
-FROM fact_vehicle_ownership f JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-WHERE v.auto_year IS NOT NULL
-GROUP BY v.auto_year
-ORDER BY v.auto_year"""
-)
-
-RANK_BY_HOME_VALUE_SQL = _star(
-    """SELECT h.home_market_value, CAST(avg(f.vehicle_rank_in_household) AS DOUBLE) AS avg_cars_per_household
-FROM fact_vehicle_ownership f JOIN dim_household h ON f.dim_household_key = h.household_key
-WHERE h.home_market_value IS NOT NULL
-GROUP BY h.home_market_value
-ORDER BY h.home_market_value"""
-)
-
-TOTAL_VEHICLES_SQL = _star(
-    """SELECT CAST(count(total_vehicles_global) AS BIGINT) AS total_vehicles_in_database
-FROM fact_vehicle_ownership"""
-)
-
-VEHICLES_PER_HOUSEHOLD_SQL = _star(
-    """SELECT h.home_market_value, CAST(avg(x.vehicles) AS DOUBLE) AS avg_vehicles,
-       CAST(count(*) AS BIGINT) AS households_counted
-FROM (
-  SELECT f.dim_household_key, count(DISTINCT v.vin) AS vehicles
-  FROM fact_vehicle_ownership f JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-  GROUP BY f.dim_household_key
-) x JOIN dim_household h ON x.dim_household_key = h.household_key
-WHERE h.home_market_value IS NOT NULL
-GROUP BY h.home_market_value
-ORDER BY h.home_market_value"""
-)
-
-REGIONAL_AVG_YEAR_BY_ZIP_SQL = _star(
-    """SELECT a.zip5, CAST(count(*) AS BIGINT) AS vehicle_count, CAST(avg(v.auto_year) AS DOUBLE) AS avg_model_year
-FROM fact_vehicle_ownership f
-JOIN dim_address a ON f.dim_address_key = a.address_key
-JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-GROUP BY a.zip5"""
-)
-
-REGISTRATIONS_BY_MONTH_SQL = _star(
-    """SELECT d.year, d.month, CAST(count(*) AS BIGINT) AS vehicle_count,
-       CAST(count(f.dim_date_last_key) AS BIGINT) AS still_seen_count
-FROM fact_vehicle_ownership f JOIN dim_date d ON f.dim_date_first_key = d.date_key
-GROUP BY d.year, d.month
-ORDER BY d.year, d.month"""
-)
-
-HOUSEHOLD_FLEET_PROFILE_SQL = _star(
-    """SELECT h.household_id, CAST(count(DISTINCT v.vin) AS BIGINT) AS vehicles, CAST(count(*) AS BIGINT) AS fact_rows,
-       max(v.auto_year) AS newest_year, min(v.auto_year) AS oldest_year,
-       max(h.number_of_vehicles_per_household) AS declared_vehicles
-FROM fact_vehicle_ownership f
-JOIN dim_household h ON f.dim_household_key = h.household_key
-JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-GROUP BY h.household_id"""
-)
-
-TOP_MANUFACTURERS_BY_STATE_SQL = _star(
-    """SELECT state, CAST(position AS INTEGER) AS position, auto_manufacturer_code, vehicle_count FROM (
-  SELECT state, auto_manufacturer_code, vehicle_count,
-         row_number() OVER (PARTITION BY state ORDER BY vehicle_count DESC, auto_manufacturer_code ASC NULLS LAST)
-           AS position
-  FROM (
-    SELECT a.state, v.auto_manufacturer_code, CAST(count(*) AS BIGINT) AS vehicle_count
-    FROM fact_vehicle_ownership f
-    JOIN dim_address a ON f.dim_address_key = a.address_key
-    JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-    GROUP BY a.state, v.auto_manufacturer_code
-  ) c
-) r WHERE position <= 3"""
-)
-
-CONTACT_REACH_BY_STATE_SQL = _star(
-    """SELECT a.state, CAST(count(DISTINCT p.persistent_id) AS BIGINT) AS owners,
-       CAST(count(DISTINCT CASE WHEN c.email IS NOT NULL THEN p.persistent_id END) AS BIGINT) AS owners_with_email,
-       CAST(count(DISTINCT CASE WHEN c.dnc = 'N' AND c.phone IS NOT NULL THEN p.persistent_id END) AS BIGINT)
-         AS callable_owners
-FROM fact_vehicle_ownership f
-JOIN dim_address a ON f.dim_address_key = a.address_key
-JOIN dim_person p ON f.dim_person_key = p.person_key
-JOIN dim_contact c ON f.dim_contact_key = c.contact_key
-GROUP BY a.state"""
-)
-
-FUEL_MIX_LABELED_SQL = _star(
-    """SELECT v.vehicle_fuel_code, min(l.label) AS fuel_label, CAST(count(*) AS BIGINT) AS vehicle_count
-FROM fact_vehicle_ownership f
-JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-LEFT JOIN (SELECT code, min(label) AS label FROM code_dictionary WHERE code_type = 'vehicle_fuel_code' GROUP BY code) l
-  ON v.vehicle_fuel_code = l.code
-GROUP BY v.vehicle_fuel_code"""
-)
-
-OWNERSHIP_TENURE_BY_MANUFACTURER_SQL = _star(
-    """SELECT v.auto_manufacturer_code, CAST(count(*) AS BIGINT) AS fact_rows,
-       CAST(avg(dl.full_date - df.full_date) AS DOUBLE) AS avg_tenure_days,
-       CAST(max(dl.full_date - df.full_date) AS INTEGER) AS max_tenure_days
-FROM fact_vehicle_ownership f
-JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-JOIN dim_date df ON f.dim_date_first_key = df.date_key
-JOIN dim_date dl ON f.dim_date_last_key = dl.date_key
-GROUP BY v.auto_manufacturer_code"""
-)
-
-INTEGRITY_AUDIT_SQL = _star(
-    """, lost AS (
-  SELECT CASE
-           WHEN s.persistent_id IS NULL THEN 'lost_person'
-           WHEN s.vin IS NULL THEN 'lost_vin'
-           WHEN s.household_id IS NULL THEN 'lost_household'
-           WHEN s.fips_state_county_code IS NULL THEN 'lost_county'
-           WHEN s.address_id IS NULL OR s.address_id NOT IN (SELECT address_id FROM dim_address) THEN 'lost_address'
-           WHEN s.first_seen_date IS NULL THEN 'lost_first_seen'
-         END AS check_name
-  FROM vehicle_records s
-),
-found AS (
-  SELECT check_name, count(*) AS n FROM lost WHERE check_name IS NOT NULL GROUP BY check_name
-  UNION ALL SELECT 'orphan_geography', count(*) FROM fact_vehicle_ownership
-    WHERE dim_geography_key NOT IN (SELECT geography_key FROM dim_geography)
-  UNION ALL SELECT 'orphan_contact', count(*) FROM fact_vehicle_ownership
-    WHERE dim_contact_key NOT IN (SELECT contact_key FROM dim_contact)
-  UNION ALL SELECT 'orphan_vehicle', count(*) FROM fact_vehicle_ownership
-    WHERE dim_vehicle_key NOT IN (SELECT vehicle_key FROM dim_vehicle)
-  UNION ALL SELECT 'orphan_person', count(*) FROM fact_vehicle_ownership
-    WHERE dim_person_key NOT IN (SELECT person_key FROM dim_person)
-  UNION ALL SELECT 'orphan_address', count(*) FROM fact_vehicle_ownership
-    WHERE dim_address_key NOT IN (SELECT address_key FROM dim_address)
-  UNION ALL SELECT 'orphan_household', count(*) FROM fact_vehicle_ownership
-    WHERE dim_household_key NOT IN (SELECT household_key FROM dim_household)
-  UNION ALL SELECT 'orphan_date_first', count(*) FROM fact_vehicle_ownership
-    WHERE dim_date_first_key NOT IN (SELECT date_key FROM dim_date)
-  UNION ALL SELECT 'orphan_date_last', count(*) FROM fact_vehicle_ownership
-    WHERE dim_date_last_key IS NOT NULL AND dim_date_last_key NOT IN (SELECT date_key FROM dim_date)
-  UNION ALL SELECT 'repeated_household', count(*) - count(DISTINCT household_id) FROM dim_household
-  UNION ALL SELECT 'repeated_person', count(*) - count(DISTINCT persistent_id) FROM dim_person
-  UNION ALL SELECT 'repeated_address', count(*) - count(DISTINCT address_id) FROM dim_address
-  UNION ALL SELECT 'repeated_vehicle', count(*) - count(DISTINCT vin) FROM dim_vehicle
-  UNION ALL SELECT 'repeated_contact', count(*) - (SELECT count(*) FROM (SELECT DISTINCT persistent_id, email FROM dim_contact) x)
-    FROM dim_contact
-  UNION ALL SELECT 'repeated_geography', count(*) - (SELECT count(*) FROM (
-      SELECT DISTINCT fips_state_county_code, census_tract, census_block_group, census_block FROM dim_geography) x)
-    FROM dim_geography
-),
-names(check_name) AS (VALUES ('lost_person'), ('lost_vin'), ('lost_household'), ('lost_county'), ('lost_address'),
-  ('lost_first_seen'), ('orphan_geography'), ('orphan_contact'), ('orphan_vehicle'), ('orphan_person'),
-  ('orphan_address'), ('orphan_household'), ('orphan_date_first'), ('orphan_date_last'), ('repeated_household'),
-  ('repeated_person'), ('repeated_address'), ('repeated_vehicle'), ('repeated_contact'), ('repeated_geography'))
-SELECT names.check_name, CAST(coalesce(sum(found.n), 0) AS BIGINT) AS row_count
-FROM names LEFT JOIN found ON names.check_name = found.check_name
-GROUP BY names.check_name"""
-)
 
 
 def _typed(columns, types):
@@ -376,49 +129,3 @@ TABLE_DESCRIBE_SQL = "SELECT * FROM (VALUES\n" + ",\n".join(
     for table, cols in _STAR_COLUMNS.items()
     for i, (col, dtype) in enumerate(cols, start=1)
 ) + "\n) AS t(table_name, column_name, ordinal, data_type)"
-
-FUEL_BY_HOME_VALUE_SQL = _star(
-    """SELECT home_market_value, vehicle_fuel_code, vehicle_count,
-       CAST((20000 * vehicle_count + band_total) // (2 * band_total) AS DOUBLE) / 100 AS share_of_band_pct
-FROM (
-  SELECT home_market_value, vehicle_fuel_code, vehicle_count,
-         sum(vehicle_count) OVER (PARTITION BY home_market_value) AS band_total
-  FROM (
-    SELECT h.home_market_value, v.vehicle_fuel_code, CAST(count(*) AS BIGINT) AS vehicle_count
-    FROM fact_vehicle_ownership f
-    JOIN dim_household h ON f.dim_household_key = h.household_key
-    JOIN dim_vehicle v ON f.dim_vehicle_key = v.vehicle_key
-    GROUP BY h.home_market_value, v.vehicle_fuel_code
-  ) c
-) t"""
-)
-
-HOUSEHOLD_SEGMENTS_SQL = _star(
-    """, fleets AS (
-  SELECT dim_household_key, count(DISTINCT dim_vehicle_key) AS vehicles FROM fact_vehicle_ownership GROUP BY 1
-),
-hh AS (
-  SELECT coalesce(h.home_owner_renter, 'U') AS home_owner_renter,
-         CASE WHEN h.home_market_value IN ('H', 'I', 'J', 'K') THEN 'high'
-              WHEN h.home_market_value IN ('D', 'E', 'F', 'G') THEN 'middle'
-              WHEN h.home_market_value IN ('A', 'B', 'C') THEN 'low' ELSE 'unknown' END AS value_tier,
-         CASE WHEN h.income_estimated_household IN ('I', 'J', 'K', 'L') THEN 'high'
-              WHEN h.income_estimated_household IN ('E', 'F', 'G', 'H') THEN 'middle'
-              WHEN h.income_estimated_household IN ('A', 'B', 'C', 'D') THEN 'low' ELSE 'unknown' END AS income_tier,
-         coalesce(h.presence_of_children, 'U') AS presence_of_children,
-         coalesce(f.vehicles, 0) AS vehicles
-  FROM dim_household h LEFT JOIN fleets f ON h.household_key = f.dim_household_key
-),
-seg AS (
-  SELECT home_owner_renter, value_tier, income_tier, presence_of_children,
-         CASE WHEN vehicles = 0 THEN 'none' WHEN vehicles = 1 THEN 'one' WHEN vehicles = 2 THEN 'two'
-              ELSE 'three_plus' END AS fleet_size,
-         count(*) AS households, avg(vehicles) AS avg_vehicles
-  FROM hh GROUP BY 1, 2, 3, 4, 5
-)
-SELECT home_owner_renter, value_tier, income_tier, presence_of_children, fleet_size,
-       CAST(households AS BIGINT) AS households, CAST(avg_vehicles AS DOUBLE) AS avg_vehicles,
-       CAST((20000 * households + (SELECT count(*) FROM dim_household))
-            // (2 * (SELECT count(*) FROM dim_household)) AS DOUBLE) / 100 AS household_share_pct
-FROM seg"""
-)
