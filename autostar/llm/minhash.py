@@ -8,7 +8,7 @@ Jaccard similarity of the full shingle sets decides.
 No step emits all pairs of a group. Documents with equal shingle sets are
 represented by one. Each list first compares its members with its most typical one
 only; members that are then in one component need no further comparison, and
-the remaining pairs are compared across components. Values found in very many
+the remaining pairs are compared across components, by a bitmap of each set first. Values found in very many
 sketches (of a passage that many documents share) come last in every sketch, so
 that lists form around what tells documents apart.
 """
@@ -34,6 +34,9 @@ MISS = 1e-8
 #: Members of longer lists are brought together by finer keys, made from all their shingles.
 LONG_LIST = 64
 
+#: Bits of the bitmap that bounds from below by how many shingles two sets differ.
+BITS = 512
+
 
 def least_overlap(k: int, similarity: float) -> int:
     """Sketch values of a union that two sets share, but for a chance of MISS, if they are that similar."""
@@ -83,27 +86,38 @@ def shingle_sets(text: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(runs(found.hash[a:b], min(size, b - a)).view(np.int64)) if b > a else np.zeros(0, np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips the bit at its place.
+
+    The bitmaps of two sets never differ in more bits than the sets differ in shingles.
+    """
+    odd = np.bincount(shingles & (BITS - 1), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.r_[0, np.cumsum([len(v) for v in values])].astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
 
 
 def sketches(documents: DataFrame, size: int, k: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two checksums of the shingle set and its ``k`` smallest values."""
+    """``doc_id``, ``n_shingles``, two checksums of the shingle set, its bitmap and its ``k`` smallest values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            n, total, parity, low = [], [], [], []
+            n, total, parity, bits, low = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), size):
                 n.append(len(s))
                 total.append(np.sum(s, dtype=np.int64))
                 parity.append(np.bitwise_xor.reduce(mix(s.view(np.uint64))).view(np.int64) if len(s) else np.int64(0))
+                bits.append(parity_bits(s))
                 low.append(s[:k])
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(total, pa.int64()), pa.array(parity, pa.int64()), _lists(low)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "total", "parity", "sketch"])
+            numbers = [pa.array(x, pa.int64()) for x in (n, total, parity)]
+            columns = [batch.column("doc_id"), *numbers, _lists(bits), _lists(low)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "total", "parity", "bits", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles bigint, total bigint, parity bigint, sketch array<bigint>"
+    schema = f"doc_id {kind}, n_shingles bigint, total bigint, parity bigint, bits array<bigint>, sketch array<bigint>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -174,7 +188,7 @@ def with_partners(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(able.where(F.col("common") * 100 >= F.col("n") * percent), "doc_id", "left_semi")
 
 
-def band_keys(sets: DataFrame, similarity: float, bands: int = 500) -> DataFrame:
+def band_keys(sets: DataFrame, similarity: float, bands: int = 60) -> DataFrame:
     """(key, doc_id) that brings together similar sets (doc_id, shingles), but hardly any that are only somewhat alike.
 
     A key joins the smallest values of a set in several orders, made by multiplying its hashes. The more
@@ -199,14 +213,18 @@ def band_keys(sets: DataFrame, similarity: float, bands: int = 500) -> DataFrame
     return sets.mapInArrow(run, f"key bigint, doc_id {kind}")
 
 
-def across_components(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (x, y) that share a key of ``lists`` (key, doc_id) but no component of ``found``."""
-    member = lists.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    member = member.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    other = member.select("key", F.col("component").alias("other")).distinct()
-    pairs = member.join(other, "key").where("other > component").select("key", F.col("doc_id").alias("a"), "other")
-    pairs = pairs.join(member.select("key", F.col("component").alias("other"), F.col("doc_id").alias("b")), ["key", "other"])
-    return pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+def across_components(lists: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) that share a key of ``lists`` (key, doc_id), but no component of ``found``.
+
+    The join itself leaves out pairs whose bitmaps show that they differ in too many shingles.
+    """
+    member = lists.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+    member = member.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    a, b = member.alias("a"), member.alias("b")
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITS // 64))
+    near = differ * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & near)
+    return pairs.select(F.least("a.doc_id", "b.doc_id").alias("x"), F.greatest("a.doc_id", "b.doc_id").alias("y")).distinct()
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -275,7 +293,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, k: i
     keys = stored(band_keys(with_partners(crowd, percent), similarity), "band-keys")
     banded = keys.join(keys.groupBy("key").count().where("count > 1"), "key", "left_semi")
     short = member.where(F.col("members") <= LONG_LIST).select("key", "doc_id")
-    across = across_components(short, found).union(across_components(banded, found)).distinct()
+    across = across_components(short.union(banded), sets, found, percent)
     more = alike(across.join(tried, ["x", "y"], "left_anti"), "cross-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
