@@ -20,12 +20,22 @@ from pyspark.sql import functions as F
 from autostar.sources.storage import delete_path, new_work_path
 
 
+def _join_per_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Add each key's row of ``values`` to ``rows``; no key is NULL.
+
+    Spark splits a hot key only when both sides are shuffled for the join. An aggregate already lies
+    by its key, so a plain join would send a large component to one task; a null-safe one shuffles it anew.
+    """
+    other = values.withColumnRenamed(key, "_key")
+    return rows.join(other, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def star_edges(memberships: DataFrame) -> DataFrame:
     """``(group, node)`` pairs to edges ``(node, smallest node of the group)``."""
     pairs = memberships.where(F.col("group").isNotNull() & F.col("node").isNotNull()).distinct()
     hubs = pairs.groupBy("group").agg(F.min("node").alias("hub"))
     return (
-        pairs.join(hubs, "group")
+        _join_per_key(pairs, hubs, "group")
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("u"), F.col("hub").alias("v"))
     )
@@ -44,8 +54,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
     m = _min_neighbour(adj)
     return (
-        adj.where(F.col("v") > F.col("u"))
-        .join(m, "u")
+        _join_per_key(adj.where(F.col("v") > F.col("u")), m, "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .where(F.col("u") != F.col("v"))
         .distinct()
@@ -55,7 +64,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges).where(F.col("v") <= F.col("u"))
     m = _min_neighbour(adj)
-    neighbours = adj.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    neighbours = _join_per_key(adj, m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = m.select("u", F.col("m").alias("v"))
     return neighbours.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
 
@@ -105,7 +114,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def with_component_size(components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component")
+    return _join_per_key(components, sizes, "component")
 
 
 def vehicle_owner_network(source: DataFrame) -> DataFrame:

@@ -54,12 +54,13 @@ def weighted_fact(source: DataFrame) -> DataFrame:
     ).select(
         "persistent_id", "vin", "household_id", "fips_state_county_code", "address_id", "first_seen_date", "last_seen_date"
     )
+    # No key is NULL here. A null-safe join shuffles the counts anew, so that Spark can split a hot key.
     joined = (
-        rows.join(g, F.col("fips_state_county_code") == F.col("_g_key"))
-        .join(c, F.col("persistent_id") == F.col("_c_key"))
-        .join(v, F.col("vin") == F.col("_v_key"))
-        .join(a, F.col("address_id") == F.col("_a_key"))
-        .join(h, F.col("household_id") == F.col("_h_key"))
+        rows.join(g, F.col("fips_state_county_code").eqNullSafe(F.col("_g_key")))
+        .join(c, F.col("persistent_id").eqNullSafe(F.col("_c_key")))
+        .join(v, F.col("vin").eqNullSafe(F.col("_v_key")))
+        .join(a, F.col("address_id").eqNullSafe(F.col("_a_key")))
+        .join(h, F.col("household_id").eqNullSafe(F.col("_h_key")))
     )
     weight = F.lit(1).cast(WEIGHT)
     for f in ("g", "c", "v", "c", "a", "h"):
