@@ -113,9 +113,11 @@ def train(documents: DataFrame, per_language: int = 5_000) -> Model:
     Which documents are used follows from a hash of ``doc_id``. Rows without a language or a letter teach
     nothing. There is one model row per language, so its size depends on their number only.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = documents.where("lang is not null").select("doc_id", "lang")
-    drawn = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("doc_id").distinct()
+    drawn = documents.where("lang is not null").select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(256)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # in parts first, so that no task sorts all documents of a language
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    drawn = drawn.select("doc_id").distinct()
     rows = documents.where("lang is not null").select("doc_id", "text", "lang").join(drawn, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
