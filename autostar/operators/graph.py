@@ -24,7 +24,7 @@ def _join_per_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """Add each key's row of ``values`` to ``rows``; no key is NULL.
 
     Spark splits a hot key only when both sides are shuffled for the join. An aggregate already lies
-    by its key, so a plain join would send a large component to one task; a null-safe one shuffles it anew.
+    by its key, so a plain join would send a large group to one task; a null-safe one shuffles it anew.
     """
     other = values.withColumnRenamed(key, "_key")
     return rows.join(other, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
@@ -54,7 +54,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
     m = _min_neighbour(adj)
     return (
-        _join_per_key(adj.where(F.col("v") > F.col("u")), m, "u")
+        adj.where(F.col("v") > F.col("u"))
+        .join(m, "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .where(F.col("u") != F.col("v"))
         .distinct()
@@ -64,7 +65,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges).where(F.col("v") <= F.col("u"))
     m = _min_neighbour(adj)
-    neighbours = _join_per_key(adj, m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    neighbours = adj.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = m.select("u", F.col("m").alias("v"))
     return neighbours.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
 
