@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from autostar.llm.minhash import deduplicate, least_overlap, near_duplicate_groups, near_duplicates, neighbours_needed, values_used
+from autostar.llm.minhash import deduplicate, least_overlap, near_duplicate_groups, near_duplicates, neighbours_needed, parity_bits, values_used
 
 
 def shingles(text, size):
@@ -82,3 +83,13 @@ def test_bounds():
     assert neighbours_needed(0.15) in range(18, 30)
     assert values_used(64, 0, False, 0.85) == neighbours_needed(0.15)
     assert values_used(5, 0, True, 0.85) == 2  # no other set of that size is similar enough
+
+
+def test_bitmaps_never_differ_in_more_than_the_sets():
+    r = np.random.default_rng(5)
+    values = r.integers(-(2**63), 2**63 - 1, 3000)
+    for n, changed in ((0, 0), (1, 1), (200, 0), (200, 7), (2500, 400)):
+        a, b = values[:n], values[changed : n + changed]
+        bits = sum(int(x).bit_count() for x in (parity_bits(a) ^ parity_bits(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+        assert bool(bits) == bool(changed)
