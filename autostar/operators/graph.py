@@ -17,25 +17,16 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from autostar.operators.keys import join_per_key
 from autostar.sources.storage import delete_path, new_work_path
 
 
-def _join_per_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Add each key's row of ``values`` to ``rows``; no key is NULL.
-
-    Spark splits a hot key only when both sides are shuffled for the join. An aggregate already lies
-    by its key, so a plain join would send a large group to one task; a null-safe one shuffles it anew.
-    """
-    other = values.withColumnRenamed(key, "_key")
-    return rows.join(other, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
-
-
 def star_edges(memberships: DataFrame) -> DataFrame:
     """``(group, node)`` pairs to edges ``(node, smallest node of the group)``."""
     pairs = memberships.where(F.col("group").isNotNull() & F.col("node").isNotNull()).distinct()
     hubs = pairs.groupBy("group").agg(F.min("node").alias("hub"))
     return (
-        _join_per_key(pairs, hubs, "group")
+        join_per_key(pairs, hubs, "group")
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("u"), F.col("hub").alias("v"))
     )
@@ -115,7 +106,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def with_component_size(components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return _join_per_key(components, sizes, "component")
+    return join_per_key(components, sizes, "component")
 
 
 def vehicle_owner_network(source: DataFrame) -> DataFrame:

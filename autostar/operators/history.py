@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autostar.functions.columns import parse_date_lenient
+from autostar.operators.keys import asc, join_per_key, one_per_grain
 
 
 def vin_resale_history(source: DataFrame) -> DataFrame:
@@ -45,6 +46,37 @@ def vin_resale_history(source: DataFrame) -> DataFrame:
     )
 
 
+OWNER_COLUMNS = ("persistent_id", "household_id", "full_address", "city", "state", "zip5")
+
+
+def current_vehicle_owners(source: DataFrame) -> DataFrame:
+    """Each vehicle's present owner and address, and how the owner may be reached.
+
+    Records rank by their latest sighting (the later of the two seen dates; none comes last), then by
+    delivery. E-mail and phone come from the owner's best-ranked record that has one, whatever
+    its vehicle. Owners who asked not to be called have no phone.
+    """
+    sighted = F.greatest(parse_date_lenient("first_seen_date"), parse_date_lenient("last_seen_date"))
+    rows = source.where(F.col("persistent_id").isNotNull()).withColumn("last_sighted", sighted)
+    newest = [F.col("last_sighted").desc_nulls_last(), F.col("delivered_at").desc()]
+    cars = rows.where(F.col("vin").isNotNull()).select("vin", *OWNER_COLUMNS, "last_sighted", "delivered_at")
+    current = one_per_grain(cars, ("vin",), [*newest, *asc(OWNER_COLUMNS)])
+
+    def best(column: str):
+        """The column's value in the first of an owner's records that has one, by the same ranking."""
+        value = F.struct(
+            F.col("last_sighted").isNull().alias("never"),
+            (-F.unix_date("last_sighted")).alias("sighted"),
+            (-F.unix_micros("delivered_at")).alias("delivered"),
+            F.col(column).alias("value"),
+        )
+        return F.min(F.when(F.col(column).isNotNull(), value))["value"]
+
+    may_call = ~F.coalesce(F.bool_or(F.col("dnc") == "Y"), F.lit(False))
+    owners = rows.groupBy("persistent_id").agg(best("email").alias("email"), F.when(may_call, best("phone")).alias("phone"))
+    return join_per_key(current, owners, "persistent_id").select("vin", *OWNER_COLUMNS, "last_sighted", "email", "phone")
+
+
 _LENIENT = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
 )

@@ -44,6 +44,16 @@ def one_per_grain(df: DataFrame, grain: Sequence[str], choice: Sequence[Column])
     return df.withColumn("_choice_rn", F.row_number().over(w)).where(F.col("_choice_rn") == 1).drop("_choice_rn")
 
 
+def join_per_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Add each key's row of ``values`` to ``rows``; no key is NULL.
+
+    Spark splits a hot key only when both sides are shuffled for the join. An aggregate already lies
+    by its key, so a plain join would send a large group to one task; a null-safe one shuffles it anew.
+    """
+    other = values.withColumnRenamed(key, "_key")
+    return rows.join(other, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def assign_sequential_keys(
     df: DataFrame,
     order: Sequence[Column],

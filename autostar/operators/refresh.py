@@ -132,7 +132,33 @@ def change_batch_summary(dim_household: DataFrame, changes: DataFrame, spec: Dim
     ).orderBy("batch_id")
 
 
-def _refresh_sql(dim: str, key: str, grain, columns, where, change_type: int, exprs=None) -> str:
+def dimension_history(
+    dim: DataFrame, changes: DataFrame, spec: DimensionSpec, work_paths: list[str] | None = None
+) -> DataFrame:
+    """Every state that the rows of a type 1 dimension with a single grain column went through.
+
+    The dimension as it stands is version 1 of its rows; a batch adds a version only where an attribute
+    differs from the latest one. ``from_batch`` brought a version (NULL: the dimension), ``to_batch``
+    replaced it (NULL: it still holds). Keys are those of :func:`refresh_dimension`.
+    """
+    (grain,) = spec.grain
+    states = dim.select(F.lit(None).cast("bigint").alias("from_batch"), *spec.columns).unionByName(
+        batch_versions(changes, spec).withColumnRenamed("batch_id", "from_batch")
+    )
+    # At most one row per batch and grain, so each window is small.
+    in_turn = Window.partitionBy(grain).orderBy(F.col("from_batch").asc_nulls_first())
+    state = F.struct(*spec.columns)
+    versions = (
+        states.withColumn("_same", state.eqNullSafe(F.lag(state).over(in_turn)))
+        .where(~F.col("_same"))
+        .withColumn("version", F.row_number().over(in_turn))
+        .withColumn("to_batch", F.lead("from_batch").over(in_turn))
+    )
+    keys = refresh_dimension(dim, changes, spec, work_paths).select(spec.key, grain)
+    return versions.join(keys, grain).select(spec.key, grain, "version", *[c for c in spec.columns if c != grain], "from_batch", "to_batch")
+
+
+def _refresh_sql(dim: str,key: str, grain, columns, where, change_type: int, exprs=None) -> str:
     """Expected-result SQL (DuckDB) for one dimension refresh, in closed form."""
     from autostar.operators import star_sql
 

@@ -161,6 +161,79 @@ def registrations_by_month(star: Star) -> DataFrame:
     )
 
 
+def vehicles_in_operation(star: Star) -> DataFrame:
+    """Distinct vehicles on the road and their mean age, per month and state.
+
+    A fact row covers the months from its first to its last sighting. Only the months in which a count changes
+    are shuffled; those between are filled in at the end.
+    """
+    def month_of(key: str):
+        return (F.col(key) / 10000).cast("int") * 12 + (F.col(key) / 100).cast("int") % 100 - 1
+
+    first = month_of("dim_date_first_key")
+    stays = star[FACT].select(
+        "dim_vehicle_key", "dim_address_key", first.alias("first"), F.greatest(first, month_of("dim_date_last_key")).alias("last")
+    )
+    stays = stays.groupBy("dim_vehicle_key", "dim_address_key", "first").agg(F.max("last").alias("last"))
+    addresses = star["dim_address"].select("address_key", "state")
+    spans = stays.join(addresses, F.col("dim_address_key") == F.col("address_key"))
+    spans = spans.groupBy("state", "dim_vehicle_key", "first").agg(F.max("last").alias("last"))
+    # Each span keeps the months that earlier ones leave free, so a vehicle counts once a month.
+    earlier = Window.partitionBy("state", "dim_vehicle_key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("free", F.greatest("first", F.max("last").over(earlier) + 1)).where("free <= last")
+    vehicles = star["dim_vehicle"].select("vehicle_key", "auto_year")
+    spans = spans.join(vehicles, F.col("dim_vehicle_key") == F.col("vehicle_key"))
+
+    comes = F.struct(F.col("free").alias("month"), F.lit(1).alias("n"))
+    goes = F.struct((F.col("last") + 1).alias("month"), F.lit(-1).alias("n"))
+    steps = spans.select("state", "auto_year", F.inline(F.array(comes, goes)))
+    changes = steps.groupBy("state", "month").agg(
+        F.sum("n").alias("vehicles"),
+        F.sum(F.when(F.col("auto_year").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
+        F.sum(F.coalesce(F.col("auto_year").cast("bigint") * F.col("n"), F.lit(0))).alias("years"),
+    )
+    so_far = Window.partitionBy("state").orderBy("month")
+    totals = changes.select(
+        "state",
+        *[F.sum(c).over(so_far).alias(c) for c in ("vehicles", "known", "years")],
+        "month",
+        F.lead("month").over(so_far).alias("next"),
+    )
+    months = totals.where("vehicles > 0").withColumn("month", F.explode(F.sequence("month", F.col("next") - 1)))
+    year = (F.col("month") / 12).cast("int")
+    age = (year * F.col("known") - F.col("years")) / F.col("known")
+    return months.select(
+        year.alias("year"),
+        (F.col("month") % 12 + 1).cast("int").alias("month"),
+        "state",
+        F.col("vehicles").cast("bigint").alias("vehicles"),
+        F.when(F.col("known") > 0, age).alias("avg_age_years"),
+    )
+
+
+def manufacturer_loyalty(star: Star) -> DataFrame:
+    """Which manufacturer households turn to with their next vehicle.
+
+    A household's vehicles go by the day they were first seen there, then by VIN, as vehicle keys do. Moves
+    within a day and moves from one day to the next are counted apart, so no task orders all vehicles
+    of a large fleet.
+    """
+    owned = star[FACT].groupBy("dim_household_key", "dim_vehicle_key").agg(F.min("dim_date_first_key").alias("day"))
+    vehicles = star["dim_vehicle"].select("vehicle_key", F.col("auto_manufacturer_code").alias("code"))
+    owned = owned.join(vehicles, F.col("dim_vehicle_key") == F.col("vehicle_key"))
+    vehicle = F.struct("vehicle_key", "code")
+
+    same_day = Window.partitionBy("dim_household_key", "day").orderBy("vehicle_key")
+    within = owned.select(F.lag(vehicle).over(same_day).alias("a"), vehicle.alias("b"))
+    days = owned.groupBy("dim_household_key", "day").agg(F.min(vehicle).alias("b"), F.max(vehicle).alias("latest"))
+    by_day = Window.partitionBy("dim_household_key").orderBy("day")
+    between = days.select(F.lag("latest").over(by_day).alias("a"), "b")
+
+    moves = within.unionByName(between).where(F.col("a").isNotNull())
+    moves = moves.groupBy(F.col("a.code").alias("from_code"), F.col("b.code").alias("to_code")).agg(F.count(F.lit(1)).alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_code")))
+
+
 def household_fleet_profile(star: Star) -> DataFrame:
     """Per household with fact rows: distinct vehicles, fact rows, newest and oldest year."""
     pairs = _by_key_pair(star, "dim_household_key", "dim_vehicle_key")

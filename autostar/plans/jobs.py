@@ -17,10 +17,12 @@ from autostar.operators import approx, graph, history, impute, literal, quality,
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
+    COUNTS_SCHEMA,
     STAGING,
     StarStore,
     build_delivery,
     build_literal_star,
+    build_source,
     default_star_root,
     describe_star,
     ensure_star,
@@ -153,6 +155,8 @@ household_fleet_profile = _report(reports.household_fleet_profile)
 top_manufacturers_by_state = _report(reports.top_manufacturers_by_state)
 contact_reach_by_state = _report(reports.contact_reach_by_state)
 ownership_tenure_by_manufacturer = _report(reports.ownership_tenure_by_manufacturer)
+vehicles_in_operation = _report(reports.vehicles_in_operation)
+manufacturer_loyalty = _report(reports.manufacturer_loyalty)
 
 
 def fuel_mix_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +199,11 @@ def vin_resale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vin_resale_history(read_source(spark, data_dir))
 
 
+def current_vehicle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's present owner, address and contact."""
+    return history.current_vehicle_owners(read_source(spark, data_dir))
+
+
 def vehicle_owner_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households connected through shared vehicles."""
     return graph.vehicle_owner_network(read_source(spark, data_dir))
@@ -309,6 +318,13 @@ refresh_dim_geography = _refresh("dim_geography")
 refresh_dim_date = _refresh("dim_date")
 
 
+def household_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each household, and the change batches between which it held."""
+    dim = _star(spark, data_dir)["dim_household"]
+    changes = read_source(spark, data_dir, "record_changes")
+    return refresh.dimension_history(dim, changes, ENTITY_SPECS["dim_household"])
+
+
 def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change batch: rows and new, changed and unchanged households."""
     dim = _star(spark, data_dir)["dim_household"]
@@ -333,6 +349,22 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_quarantine(load_table(spark, data_dir, "feed_lines"))
 
 
+def delivery_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in delivered lines, add the accepted records to the source and build the star from both.
+
+    Returns the row counts of the source, of the quarantined lines and of the eight star tables. The star of
+    the source alone stays as it is; loading the same lines again reuses the star built before.
+    """
+    lines = load_table(spark, data_dir, "feed_lines")
+    feed.ingest_into(lines, *_feed_tables(spark, data_dir))
+    accepted = feed.feed_ingest(lines).withColumnRenamed("received_at", "delivered_at")
+    source = read_source(spark, data_dir)
+    source = source.unionByName(accepted.select(source.columns))
+    star = build_source(spark, source, _work_area(spark, data_dir, "with-feed"), reuse=True)
+    counts = [("source", source.count()), ("feed_quarantine", feed.feed_quarantine(lines).count())]
+    return spark.createDataFrame(counts, COUNTS_SCHEMA).unionByName(star.counts_frame())
+
+
 def _work_area(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{default_star_root(spark, data_dir)}-{name}"
 

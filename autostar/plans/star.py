@@ -31,6 +31,7 @@ from autostar.sources.snapshot import (
     check_buildable,
     fingerprint,
     read_source,
+    read_source_table,
     stage_snapshot,
 )
 from autostar.sources.storage import delete_path, is_committed, qualified, read_json, write_json
@@ -222,8 +223,12 @@ def build_delivery(spark: SparkSession, data_dir: str, reuse: bool, resume: bool
     returned as it is. With ``resume`` the tables that the last unfinished build left are kept; use it
     only when that build has stopped.
     """
-    source = read_source(spark, data_dir)
-    area = f"{default_star_root(spark, data_dir)}/{fingerprint(stage_snapshot(source))}"
+    return build_source(spark, read_source(spark, data_dir), default_star_root(spark, data_dir), reuse, resume)
+
+
+def build_source(spark: SparkSession, source: DataFrame, base: str, reuse: bool, resume: bool = False) -> StarStore:
+    """Like :func:`build_delivery`, for any source rows; their stars are kept below ``base``."""
+    area = f"{base}/{fingerprint(stage_snapshot(source))}"
     published = read_json(spark, f"{area}/published.json")
     if reuse and published:
         return StarStore(spark, published["root"])
@@ -364,6 +369,21 @@ def register_star(
     return names
 
 
+def build_star_by_name(spark: SparkSession, source_name: str, database: str) -> DataFrame:
+    """Build the star from a catalog table and open its tables to queries by name in ``database``.
+
+    Tables of an earlier build are replaced under their names once the new star is complete; other tables stay.
+    Returns ``(table_name, column_count, row_count)`` as found under each name.
+    """
+    source = read_source_table(spark, source_name)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = f"{warehouse}/autostar/by-name/{uuid.uuid4().hex}"
+    build_star(spark, source, root)
+    tables = {name: spark.table(name) for name in register_star(spark, root, database)}
+    rows = [(name.rsplit(".", 1)[1], len(df.columns), df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
+
+
 def describe_star(spark: SparkSession, database: str, tables=STAR_TABLES) -> DataFrame:
     """Columns and types of the registered star tables, from the catalog."""
     rows = []
