@@ -28,6 +28,7 @@ SCRIPTS = (
 BITS = 16  # slots of the table for each length of n-gram
 LENGTHS = (2, 3, 4)  # bytes; a word's edges count as one
 SWITCH = 12.0  # what a change of language must gain
+_AT_ONCE = 1 << 13  # words scored together
 _WEIGHT = 0.4  # overlapping n-grams say less than independent ones would
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -155,13 +156,17 @@ def train(documents: DataFrame, per_language: int = 5_000) -> Model:
 
 def word_scores(found: Letters, model: Model) -> np.ndarray:
     """(words, languages): how well each word fits each language."""
-    slots, first = ngrams(found)
-    if not len(found.start):
-        return np.zeros((0, len(model.languages)), np.float32)
-    total = model.scores[slots[:, 0]]
-    for k in range(1, slots.shape[1]):
-        total += model.scores[slots[:, k]]
-    total = np.add.reduceat(total, first[:-1], axis=0)
+    total = np.zeros((len(found.start), len(model.languages)), np.float32)
+    # A few words at a time, so that the many n-grams stay in the processor's cache.
+    for i in range(0, len(total), _AT_ONCE):
+        some = slice(i, i + _AT_ONCE)
+        slots, first = ngrams(found._replace(start=found.start[some], end=found.end[some]))
+        fit = model.scores.take(slots[:, 0], axis=0)
+        for k in range(1, slots.shape[1]):
+            fit += model.scores.take(slots[:, k], axis=0)
+        total[some] = np.add.reduceat(fit, first[:-1], axis=0)
+    if not len(total):
+        return total
     open_ = model.written[found.script]
     # A script that no known language uses rules none out.
     return np.where(open_ | ~open_.any(axis=1, keepdims=True), total, total.min(axis=1, keepdims=True) - SWITCH)
