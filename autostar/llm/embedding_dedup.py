@@ -1,10 +1,12 @@
-"""Near-duplicate embeddings by binary codes and multi-index Hamming tables.
-
-Iterative quantisation learns rotations that turn vectors into balanced binary codes
-(Gong and Lazebnik, "Iterative quantization", CVPR 2011). Vectors that agree in any
-of many short substrings of their codes are candidates, the Hamming distance of longer codes drops most
-false ones, and the original vectors decide. The length and number of substrings follow from
-the number of vectors and the wanted recall, so buckets stay small as tables grow.
+"""Near-duplicate embeddings by random hyperplanes and multi-index Hamming tables.
+
+Each bit of a vector's code says on which side of a random hyperplane through the origin it lies. Two vectors
+agree in a bit with a chance that depends on their angle alone (Charikar, "Similarity estimation
+techniques from rounding algorithms", STOC 2002), however the other vectors lie: many may be near copies of
+one, or all may share a direction. Vectors that agree in any of many short substrings of their codes are
+candidates, the Hamming distance of longer codes drops most false ones, and the original vectors
+decide. The length and number of substrings follow from the number of vectors, the angles between
+them and the wanted recall.
 """
 
 from __future__ import annotations
@@ -21,20 +23,7 @@ from autostar.operators.graph import connected_components
 from autostar.sources.storage import delete_path, new_work_path
 
 _CHECK = 128  # bits whose Hamming distance is compared before vectors are
-
-
-def rotations(sample: np.ndarray, count: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """``count`` rotations of unit vectors, side by side, and the value that halves the sample on each axis."""
-    d, r = sample.shape[1], np.random.default_rng(0)
-    centred, out = sample - sample.mean(axis=0), []
-    for _ in range(count):
-        turn = np.linalg.qr(r.standard_normal((d, d)))[0]
-        for _ in range(rounds):
-            u, _, v = np.linalg.svd(np.where(centred @ turn >= 0, 1.0, -1.0).T @ centred)
-            turn = (u @ v).T
-        out.append(turn)
-    turns = np.concatenate(out, axis=1)
-    return turns, np.median(sample @ turns, axis=0)
+_ROW = 8  # what a row of a table costs, in comparisons of two codes
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -44,15 +33,20 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return v / np.sqrt((v * v).sum(axis=1, keepdims=True))
 
 
-def table_plan(n: int, similarity: float, miss: float) -> tuple[int, int]:
+def table_plan(n: int, similarity: float, miss: float, cosines: np.ndarray) -> tuple[int, int]:
     """Bits of a substring and number of substrings for ``n`` vectors.
 
-    Bits let about one unrelated vector into each bucket; a pair right at ``similarity`` agrees in none of
-    the substrings with a chance of about ``miss``.
+    A pair right at ``similarity`` agrees in none of the substrings with a chance of about ``miss``, whatever
+    their length. Longer ones bring together fewer unrelated vectors but must be more; ``cosines`` of
+    pairs drawn from the vectors tell which length makes the least work.
     """
-    bits = max(8, n.bit_length())
-    agree = (1 - math.acos(similarity) / math.pi) ** bits
-    return bits, math.ceil(math.log(miss) / math.log(1 - agree))
+    other = 1 - np.arccos(np.clip(cosines[cosines < similarity], -1, 1)) / math.pi
+    best = (math.inf, 0, 0)
+    for bits in range(8, 41):
+        tables = math.ceil(math.log(miss) / math.log(1 - (1 - math.acos(similarity) / math.pi) ** bits))
+        met = n * float((other**bits).sum()) / max(1, len(cosines))
+        best = min(best, (tables * (_ROW + met), bits, tables))
+    return best[1:]
 
 
 def _candidates(vectors: DataFrame, n: int, similarity: float, miss: float, sample_rows: int) -> DataFrame:
@@ -60,17 +54,20 @@ def _candidates(vectors: DataFrame, n: int, similarity: float, miss: float, samp
     share = min(1.0, 1.2 * sample_rows / n)
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).limit(sample_rows)
     sample = unit_vectors(drawn.select("embedding").toArrow().column(0).combine_chunks())
-    bits, tables = table_plan(n, similarity, miss)
-    turns, middle = rotations(sample, max(1, math.ceil(max(_CHECK, bits * tables) / sample.shape[1])))
-    shared = vectors.sparkSession.sparkContext.broadcast((turns, middle))
+    r = np.random.default_rng(0)
+    cosines = np.concatenate([np.einsum("ij,ij->i", sample, sample[r.permutation(len(sample))]) for _ in range(32)])
+    bits, tables = table_plan(n, similarity, miss, cosines)
+    planes = r.standard_normal((sample.shape[1], max(_CHECK, bits * tables)))
+    shared = vectors.sparkSession.sparkContext.broadcast(planes)
     far = math.acos(similarity) / math.pi
     radius = math.ceil(_CHECK * far + 6 * math.sqrt(_CHECK * far * (1 - far)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns, middle = shared.value
+        planes = shared.value
         weights = 1 << np.arange(bits, dtype=np.int64)
-        for batch in batches:
-            code = unit_vectors(batch.column("embedding")) @ turns >= middle
+        step = max(1, (1 << 22) // planes.shape[1])  # rows whose codes are made at once
+        for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
+            code = unit_vectors(batch.column("embedding")) @ planes >= 0
             parts = code[:, : bits * tables].reshape(len(code), tables, bits) @ weights
             key = parts * tables + np.arange(tables)
             check = np.packbits(code[:, :_CHECK], axis=1).view(np.int64)
@@ -108,8 +105,8 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.95, miss
 
     ``embeddings`` has ``vec_id`` (unique) and ``embedding`` (an array of numbers); other columns are ignored.
     Equal vectors are compared once and counted as often as they come. A pair right at the threshold is
-    overlooked with a chance of about ``miss``, closer ones less often; no pair below it is linked. Rotations are
-    learnt from up to ``sample_rows`` vectors, everything else covers all.
+    overlooked with a chance of about ``miss``, closer ones less often; no pair below it is linked. Up to ``sample_rows``
+    vectors tell how long substrings should be, which changes the work but not the recall.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and ``component_id`` (the smallest id that links lead to,
     itself included). Vectors that are null, empty, zero or hold null or non-finite numbers have no

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from autostar.llm.embedding_dedup import near_duplicate_embeddings, near_duplicate_vectors
 
@@ -56,6 +57,22 @@ def test_recall_at_the_threshold(spark):
     assert not any(rows[i].n_links for i in range(0, 1500, 2))
 
 
+@pytest.mark.parametrize("share", [1 / 3, 1 / 2])
+@pytest.mark.parametrize("common", [0, 1])
+def test_recall_in_a_large_group(spark, share, common):
+    r = np.random.default_rng(6)
+    vectors = r.standard_normal((1500, 64)) / 8
+    group = int(1500 * share)
+    vectors[:group] = vectors[0] + 0.2 * vectors[:group]  # pairs at a cosine of about 0.96
+    vectors[:, 0] += common
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    links = all_links(vectors)
+    rows = {x.vec_id: x.n_links for x in near_duplicate_vectors(table).collect()}
+    counts = links.sum(axis=0) + links.sum(axis=1)
+    assert counts.sum() > group * group / 4
+    assert sum(rows.values()) >= 0.97 * counts.sum() and all(rows[i] <= c for i, c in enumerate(counts))
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [[1.0, 2.0], [1.0, 2.0], None, [], [0.0, 0.0], [None, 1.0], [nan, 1.0], [inf, 1.0], [2.0, 4.0], [1.0, 2.0, 0.0], [-1.0, -2.0], [1.0, 2.0], [1e-200, 2e-200]]
