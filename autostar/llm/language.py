@@ -271,8 +271,12 @@ def document_languages(documents: DataFrame) -> DataFrame:
 def keep_known_languages(documents: DataFrame, min_score: float = 0.0) -> DataFrame:
     """``documents`` without those that have no letter, or whose language scores less than ``min_score``.
 
-    The languages are learnt from the documents' own ``lang`` column; the columns stay as they are.
+    The languages are learnt from the documents' own ``lang`` column. If it names none, no text has a score and all
+    with a letter stay. The columns stay as they are.
     """
-    found = identify(documents, train(documents))
-    bad = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select("doc_id").distinct()
-    return documents.join(bad, "doc_id", "left_anti").select(documents.columns)
+    written = documents.where(F.col("text").rlike(r"\p{L}"))
+    model = train(written)
+    if not model.languages:
+        return written
+    bad = identify(written, model).where(F.col("score") < min_score).select("doc_id").distinct()
+    return written.join(bad, "doc_id", "left_anti").select(documents.columns)

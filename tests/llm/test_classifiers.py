@@ -72,4 +72,5 @@ def test_texts_without_letters(spark, model):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in document_languages(unlabelled).collect()} == {"und"}
+    assert sorted(r.doc_id for r in keep_known_languages(unlabelled).collect()) == [3, 4, 5, 6]
     assert document_languages(documents.limit(0)).count() == 0
