@@ -70,7 +70,8 @@ def values_used(rare: int, frequent: int, whole: bool, similarity: float) -> int
     """
     size = rare + frequent
     if whole:
-        return min(size, 2 * int((1 - similarity) / similarity * size) + 2)
+        percent = round(100 * similarity)  # whole numbers, as a bound rounded down would miss pairs
+        return min(size, 2 * ((100 - percent) * size // percent) + 2)
     for part, before in ((rare, 0), (frequent, rare)):
         needed = neighbours_needed((1 - similarity) * size / part) if part else size + 1
         if needed <= part:

@@ -85,6 +85,15 @@ def test_bounds():
     assert values_used(5, 0, True, 0.85) == 2  # no other set of that size is similar enough
 
 
+def test_short_texts_with_one_word_more(spark):
+    rows = []
+    for i in range(200):
+        words = [f"w{i}x{k}" for k in range(9)]
+        rows += [(2 * i, " ".join(words[:8])), (2 * i + 1, " ".join(words))]  # four of five shingles shared
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_bitmaps_never_differ_in_more_than_the_sets():
     r = np.random.default_rng(5)
     values = r.integers(-(2**63), 2**63 - 1, 3000)
