@@ -4,7 +4,7 @@ Every block element gets a density: characters per element below it, lowered by
 of link text. Article text sits in an element whose children are dense, so the element with the largest
 sum of child densities is where the text is (Sun, Song and Liao, "DOM based content
 extraction via text density", SIGIR 2011). Parts that are marked as something else than article
-text are left out before anything is counted.
+text are left out before anything is counted, unless they are wrappers that hold the article themselves.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold article text.
 LEFT_OUT = frozenset(
-    "aside button datalist dialog footer form head input label menu nav noscript object option select svg template".split()
+    "aside button datalist dialog footer head input label menu nav noscript object option select svg template".split()
 )
 #: Elements whose content is not markup.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
@@ -34,27 +34,37 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Words in a class or id, or values of a role, that mark something other than article text.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
 )
+#: Those of them that mark text of another kind, of which a page can have more than of its article.
+OTHER_TEXT = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|modal|newsletter|notices?|popup|promo\w*|related|replies|respond|"
+    r"sponsor\w*|subscribe)(?=$|[\s_-])"
+)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)")
 #: Up to this share of link text, what a parent adds to an element is taken for text of the same article.
 LINKED = 1 / 3
+#: A marked element with an article in it is a wrapper from this share of the page's unlinked text on.
+WRAPPED = 1 / 4
+#: Kinds of elements: judged by what they hold, see _drop_marked.
+PLAIN, LAYOUT, OTHER = range(3)
 
 
 class _Page:
     """The block elements of a page, in page order, and the text directly in each."""
 
     def __init__(self) -> None:
-        self.name, self.parent, self.last, self.out = ["#page"], [0], [0], [False]
+        self.name, self.parent, self.last, self.kind = ["#page"], [0], [0], [PLAIN]
         self.texts: list[tuple[int, str]] = []
         self.chars, self.linked, self.links = [0], [0], [0]
+        self.dropped: list[bool] = []
 
-    def add(self, name: str, parent: int, out: bool) -> int:
-        for values, value in ((self.name, name), (self.parent, parent), (self.last, 0), (self.out, out), (self.chars, 0), (self.linked, 0), (self.links, 0)):
+    def add(self, name: str, parent: int, kind: int) -> int:
+        for values, value in ((self.name, name), (self.parent, parent), (self.last, 0), (self.kind, kind), (self.chars, 0), (self.linked, 0), (self.links, 0)):
             values.append(value)
         return len(self.name) - 1
 
@@ -124,24 +134,58 @@ def _parse(source: str) -> _Page:
                 if open_[i][0] in ("ul", "ol", "dl", "table"):
                     break
         _, block, out = open_[-1]
+        kind = LAYOUT if name == "form" else PLAIN
         if not out:
             out = name in LEFT_OUT or name == "header" and not any(o[0] == "article" for o in open_)
             if not out and rest and name not in ("html", "body", "article", "main"):
                 marks = " ".join(filter(None, (x for m in NAMES.findall(rest) for x in m))).lower()
-                out = bool(marks and MARKED.search(marks) or HIDDEN.search(rest))
-        if name == "a":
-            link = True
-            page.links[block] += not out
+                out = bool(HIDDEN.search(rest))
+                if marks and MARKED.search(marks):
+                    kind = OTHER if OTHER_TEXT.search(marks) else LAYOUT
         if name in BLOCKS or name == "br":
             page.texts.append((block, " "))
         if name in EMPTY:
             continue
-        if name in BLOCKS and not out:
-            block = page.add(name, block, out)
+        if (name in BLOCKS or kind) and not out:
+            block = page.add(name, block, kind)
+        if name == "a":
+            link = True
+            page.links[block] += not out
         open_.append((name, block, out))
     return page
 
 
+def _drop_marked(page: _Page) -> None:
+    """Empty the marked elements and forms, with all below them, that are not wrappers of the article.
+
+    A wrapper holds a main element, an article element with a good part of the page's unlinked text, or most of that text.
+    What is marked as text of another kind needs one of the first two. Articles in an article are comments.
+    """
+    n = len(page.name)
+    if not any(page.kind):
+        return
+    free = [c - l for c, l in zip(page.chars, page.linked)]
+    whole, main, article, inside = sum(free), [False] * n, [False] * n, [False] * n
+    for i in range(1, n):
+        inside[i] = inside[page.parent[i]] or page.name[page.parent[i]] == "article"
+    dropped = [False] * n
+    for i in range(n - 1, 0, -1):
+        if page.kind[i] == OTHER and not main[i] and not (article[i] and free[i] >= WRAPPED * whole):
+            dropped[i], free[i] = True, 0
+            continue
+        up = page.parent[i]
+        free[up] += free[i]
+        main[up] |= main[i] or page.name[i] == "main"
+        article[up] |= article[i] or page.name[i] == "article" and not inside[i]
+    for i in range(1, n):
+        wrapper = main[i] or article[i] and free[i] >= WRAPPED * free[0] or 2 * free[i] > free[0]
+        dropped[i] |= dropped[page.parent[i]] or page.kind[i] == LAYOUT and not wrapper
+        if dropped[i]:
+            page.chars[i] = page.linked[i] = page.links[i] = 0
+    page.texts = [(i, t) for i, t in page.texts if t == " " or not dropped[i]]
+    page.dropped = dropped
+
+
 def _densities(page: _Page) -> tuple[list[float], list[int], list[int]]:
     """Density of every element, and its characters and link characters with all below it."""
     n = len(page.name)
@@ -152,7 +196,7 @@ def _densities(page: _Page) -> tuple[list[float], list[int], list[int]]:
         chars[up] += chars[i]
         linked[up] += linked[i]
         links[up] += links[i]
-        tags[up] += tags[i] + 1
+        tags[up] += tags[i] + (not page.dropped or not page.dropped[i])
         page.last[up] = max(page.last[up], page.last[i])
     share, out = linked[0] / max(1, chars[0]), []
     for c, l, k, t in zip(chars, linked, links, tags):
@@ -173,6 +217,7 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = _parse(source)
+    _drop_marked(page)
     density, chars, linked = _densities(page)
     sums = [0.0] * len(density)
     for i in range(1, len(density)):

@@ -31,6 +31,16 @@ def test_main_text(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=with-comments", "div class='sidebar-right'", "form id=aspnetForm"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_wrappers_of_the_article(wrapper, article):
+    side = f"<div class=sidebar><p>Other words</p></div><div id=comments><p>{LONG * 5}</p></div>"
+    end = wrapper.split()[0]
+    page = f"<body><{wrapper}>{NAV}<{article}><p>{LONG}</p><p>{LONG}</p></{article}>{side}</{end}></body>"
+    assert main_text(page) == (LONG * 2).strip()
+    assert main_text(f"<article><h1>T</h1><{wrapper}><p>{LONG}</p></{end}></article>") == f"T {LONG}".strip()
+
+
 def test_very_long_and_deep_pages():
     assert main_text("<div>" * 20000 + "deep") == "deep"
     assert len(main_text("<article>" + f"<p>{LONG}</p>" * 20000)) == len(LONG) * 20000 - 1
