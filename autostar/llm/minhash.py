@@ -314,9 +314,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def deduplicate(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one of each component of near duplicates, the one with the smallest id."""
+    """``documents`` with one of each component of near duplicates, the one with the smallest id.
+
+    Of rows with the same ``doc_id`` and text, one stays.
+    """
     found = near_duplicates(documents, size, percent).where("doc_id != component_id").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

@@ -77,12 +77,18 @@ def plan_mix(documents: DataFrame, schedules: dict[str | None, Schedule] | None
     ``taken`` (its own, repeats counted) and ``positions`` (training progress of each repeat, possibly none). Every row
     of a repeated ``doc_id`` counts. An empty table gives an empty result.
     """
+    return _plan(documents, "doc_id", schedules, total_share, max_repeats, seed)
+
+
+def _plan(documents: DataFrame, key: str, schedules: dict[str | None, Schedule] | None, total_share: float, max_repeats: int, seed: int) -> DataFrame:
+    """The plan of :func:`plan_mix` with the column ``key`` of ``documents`` in place of ``doc_id``."""
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    # Documents without an id are ordered by their text, so that they spread over the buckets.
+    order = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     path = new_work_path(spark, "document-sizes")
     bucket = F.shiftrightunsigned(order, 64 - _BUCKET_BITS)
-    documents.select("doc_id", "source", size.alias("size"), order.alias("order"), bucket.alias("bucket")).write.parquet(path)
+    documents.select(F.col(key).alias("key"), "doc_id", "source", size.alias("size"), order.alias("order"), bucket.alias("bucket")).write.parquet(path)
     sizes = spark.read.parquet(path)
 
     # One row per source and bucket; a source that holds most rows is summed by all tasks.
@@ -114,7 +120,7 @@ def plan_mix(documents: DataFrame, schedules: dict[str | None, Schedule] | None
     middle = lambda k: (F.col("at") + F.col("size") / 2 + k * F.col("source_size")) / F.col("target")
     positions = F.transform(F.sequence(F.lit(1), "repeats"), lambda k: _position("segments", F.least(F.lit(1.0), middle(k - 1))))
     return placed.withColumn("repeats", repeats).select(
-        "doc_id",
+        F.col("key").alias(key),
         "size",
         "source_size",
         "target",
@@ -126,9 +132,11 @@ def plan_mix(documents: DataFrame, schedules: dict[str | None, Schedule] | None
 def mix_documents(documents: DataFrame, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """``documents`` in training order: each as often as :func:`plan_mix` takes it, sorted by position.
 
-    ``doc_id`` must be unique here. The columns stay as they are.
+    Rows with a repeated or null ``doc_id`` are documents of their own. The columns stay as they are.
     """
-    plan = plan_mix(documents, schedules, total_share, max_repeats, seed)
-    taken = plan.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    rows = documents.join(taken, F.col("doc_id") == F.col("_id"))
-    return rows.orderBy("_position", "_id").select([documents[c] for c in documents.columns])
+    # Stored with a number for each row, which stays the same however often the rows are read.
+    path = new_work_path(documents.sparkSession, "numbered-documents")
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = documents.sparkSession.read.parquet(path)
+    taken = _plan(rows, "_row", schedules, total_share, max_repeats, seed).select("_row", F.explode("positions").alias("_position"))
+    return rows.join(taken, "_row").orderBy("_position", "doc_id", "_row").select(documents.columns)

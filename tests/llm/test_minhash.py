@@ -75,6 +75,7 @@ def test_removal_and_empty_tables(spark):
     kept = deduplicate(documents)
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+    assert sorted(r.doc_id for r in deduplicate(documents.union(documents)).collect()) == [1, 3, 4, 5]
     assert near_duplicate_groups(documents.limit(0)).count() == 0
 
 

@@ -64,3 +64,9 @@ def test_training_order(spark, documents):
     assert len(ids) == sum(plan.values()) and all(ids.count(i) == plan[i] for i in list(plan)[:50])
     assert plan_mix(documents.limit(0)).count() == 0
     assert mix_documents(documents.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(i // 3 if i < 90 else None, f"{i} word", "a") for i in range(120)]
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), total_share=2.0)
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows * 2, key=str)
