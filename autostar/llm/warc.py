@@ -31,7 +31,7 @@ def _base32(sha1) -> str:
     return base64.b32encode(sha1.digest()).decode()
 
 
-def _record_id(page_id: int, number: int = 1) -> str:
+def _record_id(page_id: int | str, number: int = 1) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'page {page_id} segment {number}')}>"
 
 
@@ -53,34 +53,18 @@ def _payload(batch: pa.RecordBatch, column: str, i: int) -> memoryview:
     return memoryview(value.as_buffer() if value.is_valid else b"").cast("B")
 
 
-def payload_digests(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``page_id``, ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) of every page."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests = [], []
-            for i in range(batch.num_rows):
-                sha1, data = hashlib.sha1(), _payload(batch, "payload", i)
-                for piece in _cuts(data, chunk_bytes):
-                    sha1.update(piece)
-                sizes.append(len(data))
-                digests.append(_base32(sha1))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(sizes, pa.int64()), pa.array(digests)], ["page_id", "payload_bytes", "payload_digest"])
-
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("html").cast("binary").alias("payload"))
-    return rows.mapInArrow(run, "page_id bigint, payload_bytes bigint, payload_digest string")
-
-
 def _segments(page: dict, data: memoryview, chunk_bytes: int, date: str) -> Iterator[bytes]:
     """The WARC records of one page, each without the line end that closes it."""
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", page["url"] or "about:blank")
-    common = f"WARC-Date: {date}\r\nWARC-Target-URI: {uri}\r\nPage-ID: {page['page_id']}\r\n"
-    whole = f"WARC-Payload-Digest: sha1:{page['payload_digest']}\r\nPayload-Length: {page['payload_bytes']}\r\n"
+    page_id, name = ("", f"without id {uuid.uuid4()}") if page["page_id"] is None else (page["page_id"], page["page_id"])
+    common = f"WARC-Date: {date}\r\nWARC-Target-URI: {uri}\r\nPage-ID: {page_id}\r\n"
+    digest = base64.b32encode(bytes.fromhex(page["payload_digest"])).decode()
+    whole = f"WARC-Payload-Digest: sha1:{digest}\r\nPayload-Length: {page['payload_bytes']}\r\n"
     whole += "Content-Type: application/http;msgtype=response\r\n"
     revisit = page["refers_to"] is not None
     pieces = [data[:0]] if revisit else list(_cuts(data, chunk_bytes))
     for number, piece in enumerate(pieces, 1):
-        head = f"WARC/1.1\r\nWARC-Record-ID: {_record_id(page['page_id'], number)}\r\n{common}"
+        head = f"WARC/1.1\r\nWARC-Record-ID: {_record_id(name, number)}\r\n{common}"
         block = _HTTP if number == 1 else b""
         if revisit:
             head += f"WARC-Type: revisit\r\n{whole}WARC-Profile: {_PROFILE}\r\n"
@@ -88,7 +72,7 @@ def _segments(page: dict, data: memoryview, chunk_bytes: int, date: str) -> Iter
         elif number == 1:
             head += f"WARC-Type: response\r\n{whole}"
         else:
-            head += f"WARC-Type: continuation\r\nWARC-Segment-Origin-ID: {_record_id(page['page_id'])}\r\n"
+            head += f"WARC-Type: continuation\r\nWARC-Segment-Origin-ID: {_record_id(name)}\r\n"
         if len(pieces) > 1:
             head += f"WARC-Segment-Number: {number}\r\n"
             if number == len(pieces):
@@ -102,17 +86,20 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_by
 
     The payload is the html in UTF-8, a null one is empty. Of pages whose payloads are equal and
     have at least ``min_revisit_bytes`` bytes, that with the largest ``page_id`` is stored as response and
-    the others as revisits of it; all shorter payloads are responses. ``page_id`` must be
-    unique. A null url becomes about:blank. Other columns are ignored; no pages make no records.
+    the others as revisits of it; all shorter payloads are responses. Every row is archived once, also with a null
+    ``page_id``; rows that repeat one have equal record ids. A null url becomes about:blank. Other columns
+    are ignored; no pages make no records.
     """
-    spark, work = pages.sparkSession, [new_work_path(pages.sparkSession, label) for label in ("digests", "originals")]
-    payload_digests(pages, chunk_bytes).write.parquet(work[0])
-    digests = spark.read.parquet(work[0])
+    spark, work = pages.sparkSession, new_work_path(pages.sparkSession, "originals")
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
+    rows = rows.select("*", F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     same = ["payload_digest", "payload_bytes"]
-    groups = digests.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(*same)
-    groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(work[1])
-    known = digests.join(spark.read.parquet(work[1]), same, "left")
-    known = known.withColumn("refers_to", F.when(F.col("original") != F.col("page_id"), F.col("original"))).drop("original")
+    groups = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(*same)
+    groups = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1 and original is not null")
+    groups.drop("n").write.parquet(work)
+    other = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+    rows = rows.join(spark.read.parquet(work), same, "left").withColumn("refers_to", F.when(other, F.col("original"))).drop("original")
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +116,13 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_by
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()).view(pa.string())], ["value"])
 
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", F.col("html").cast("binary").alias("payload")).join(known, "page_id")
     records = rows.mapInArrow(run, "value string")
     records.write.option("lineSep", "\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
-    for done in work:
-        delete_path(spark, done)
+    delete_path(spark, work)
+
+
+def _page_id(fields: dict[str, str]) -> int | None:
+    return int(fields["Page-ID"]) if fields["Page-ID"] else None
 
 
 class _Reader:
@@ -158,9 +147,9 @@ class _Reader:
                 digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                 other = fields.get("Refers-To-Page-ID")
                 self.sha1, self.chunk, self.seen = hashlib.sha1(), 0, 0
-                self.page = {"page_id": int(fields["Page-ID"]), "record_type": fields["WARC-Type"], "refers_to": other and int(other)}
+                self.page = {"page_id": _page_id(fields), "record_type": fields["WARC-Type"], "refers_to": other and int(other)}
                 self.whole = (int(fields["Payload-Length"]), digest)
-            elif int(fields["Page-ID"]) != self.page["page_id"]:
+            elif _page_id(fields) != self.page["page_id"]:
                 raise ValueError(f"a continuation of page {fields['Page-ID']} does not follow its response")
             return self.end() if not self.left else None
         data = line + b"\n"

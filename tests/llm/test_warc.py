@@ -61,3 +61,10 @@ def test_empty_payloads_and_tables(spark):
     got = {r.page_id: (r.record_type, r.refers_to) for r in archive_pages(table).collect()}
     assert got == {1: ("revisit", 2), 2: ("response", None), 3: ("response", None)}
     assert archive_pages(table.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(1, "u", "a")] * 3 + [(None, "u", "a"), (None, "u", "b"), (None, "v", "b"), (2, "u", "c")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = [(r.page_id, r.record_type, r.refers_to) for r in archive_pages(table).collect()]
+    assert sorted(got, key=str) == sorted([(1, "response", None)] * 3 + [(None, "revisit", 1)] + [(None, "response", None)] * 2 + [(2, "response", None)], key=str)
