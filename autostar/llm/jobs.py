@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autostar.llm import decontaminate, embedding_dedup, html_text, language, minhash, mixing, quality, token_shards, warc
+from autostar.llm import (
+    collocations,
+    decontaminate,
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    language,
+    minhash,
+    mixing,
+    quality,
+    token_alignment,
+    token_shards,
+    warc,
+)
 from autostar.sources.storage import load_table
 
 
@@ -51,3 +64,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of its parts."""
     return language.document_languages(load_table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts and which document of each stays."""
+    return exact_dedup.exact_duplicates(load_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(load_table(spark, data_dir, "documents"))
+
+
+def vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in all documents."""
+    return token_alignment.align_tokens(load_table(spark, data_dir, "documents"))
