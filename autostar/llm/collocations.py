@@ -7,16 +7,68 @@ that begin with it, and ROLLUP sums them up for every length at once.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autostar.llm.words import blocks, mix, split_words
 from autostar.operators.keys import assign_sequential_keys, join_per_key
 from autostar.sources.storage import new_work_path
 
-PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]"
-GAPS = r"[ \t]+"
+#: Gaps between words are 0, words 1, and what ends a piece of text 2.
+KINDS = np.ones(256, np.uint8)
+KINDS[[32, 9]] = 0
+KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 2
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``start`` on, ``size`` of them, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray, absent: np.ndarray) -> pa.Array:
+    size = np.where(absent, 0, end - start)
+    offsets = np.r_[0, np.cumsum(size)].astype(np.int32)
+    mask = pa.array(~absent).buffers()[1]
+    return pa.Array.from_buffers(pa.string(), len(start), [mask, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(start, size)])])
+
+
+def lead_windows(column: pa.Array, lang: pa.Array, longest: int) -> pa.RecordBatch:
+    """The different windows of some texts and how often each occurs: ``lang``, ``head``, ``tail``, ``n``.
+
+    ``head`` has all words but the last, ``tail`` is the last; a window cut short by the end of its piece has only a head.
+    """
+    found = split_words(column, KINDS)
+    word = KINDS[found.data[found.start]] == 1
+    piece = np.cumsum(~word) + found.row  # rises at every mark and every new text
+    piece, row, hashes = piece[word], found.row[word], found.hash[word]
+    start, size = found.start[word], (found.end - found.start)[word] + 1
+    at = np.r_[0, np.cumsum(size)]
+    # All words in a row with one space between them, so that every phrase is one stretch of bytes.
+    data = LOWER[np.r_[found.data, np.uint8(32)][_ranges(start, size)]]
+    data[at[1:] - 1] = 32
+
+    room = np.minimum(np.searchsorted(piece, piece, side="right") - np.arange(len(piece)), longest)
+    codes = lang.dictionary_encode()
+    key = mix(codes.indices.to_numpy().astype(np.uint64)[row] + np.uint64(1))
+    padded = np.r_[hashes, np.zeros(longest, np.uint64)]
+    for k in range(longest):
+        head, key = key, mix(key ^ np.where(room > k, padded[k : k + len(key)], np.uint64(0)))
+    # Windows that share their head lie together, which keeps them small on their way.
+    order = np.lexsort((key, head))
+    new = np.r_[True, key[order][1:] != key[order][:-1]] if len(order) else np.zeros(0, bool)
+    first, short = order[new], room[order[new]] < longest
+    n = np.diff(np.r_[np.flatnonzero(new), len(order)])
+    cut = at[first + np.minimum(room[first], longest - 1)]
+    heads = _strings(data, at[first], cut - 1, np.zeros(len(first), bool))
+    tails = _strings(data, cut, at[np.minimum(first + longest, len(at) - 1)] - 1, short)
+    langs = codes.dictionary.take(codes.indices.take(pa.array(row[first])))
+    return pa.RecordBatch.from_arrays([langs, heads, tails, pa.array(n, pa.int64())], ["lang", "head", "tail", "n"])
 
 
 def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
@@ -24,24 +76,31 @@ def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
 
     The phrase of size 0 stands for all words of a language.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-    lists = pieces.select("lang", F.filter(F.split("piece", GAPS), lambda word: word != "").alias("words")).where(F.size("words") > 0)
-    # The list beside itself without its first word, its first two, and so on; zipping pads the shorter ones.
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text", 8 << 20):
+            windows = lead_windows(batch.column("text"), batch.column("lang"), longest)
+            for i in range(0, windows.num_rows, 50_000):
+                yield windows.slice(i, 50_000)
+
+    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    windows = texts.mapInArrow(run, "lang string, head string, tail string, n bigint").repartition("lang", "head")
+    counted = windows.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+    # Windows and heads too rare to be a phrase count only for the phrases that they begin with.
+    of_head = F.sum("n").over(Window.partitionBy("lang", "head"))
+    words = F.split("head", " ")
+    kept = F.when(of_head >= least, words).otherwise(F.slice(words, 1, max(1, longest - 2)))
+    counted = counted.select("lang", kept.alias("words"), F.when(F.col("n") >= least, F.col("tail")).alias("tail"), "n")
     names = [f"w{k}" for k in range(longest)]
-    lead = [F.slice("words", k + 1, F.size("words")).alias(name) for k, name in enumerate(names)]
-    windows = lists.select("lang", *lead).select("lang", F.inline(F.arrays_zip(*names)))
-    counted = windows.groupBy("lang", *names).agg(F.count(F.lit(1)).alias("n"))
-    # A window too rare to be a phrase itself counts only for those that it begins with.
-    last = F.when(F.col("n") >= least, F.col(names[-1])).alias(names[-1])
-    sums = counted.select("lang", *names[:-1], last, "n").rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
+    columns = [*[F.get("words", F.lit(k)).alias(name) for k, name in enumerate(names[:-1])], F.col("tail").alias(names[-1])]
+    sums = counted.select("lang", *columns, "n").rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     size = (F.lit(longest) - F.bit_count("left_out")).cast("int")
     found = sums.withColumn("size", size).where((F.col("size") == 0) | (F.col("size") > 0) & (F.col("f") >= least))
     unpadded = F.size(F.filter(F.array(*names), lambda word: word.isNotNull())) == F.col("size")
     return found.where(unpadded).select("lang", F.concat_ws(" ", *names).alias("phrase"), "size", "f")
 
 
-def _id(phrase) -> F.Column:
+def _id(phrase: Column) -> Column:
     """Language and phrase in one column; no phrase has a line feed."""
     return F.concat("lang", F.lit("\n"), phrase)
 
