@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +32,16 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
-def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray, absent: np.ndarray) -> pa.Array:
-    size = np.where(absent, 0, end - start)
+def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
     offsets = np.r_[0, np.cumsum(size)].astype(np.int32)
-    mask = pa.array(~absent).buffers()[1]
-    return pa.Array.from_buffers(pa.string(), len(start), [mask, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(start, size)])])
+    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(start, size)])])
 
 
 def lead_windows(column: pa.Array, lang: pa.Array, longest: int) -> pa.RecordBatch:
-    """The different windows of some texts and how often each occurs: ``lang``, ``head``, ``tail``, ``n``.
+    """The different windows of some texts and how often each occurs: ``window``, ``n``.
 
-    ``head`` has all words but the last, ``tail`` is the last; a window cut short by the end of its piece has only a head.
+    A window is written as its last word, a tab, the language, a line feed and the other words; the last is
+    left empty where the piece of text ends before. One column takes much less room in a shuffle than one for each word.
     """
     found = split_words(column, KINDS)
     word = KINDS[found.data[found.start]] == 1
@@ -65,10 +65,11 @@ def lead_windows(column: pa.Array, lang: pa.Array, longest: int) -> pa.RecordBat
     first, short = order[new], room[order[new]] < longest
     n = np.diff(np.r_[np.flatnonzero(new), len(order)])
     cut = at[first + np.minimum(room[first], longest - 1)]
-    heads = _strings(data, at[first], cut - 1, np.zeros(len(first), bool))
-    tails = _strings(data, cut, at[np.minimum(first + longest, len(at) - 1)] - 1, short)
-    langs = codes.dictionary.take(codes.indices.take(pa.array(row[first])))
-    return pa.RecordBatch.from_arrays([langs, heads, tails, pa.array(n, pa.int64())], ["lang", "head", "tail", "n"])
+    heads = _strings(data, at[first], cut - 1 - at[first])
+    tails = _strings(data, cut, np.where(short, 0, at[np.minimum(first + longest, len(at) - 1)] - 1 - cut))
+    langs = codes.dictionary.take(codes.indices.take(pa.array(row[first]))).cast(pa.string())
+    joined = pc.binary_join_element_wise(pc.binary_join_element_wise(tails, langs, "\t"), heads, "\n")
+    return pa.RecordBatch.from_arrays([joined, pa.array(n, pa.int64())], ["window", "n"])
 
 
 def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
@@ -78,22 +79,25 @@ def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 8 << 20):
+        for batch in blocks(batches, "text", 2 << 20):
             windows = lead_windows(batch.column("text"), batch.column("lang"), longest)
             for i in range(0, windows.num_rows, 50_000):
                 yield windows.slice(i, 50_000)
 
     texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    windows = texts.mapInArrow(run, "lang string, head string, tail string, n bigint").repartition("lang", "head")
-    counted = windows.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+    head = F.expr("substring(window, instr(window, '\t') + 1)")
+    windows = texts.mapInArrow(run, "window string, n bigint").repartition(head).select(head.alias("head"), F.substring_index("window", "\t", 1).alias("tail"), "n")
+    counted = windows.groupBy("head", "tail").agg(F.sum("n").alias("n"))
     # Windows and heads too rare to be a phrase count only for the phrases that they begin with.
-    of_head = F.sum("n").over(Window.partitionBy("lang", "head"))
-    words = F.split("head", " ")
-    kept = F.when(of_head >= least, words).otherwise(F.slice(words, 1, max(1, longest - 2)))
-    counted = counted.select("lang", kept.alias("words"), F.when(F.col("n") >= least, F.col("tail")).alias("tail"), "n")
-    names = [f"w{k}" for k in range(longest)]
-    columns = [*[F.get("words", F.lit(k)).alias(name) for k, name in enumerate(names[:-1])], F.col("tail").alias(names[-1])]
-    sums = counted.select("lang", *columns, "n").rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
+    frequent = F.sum("n").over(Window.partitionBy("head")) >= least
+    head = F.when(frequent, F.col("head")).otherwise(F.substring_index("head", " ", max(1, longest - 2)))
+    counted = counted.select(head.alias("head"), F.when((F.col("n") >= least) & (F.col("tail") != ""), F.col("tail")).alias("tail"), "n")
+    counted = counted.groupBy("head", "tail").agg(F.sum("n").alias("n"))
+    # The language may hold line feeds itself, but no word does.
+    names, words = [f"w{k}" for k in range(longest)], F.split(F.substring_index("head", "\n", -1), " ")
+    columns = [*[F.get(words, F.lit(k)).alias(name) for k, name in enumerate(names[:-1])], F.col("tail").alias(names[-1])]
+    lang = F.expr("left(head, length(head) - length(substring_index(head, '\n', -1)) - 1)").alias("lang")
+    sums = counted.select(lang, *columns, "n").rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     size = (F.lit(longest) - F.bit_count("left_out")).cast("int")
     found = sums.withColumn("size", size).where((F.col("size") == 0) | (F.col("size") > 0) & (F.col("f") >= least))
     unpadded = F.size(F.filter(F.array(*names), lambda word: word.isNotNull())) == F.col("size")
