@@ -29,7 +29,7 @@ from autostar.operators.keys import join_per_key
 from autostar.sources.storage import new_work_path
 
 WORK = 1 << 20  # ends merged in one piece
-_REMEMBERED = 400_000  # words whose ids a task keeps at hand
+_REMEMBERED = 200_000  # words whose ids a task keeps at hand
 
 
 class Vocabulary(NamedTuple):
@@ -192,7 +192,7 @@ def _pieces(documents: DataFrame, models: tuple[bytes, bytes], work: int) -> Dat
         written = np.empty(2 * (n_a + n_b), object)
         written[:] = [b"%d%c" % (i, c) for n, ends in ((n_a, b",|"), (n_b, b",;")) for i in range(n) for c in ends]
         piece = row = TaskContext.get().partitionId() << 40
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", 2 << 20):
             block = tokenise(batch.column("text").to_pylist(), first, second)
             ends_a, ends_b = np.cumsum(first.sizes[block.a]), np.cumsum(second.sizes[block.b])
             at = cuts(ends_a, ends_b, work)
