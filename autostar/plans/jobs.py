@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autostar.operators import approx, graph, history, impute, literal, quality, refresh, reports
+from autostar.operators import approx, graph, history, impute, literal, neighbours, ownership, quality, refresh, reports
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
@@ -204,6 +204,28 @@ def current_vehicle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_vehicle_owners(read_source(spark, data_dir))
 
 
+def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households that claim the same vehicle for the same days."""
+    return ownership.ownership_conflicts(read_source(spark, data_dir), read_source(spark, data_dir, "record_changes"))
+
+
+def owner_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to enquiries about who owned a vehicle on a date."""
+    changes = read_source(spark, data_dir, "record_changes")
+    return ownership.owner_on_date(read_source(spark, data_dir), changes, load_table(spark, data_dir, "owner_enquiries"))
+
+
+def ownership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long households keep the vehicles of each manufacturer."""
+    changes = read_source(spark, data_dir, "record_changes")
+    return ownership.ownership_survival(read_source(spark, data_dir), changes, refresh_dim_vehicle(spark, data_dir))
+
+
+def nearest_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every household."""
+    return neighbours.nearest_households(read_source(spark, data_dir))
+
+
 def vehicle_owner_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households connected through shared vehicles."""
     return graph.vehicle_owner_network(read_source(spark, data_dir))

@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-TABLES = ("vehicle_records", "record_changes", "feed_lines", "code_dictionary")
+TABLES = ("vehicle_records", "record_changes", "feed_lines", "code_dictionary", "owner_enquiries", "record_deletions")
 
 
 def data_dir(scale: str) -> str:
