@@ -48,6 +48,12 @@ def date_key(d: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_of_key(key: str | Column) -> Column:
+    """The date of a :func:`date_key`, also before the year 1000, whose keys have fewer digits."""
+    key = _col(key)
+    return F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100).cast("int") % 100, key % 100)
+
+
 def weekday_name(d: str | Column) -> Column:
     """English day name with a capital initial, ``Monday`` to ``Sunday``."""
     return F.date_format(_col(d), "EEEE")

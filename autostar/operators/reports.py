@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from autostar.functions.columns import share_pct
+from autostar.functions.columns import date_of_key, share_pct
 
 FACT = "fact_vehicle_ownership"
 Star = Mapping[str, DataFrame]
@@ -311,10 +311,7 @@ def fuel_mix_labeled(star: Star, code_dictionary: DataFrame) -> DataFrame:
 
 def ownership_tenure_by_manufacturer(star: Star) -> DataFrame:
     """Mean and longest days from first to last sighting, per manufacturer code."""
-    def as_date(key: str):
-        return F.to_date(F.col(key).cast("string"), "yyyyMMdd")
-
-    tenure = F.datediff(as_date("dim_date_last_key"), as_date("dim_date_first_key"))
+    tenure = F.datediff(date_of_key("dim_date_last_key"), date_of_key("dim_date_first_key"))
     per_vehicle = (
         star[FACT]
         .where(F.col("dim_date_last_key").isNotNull())

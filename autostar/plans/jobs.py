@@ -13,7 +13,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autostar.operators import approx, graph, history, impute, literal, neighbours, ownership, quality, refresh, reports
+from autostar.operators import (
+    approx,
+    baskets,
+    drift,
+    graph,
+    history,
+    impute,
+    literal,
+    neighbours,
+    ownership,
+    propensity,
+    quality,
+    refresh,
+    reports,
+)
 from autostar.operators.dimensions import ENTITY_SPECS, build_date_dimension, build_dimension
 from autostar.operators.keys import with_source_position
 from autostar.plans.star import (
@@ -221,6 +235,16 @@ def ownership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.ownership_survival(read_source(spark, data_dir), changes, refresh_dim_vehicle(spark, data_dir))
 
 
+def vehicle_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each household is to take on another vehicle within a year."""
+    return propensity.vehicle_purchase_propensity(_star(spark, data_dir))
+
+
+def classes_owned_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle classes that households own together, and how much more often than by chance."""
+    return baskets.classes_owned_together(_star(spark, data_dir))
+
+
 def nearest_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every household."""
     return neighbours.nearest_households(read_source(spark, data_dir))
@@ -347,6 +371,11 @@ def household_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.dimension_history(dim, changes, ENTITY_SPECS["dim_household"])
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each change batch departs from the snapshot in every column."""
+    return drift.delivery_drift(read_source(spark, data_dir), read_source(spark, data_dir, "record_changes"))
+
+
 def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change batch: rows and new, changed and unchanged households."""
     dim = _star(spark, data_dir)["dim_household"]
