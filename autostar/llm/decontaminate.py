@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autostar.llm.rows import numbered
 from autostar.llm.words import ALPHANUMERIC, blocks, runs, split_words
 
 MATCH = "struct<item_id:string,doc_start:bigint,item_start:bigint,n_words:bigint>"
@@ -180,18 +181,45 @@ def benchmark_matches(
 
     Null and empty texts have no words and no matches; items with a null id are left
     out; rows of the benchmark that share an id count as one item; an empty benchmark matches
-    nothing. Other columns are ignored.
+    nothing. Every row counts as a document of its own, with a repeated or missing ``doc_id`` too. Other columns are
+    ignored.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = total // block_bytes + 1
-    docs = documents.select("doc_id", "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    if n_blocks > 1:  # what the blocks find in a row is put together by its number
+        rows = numbered(documents.select("doc_id", "text"), "numbered-texts")
+        found = _search_blocks(rows.select(F.col("row").alias("doc_id"), "document.text"), items, window, n_blocks)
+        found = found.groupBy("doc_id").agg(
+            F.max("n_words").alias("n_words"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+            F.flatten(F.collect_list("matches")).alias("matches"),
+        )
+        found = found.withColumnRenamed("doc_id", "row").join(rows.select("row", "document.doc_id"), "row")
+        found = found.select("doc_id", "n_words", "spans", "matches")
+    else:
+        found = _search_blocks(documents.select("doc_id", "text"), items, window, 1)
+    # Stretches from several blocks may overlap; count every word once.
+    merged = F.aggregate(
+        F.array_sort("spans"),
+        F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("hit")),
+        lambda a, s: F.struct(
+            F.greatest(a["end"], s["start"] + s["n_words"]).alias("end"),
+            (a["hit"] + F.greatest(F.lit(0), s["start"] + s["n_words"] - F.greatest(a["end"], s["start"]))).alias("hit"),
+        ),
+        lambda a: a["hit"],
+    )
+    return found.withColumn("n_hit", merged)
+
+
+def _search_blocks(docs: DataFrame, items: DataFrame, window: int, n_blocks: int) -> DataFrame:
+    """The matches of every row of ``docs`` with each block of the items, one row per block."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words bigint, spans array<struct<start:bigint,n_words:bigint>>, matches array<{MATCH}>"
     found = None
     for k in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).orderBy("item_id", "text").collect()
-        query = documents.sparkSession.sparkContext.broadcast(passages([r[0] for r in rows], [r[1] for r in rows], window))
+        query = docs.sparkSession.sparkContext.broadcast(passages([r[0] for r in rows], [r[1] for r in rows], window))
 
         def search(batches: Iterator[pa.RecordBatch], query=query) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches, "text"):
@@ -208,23 +236,7 @@ def benchmark_matches(
 
         part = docs.mapInArrow(search, schema)
         found = part if found is None else found.unionByName(part)
-    if n_blocks > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.flatten(F.collect_list("matches")).alias("matches"),
-        )
-    # Stretches from several blocks may overlap; count every word once.
-    merged = F.aggregate(
-        F.array_sort("spans"),
-        F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("hit")),
-        lambda a, s: F.struct(
-            F.greatest(a["end"], s["start"] + s["n_words"]).alias("end"),
-            (a["hit"] + F.greatest(F.lit(0), s["start"] + s["n_words"] - F.greatest(a["end"], s["start"]))).alias("hit"),
-        ),
-        lambda a: a["hit"],
-    )
-    return found.withColumn("n_hit", merged)
+    return found
 
 
 def contaminated(min_share: float = 0.05):
@@ -234,9 +246,11 @@ def contaminated(min_share: float = 0.05):
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
     """``documents`` without those of which at least ``min_share`` of the words repeats the
-    benchmark; the columns stay as they are. Rows that share a ``doc_id`` go together."""
-    bad = benchmark_matches(documents, benchmark, window).where(contaminated(min_share)).select("doc_id").distinct()
-    return documents.join(bad, "doc_id", "left_anti").select(documents.columns)
+    benchmark; the columns stay as they are. Each row is judged by its own text."""
+    rows = numbered(documents, "numbered-documents")
+    found = benchmark_matches(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark, window)
+    bad = found.where(contaminated(min_share)).select(F.col("doc_id").alias("row"))
+    return rows.join(bad, "row", "left_anti").select("document.*")
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

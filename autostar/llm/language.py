@@ -4,13 +4,15 @@ Every word gets a score per language from its letter n-grams; the script of its
 languages that are not written in it. The best sequence of languages over a text's words, with
 a penalty for each switch (Viterbi), labels spans, and the language with most letters is the text's.
 
-Letters and scripts are told apart by the first bytes of their UTF-8 codes, so all words of
-a column are scored at once.
+What is a letter, and of which script, comes from the Unicode character database. Code points are worked
+out for all characters of a column at once, and only where they lie outside ASCII.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from autostar.llm.rows import numbered
 from autostar.llm.words import blocks, text_bytes
 
 UNKNOWN = "und"
@@ -34,28 +37,34 @@ _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 
 
-def _script_table() -> np.ndarray:
-    """Script by the first two bytes of a character; 0 for what is no letter."""
-    table = np.zeros((256, 256), np.uint8)
-    number = {name: i for i, name in enumerate(SCRIPTS)}
-    table[[*range(65, 91), *range(97, 123)]] = number["latin"]
-    # First and last code point of a script's letters, in steps of 64 from 0x80 on.
-    for name, first, last in (
-        ("latin", 0xC0, 0x2FF), ("greek", 0x380, 0x3FF), ("cyrillic", 0x400, 0x53F), ("armenian", 0x540, 0x57F),
-        ("hebrew", 0x5C0, 0x5FF), ("arabic", 0x600, 0x7BF), ("indic", 0x900, 0xDFF), ("thai", 0xE00, 0xEFF), ("other", 0xF00, 0x109F),
-        ("georgian", 0x10A0, 0x10FF), ("hangul", 0x1100, 0x11FF), ("ethiopic", 0x1200, 0x139F), ("other", 0x13A0, 0x1DFF),
-        ("latin", 0x1E00, 0x1EFF), ("greek", 0x1F00, 0x1FFF), ("other", 0x2C00, 0x2DFF), ("kana", 0x3040, 0x30FF), ("han", 0x3400, 0x9FFF),
-        ("other", 0xA000, 0xABFF), ("hangul", 0xAC00, 0xD7BF), ("han", 0xF900, 0xFAFF), ("arabic", 0xFB40, 0xFDFF),
-    ):
-        for code in range(first & ~63, last + 1, 64):
-            lead = chr(code).encode("utf-8")
-            table[lead[0], slice(None) if len(lead) == 2 else lead[1]] = number[name]
-    table[0xF0, 0xA0:0xB4] = number["han"]
-    table[0xF0, 0x90:0x97] = number["other"]
+@lru_cache(maxsize=1)
+def _scripts() -> np.ndarray:
+    """The script of each code point by its Unicode name; 0 for what is neither a letter nor a mark on one."""
+    words = {"LATIN": "latin", "GREEK": "greek", "CYRILLIC": "cyrillic", "ARMENIAN": "armenian", "HEBREW": "hebrew", "ARABIC": "arabic"}
+    words |= dict.fromkeys("DEVANAGARI BENGALI GURMUKHI GUJARATI ORIYA TAMIL TELUGU KANNADA MALAYALAM SINHALA".split(), "indic")
+    words |= {"THAI": "thai", "GEORGIAN": "georgian", "ETHIOPIC": "ethiopic", "HANGUL": "hangul", "HIRAGANA": "kana", "KATAKANA": "kana", "CJK": "han"}
+    table, other = np.zeros(0x110000, np.uint8), SCRIPTS.index("other")
+    for code in range(0x41, 0x32400):  # no letters are assigned beyond
+        if unicodedata.category(chr(code))[0] in "LM":
+            name = unicodedata.name(chr(code), "").replace("-", " ").split()
+            table[code] = next((SCRIPTS.index(words[w]) for w in name[:3] if w in words), other)
     return table
 
 
-_TABLE = _script_table()
+def _script_of(data: np.ndarray) -> np.ndarray:
+    """The script of the character that begins at each byte of UTF-8 text (0 at its later bytes)."""
+    table = _scripts()
+    script = table[:128][data & 127] * (data < 128)
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        first = data[lead].astype(np.int64)
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        code = first & (0x7F >> size)
+        for k in range(1, 4):
+            more = size > k
+            code[more] = code[more] << 6 | data[lead[more] + k] & 63
+        script[lead] = table[code]
+    return script
 
 
 class Letters(NamedTuple):
@@ -70,7 +79,7 @@ class Letters(NamedTuple):
 
 def find_words(text: pa.Array) -> Letters:
     data, offsets = text_bytes(pc.binary_join_element_wise(pc.fill_null(text, ""), "\n", ""))
-    script = _TABLE[data, np.r_[data[1:], np.zeros(min(1, len(data)), np.uint8)]]
+    script = _script_of(data)
     inner = (data & 0xC0) == 0x80
     for _ in range(3):  # the later bytes of a character belong to the script of the first
         script[1:] = np.where(inner[1:], script[:-1], script[1:])
@@ -233,7 +242,9 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
             letters = np.bincount(row * many + label, weights=found.end - found.start, minlength=n * many).reshape(n, many)
             fit = np.zeros((n, many))
             np.add.at(fit, row, scores)
-            some = np.diff(found.bounds) > 0
+            # A mark without a letter makes no text.
+            written = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\pL"), False).to_numpy(zero_copy_only=False)
+            some = (np.diff(found.bounds) > 0) & written
             top = letters.argmax(axis=1) if many else np.zeros(n, np.int64)
             share = np.zeros(n)
             if many:
@@ -268,15 +279,17 @@ def document_languages(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
-def keep_known_languages(documents: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """``documents`` without those that have no letter, or whose language scores less than ``min_score``.
+def keep_known_languages(documents: DataFrame, min_score: float = 0.3) -> DataFrame:
+    """``documents`` without those that have no letter, or in which no language stands out.
 
-    The languages are learnt from the documents' own ``lang`` column. If it names none, no text has a score and all
-    with a letter stay. The columns stay as they are.
+    The latter score less than ``min_score``: their letters are spread over several languages, as in lists of names or
+    foreign words, or fit two languages equally badly. The languages are learnt from the documents' own ``lang`` column; if
+    it names none, all with a letter stay. Each row is judged by its own text; the columns stay as they are.
     """
-    written = documents.where(F.col("text").rlike(r"\p{L}"))
-    model = train(written)
+    rows = numbered(documents.where(F.col("text").rlike(r"\p{L}")), "written-documents")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text", "document.lang")
+    model = train(texts)
     if not model.languages:
-        return written
-    bad = identify(written, model).where(F.col("score") < min_score).select("doc_id").distinct()
-    return written.join(bad, "doc_id", "left_anti").select(documents.columns)
+        return rows.select("document.*")
+    bad = identify(texts, model).where(F.col("score") < min_score).select(F.col("doc_id").alias("row"))
+    return rows.join(bad, "row", "left_anti").select("document.*")

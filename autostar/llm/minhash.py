@@ -24,8 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autostar.llm.rows import numbered
 from autostar.llm.words import NOT_SPACE, blocks, mix, runs, split_words
 from autostar.operators.graph import connected_components
+from autostar.operators.keys import join_per_key
 from autostar.sources.storage import delete_path, new_work_path
 
 #: Chance with which a pair right at the threshold may be overlooked by a sketch.
@@ -314,12 +316,19 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def deduplicate(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one of each component of near duplicates, the one with the smallest id.
+    """``documents`` with one of each component of near duplicates, the first one in the order of ``doc_id``.
 
-    Of rows with the same ``doc_id`` and text, one stays.
+    Every row counts as a document of its own, also with a repeated or missing ``doc_id`` (those without come last). Of
+    rows with the same ``doc_id`` and text, one stays, even if the text has no words.
     """
-    found = near_duplicates(documents, size, percent).where("doc_id != component_id").select("doc_id")
-    kept = documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    rows = numbered(documents, "numbered-documents")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), size, percent)
+    linked = found.groupBy("component_id").count().where("count > 1").select("component_id")
+    member = found.join(linked, "component_id").select(F.col("doc_id").alias("row"), "component_id")
+    member = member.join(rows.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("first")
+    gone = join_per_key(member, member.groupBy("component_id").agg(first), "component_id").where("row != first").select("row")
+    kept = rows.join(gone, "row", "left_anti").select("document.*")
     if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id", "text"])

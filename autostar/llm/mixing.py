@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autostar.llm.rows import numbered
 from autostar.sources.storage import new_work_path
 
 #: (progress, weight) points from progress 0 to 1, joined by straight lines.
@@ -134,9 +135,7 @@ def mix_documents(documents: DataFrame, schedules: dict[str | None, Schedule] |
 
     Rows with a repeated or null ``doc_id`` are documents of their own. The columns stay as they are.
     """
-    # Stored with a number for each row, which stays the same however often the rows are read.
-    path = new_work_path(documents.sparkSession, "numbered-documents")
-    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = documents.sparkSession.read.parquet(path)
-    taken = _plan(rows, "_row", schedules, total_share, max_repeats, seed).select("_row", F.explode("positions").alias("_position"))
-    return rows.join(taken, "_row").orderBy("_position", "doc_id", "_row").select(documents.columns)
+    rows = numbered(documents, "numbered-documents")
+    sized = rows.select("row", "document.doc_id", "document.text", "document.source")
+    taken = _plan(sized, "row", schedules, total_share, max_repeats, seed).select("row", F.explode("positions").alias("position"))
+    return rows.join(taken, "row").orderBy("position", "document.doc_id", "row").select("document.*")

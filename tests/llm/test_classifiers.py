@@ -74,3 +74,19 @@ def test_texts_without_letters(spark, model):
     assert {r.lang_pred for r in document_languages(unlabelled).collect()} == {"und"}
     assert sorted(r.doc_id for r in keep_known_languages(unlabelled).collect()) == [3, 4, 5, 6]
     assert document_languages(documents.limit(0)).count() == 0
+
+
+def test_digits_and_signs_of_any_script_are_no_letters(spark, model):
+    texts = {"١٢٣ ٤٥": "und", "१२ २०": "und", "× 5 ÷": "und", "\u0301": "und", "ｈｅｌｌｏ": "", "ﻣﺮﺣﺒﺎ": "", "𝐚𝐛": ""}
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in identify(documents, model).collect()}
+    assert [found[i] == "und" for i in range(len(texts))] == [x == "und" for x in texts.values()]
+
+
+def test_texts_in_no_single_language_go(spark):
+    # Four made-up vocabularies of different letters, and a text that takes a quarter from each.
+    words = {"aa": "abab baba abba", "ee": "efef fefe effe", "ii": "ijij jiji ijji", "oo": "opop popo oppo"}
+    rows = [(i, f"{text} " * 20, lang) for i, (lang, text) in enumerate(list(words.items()) * 5)]
+    rows += [(90, "".join(f"{text} " * 20 for text in words.values()), "aa"), (None, words["ee"] * 9, None), (90, words["oo"] * 9, None)]
+    kept = keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((r for r in rows if r != rows[20]), key=str)

@@ -78,3 +78,13 @@ def test_removal_keeps_columns_and_clean_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     assert decontaminate(documents, benchmark.limit(0)).count() == 4
     assert decontaminate(documents.limit(0), benchmark).count() == 0
+
+
+def test_blocks_and_ids_change_nothing(spark):
+    passages = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(3)]
+    rows = [(1, passages[0]), (1, "clean text"), (None, passages[1]), (None, "also clean"), (2, f"{passages[0]} {passages[2]}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    by_blocks = [sorted((str(r.doc_id), r.n_words, r.n_hit, len(r.matches)) for r in benchmark_matches(documents, benchmark, block_bytes=size).collect()) for size in (1 << 20, 50)]
+    assert by_blocks[0] == by_blocks[1] == [("1", 2, 0, 0), ("1", 20, 20, 1), ("2", 40, 40, 2), ("None", 2, 0, 0), ("None", 20, 20, 1)]
+    assert sorted(r.text for r in decontaminate(documents, benchmark).collect()) == ["also clean", "clean text"]

@@ -79,6 +79,12 @@ def test_removal_and_empty_tables(spark):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_are_judged_by_their_texts(spark):
+    rows = [(7, "a b c d e f g", 1), (7, "quite another text", 2), (None, "a b c d e f g", 3), (8, "A b c d e f g", 4)]
+    kept = deduplicate(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert sorted(r.row for r in kept.collect()) == [1, 2]
+
+
 def test_bounds():
     assert least_overlap(64, 0.85) in range(28, 40)
     assert neighbours_needed(0.15) in range(18, 30)

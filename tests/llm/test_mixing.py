@@ -70,3 +70,10 @@ def test_repeated_and_missing_ids(spark):
     rows = [(i // 3 if i < 90 else None, f"{i} word", "a") for i in range(120)]
     mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), total_share=2.0)
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows * 2, key=str)
+
+
+def test_columns_of_any_name_pass_through(spark):
+    rows = [(i, f"{i} word", "a", i * 7, f"p{i}", "x") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, position string, document string")
+    mixed = mix_documents(documents)
+    assert mixed.columns == documents.columns and sorted(map(tuple, mixed.collect())) == rows

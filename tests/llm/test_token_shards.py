@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from autostar.llm.token_shards import PATTERN, read_ranks, read_token_shards, slots, write_token_shards
+from autostar.llm.token_shards import PATTERN, near_slots, read_ranks, read_token_shards, slots, write_token_shards
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
@@ -44,6 +44,31 @@ def test_round_trip_and_resumed_reading(spark, tmp_path):
     assert [r.slot for r in rest] == list(range(40, len(found)))
 
 
+def test_order_of_sorted_files_is_kept(spark, tmp_path):
+    documents = spark.range(4000).selectExpr("id as doc_id", "repeat(concat(id, ' '), 1 + id % 7) as text").orderBy("doc_id")
+    documents.repartitionByRange(13, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "sorted"))
+    write_token_shards(spark.read.parquet(str(tmp_path / "sorted")), str(tmp_path / "shards"), RANKS, length=32, stride=16, keep_order=True)
+    rows = read_token_shards(spark, str(tmp_path / "shards"), stride=16).orderBy("slot").collect()
+    assert [r.slot for r in rows] == list(range(len(rows)))
+    first = [min(s.doc_id for s in r.segments) for r in rows]
+    shards = [first[i : i + 16] for i in range(0, len(first), 16)]
+    assert all(max(a) <= min(b) for a, b in zip(shards, shards[1:]))
+    assert any(s != sorted(s) for s in shards)
+    assert sorted({s.doc_id for r in rows for s in r.segments}) == list(range(4000))
+
+
+def test_near_slots_stay_in_their_stretch():
+    found = near_slots(np.arange(100), 100, 3, 16)
+    assert sorted(found) == list(range(100)) and all(a // 16 == b // 16 for a, b in enumerate(found))
+
+
+def test_very_long_runs(spark, tmp_path):
+    texts = [c * 2_000_000 for c in (" ", "\n", "a")]
+    write_token_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "long"), RANKS)
+    rows = read_token_shards(spark, str(tmp_path / "long"))
+    assert {s.doc_id for r in rows.select("segments").collect() for s in r.segments} == {0, 1, 2}
+
+
 def test_no_documents(spark, tmp_path):
     documents = spark.createDataFrame([], "doc_id long, text string")
     write_token_shards(documents, str(tmp_path / "none"), RANKS)
