@@ -16,7 +16,7 @@ from autostar.sources.storage import load_table, new_work_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; no language can be told for them."""
+    """Drop documents without a letter, and those in which no language stands out."""
     return language.keep_known_languages(docs)
 
 
@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store all documents as token sequences and return them."""
-    return token_shards.token_shards(docs)
+    """Store all documents as token sequences, in the order of the mix, and return them."""
+    return token_shards.token_shards(docs, keep_order=True)
 
 
 STAGES = [
