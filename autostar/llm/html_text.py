@@ -50,6 +50,8 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)
 LINKED = 1 / 3
 #: A marked element with an article in it is a wrapper from this share of the page's unlinked text on.
 WRAPPED = 1 / 4
+#: From this many unlinked characters on, the text directly in an element is a paragraph.
+PARAGRAPH = 40
 #: Kinds of elements: judged by what they hold, see _drop_marked.
 PLAIN, LAYOUT, OTHER = range(3)
 
@@ -158,8 +160,10 @@ def _parse(source: str) -> _Page:
 def _drop_marked(page: _Page) -> None:
     """Empty the marked elements and forms, with all below them, that are not wrappers of the article.
 
-    A wrapper holds a main element, an article element with a good part of the page's unlinked text, or most of that text.
-    What is marked as text of another kind needs one of the first two. Articles in an article are comments.
+    A wrapper holds a main element or an article element with a good part of the page's unlinked text; or it holds most of
+    that text and leaves none of it outside, neither an article nor a paragraph. So a sidebar or a form is left out even if
+    it is longer than the article beside it. What is marked as text of another kind needs one of the first two. Articles
+    in an article are comments.
     """
     n = len(page.name)
     if not any(page.kind):
@@ -168,6 +172,14 @@ def _drop_marked(page: _Page) -> None:
     whole, main, article, inside = sum(free), [False] * n, [False] * n, [False] * n
     for i in range(1, n):
         inside[i] = inside[page.parent[i]] or page.name[page.parent[i]] == "article"
+    marked, within = [k != PLAIN for k in page.kind], [False] * n
+    for i in range(1, n):
+        up = page.parent[i]
+        marked[i] |= marked[up]
+        within[i] = within[up] or page.name[up] in ("article", "main")
+    plain = [i for i in range(1, n) if not marked[i]]
+    paragraph = any(free[i] >= PARAGRAPH for i in plain)
+    named = any(page.name[i] in ("article", "main") for i in plain)
     dropped = [False] * n
     for i in range(n - 1, 0, -1):
         if page.kind[i] == OTHER and not main[i] and not (article[i] and free[i] >= WRAPPED * whole):
@@ -178,7 +190,8 @@ def _drop_marked(page: _Page) -> None:
         main[up] |= main[i] or page.name[i] == "main"
         article[up] |= article[i] or page.name[i] == "article" and not inside[i]
     for i in range(1, n):
-        wrapper = main[i] or article[i] and free[i] >= WRAPPED * free[0] or 2 * free[i] > free[0]
+        wrapper = main[i] or article[i] and free[i] >= WRAPPED * free[0]
+        wrapper = wrapper or 2 * free[i] > free[0] and not paragraph and (within[i] or not named)
         dropped[i] |= dropped[page.parent[i]] or page.kind[i] == LAYOUT and not wrapper
         if dropped[i]:
             page.chars[i] = page.linked[i] = page.links[i] = 0

@@ -38,7 +38,18 @@ def test_wrappers_of_the_article(wrapper, article):
     end = wrapper.split()[0]
     page = f"<body><{wrapper}>{NAV}<{article}><p>{LONG}</p><p>{LONG}</p></{article}>{side}</{end}></body>"
     assert main_text(page) == (LONG * 2).strip()
-    assert main_text(f"<article><h1>T</h1><{wrapper}><p>{LONG}</p></{end}></article>") == f"T {LONG}".strip()
+    for outer in ("article", "main"):
+        assert main_text(f"<{outer}><h1>T</h1><{wrapper}><p>{LONG}</p></{end}></{outer}>") == f"T {LONG}".strip()
+
+
+@pytest.mark.parametrize("other", ["div class=sidebar", "form", "div class='widget menu'", "div role=complementary"])
+@pytest.mark.parametrize("article", ["article", "main", "div", "section"])
+def test_other_parts_longer_than_the_article(other, article):
+    end = other.split()[0]
+    page = f"<body>{NAV}<{article}><p>{LONG}</p></{article}><{other}>{f'<p>{LONG}</p>' * 9}</{end}></body>"
+    assert main_text(page) == LONG.strip()
+    short = f"<body><{other}>{f'<p>{LONG}</p>' * 9}</{end}><main><p>Few words.</p></main></body>"
+    assert main_text(short) == "Few words."
 
 
 def test_very_long_and_deep_pages():
