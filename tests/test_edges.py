@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from autostar.functions.columns import is_integer_text, is_iso_date, share_pct, street_name, street_number
 from autostar.operators.dimensions import ADDRESS, CONTACT, build_dimension
+from autostar.operators.reports import ownership_tenure_by_manufacturer
+from autostar.plans.star import build_star, open_star
 from fixtures import records
 
 
@@ -58,3 +60,11 @@ def test_eleven_tied_states_keep_first_ten(spark, tmp_path):
     build_star(spark, records(spark, rows, cols), root)
     top = [r.state for r in reports.top_states(open_star(spark, root)).collect()]
     assert top == states[:10]
+
+
+def test_tenure_with_dates_before_the_year_1000(spark, tmp_path):
+    columns = ("household_id", "persistent_id", "vin", "auto_year", "auto_manufacturer_code", "address_id", "full_address", "fips_state_county_code", "first_seen_date", "last_seen_date")
+    source = records(spark, [("H", "P", "V", "2010", "L", "A", "1 Oak St", "48001", "0202-05-06", "0202-05-16")], columns)
+    build_star(spark, source, str(tmp_path / "star"))
+    (row,) = ownership_tenure_by_manufacturer(open_star(spark, str(tmp_path / "star"))).collect()
+    assert (row.fact_rows, row.avg_tenure_days) == (1, 10.0)
