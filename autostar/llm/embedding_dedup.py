@@ -1,12 +1,12 @@
-"""Near-duplicate embeddings by random hyperplanes and multi-index Hamming tables.
-
-Each bit of a vector's code says on which side of a random hyperplane through the origin it lies. Two vectors
-agree in a bit with a chance that depends on their angle alone (Charikar, "Similarity estimation
-techniques from rounding algorithms", STOC 2002), however the other vectors lie: many may be near copies of
-one, or all may share a direction. Vectors that agree in any of many short substrings of their codes are
-candidates, the Hamming distance of longer codes drops most false ones, and the original vectors
-decide. The length and number of substrings follow from the number of vectors, the angles between
-them and the wanted recall.
+"""Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
+
+A rotation is learnt that turns vectors towards the corners of a cube, so that their signs lose as little of them as
+possible (Gong and Lazebnik, "Iterative quantization: a procrustean approach to learning binary codes", CVPR 2011). The signs
+are the bits of a vector's code. Vectors are not centred and bits change at zero: a cut through the middle of
+the data would run through any group that holds a large part of it. Vectors that agree in any of many short substrings
+of their codes are candidates (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", CVPR 2012),
+the Hamming distance of longer codes drops most false ones, and the original vectors decide. One rotation gives as
+many bits as vectors have components; several, each learnt from other vectors, give enough for the wanted recall.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from autostar.operators.graph import connected_components
 from autostar.sources.storage import delete_path, new_work_path
 
 _CHECK = 128  # bits whose Hamming distance is compared before vectors are
+_BITS = 6144  # bits to choose from
+_LEARN = 512  # vectors, or four for each component, that a rotation is learnt from
+_PAIRS = 4000  # pairs that tell how often codes agree
 _ROW = 8  # what a row of a table costs, in comparisons of two codes
 
 
@@ -33,19 +36,43 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return v / np.sqrt((v * v).sum(axis=1, keepdims=True))
 
 
-def table_plan(n: int, similarity: float, miss: float, cosines: np.ndarray) -> tuple[int, int]:
+def learn_rotation(vectors: np.ndarray, random: np.random.Generator, rounds: int = 10) -> np.ndarray:
+    """An orthogonal matrix that brings ``vectors`` (unit length) close to the corners of a cube.
+
+    In turn, every vector gets its nearest corner, and the matrix that best turns vectors into their corners follows.
+    """
+    rotation = np.linalg.qr(random.standard_normal((vectors.shape[1],) * 2))[0]
+    for _ in range(rounds):
+        corners = np.where(vectors @ rotation >= 0, 1.0, -1.0)
+        left, _, right = np.linalg.svd(vectors.T @ corners)
+        rotation = left @ right
+    return rotation
+
+
+def neighbours_at(vectors: np.ndarray, similarity: float, random: np.random.Generator) -> np.ndarray:
+    """For each of ``vectors`` one at a cosine of ``similarity``, in the direction of another of them."""
+    side = vectors[random.permutation(len(vectors))] + 1e-6 * random.standard_normal(vectors.shape)
+    side -= (side * vectors).sum(axis=1, keepdims=True) * vectors
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
+    return similarity * vectors + math.sqrt(1 - similarity**2) * side
+
+
+def table_plan(n: int, miss: float, near: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     """Bits of a substring and number of substrings for ``n`` vectors.
 
-    A pair right at ``similarity`` agrees in none of the substrings with a chance of about ``miss``, whatever
-    their length. Longer ones bring together fewer unrelated vectors but must be more; ``cosines`` of
-    pairs drawn from the vectors tell which length makes the least work.
+    ``near`` says in which bits pairs right at the threshold agree, ``other`` the same of any pairs. Longer substrings bring
+    together fewer unrelated vectors but must be more, so that no more than ``miss`` of the near pairs agree in none. The
+    least work wins; if no length gets that far, all bits are used in short substrings.
     """
-    other = 1 - np.arccos(np.clip(cosines[cosines < similarity], -1, 1)) / math.pi
-    best = (math.inf, 0, 0)
-    for bits in range(8, 41):
-        tables = math.ceil(math.log(miss) / math.log(1 - (1 - math.acos(similarity) / math.pi) ** bits))
-        met = n * float((other**bits).sum()) / max(1, len(cosines))
-        best = min(best, (tables * (_ROW + met), bits, tables))
+    best = (math.inf, 8, near.shape[1] // 8)
+    for bits in range(8, 41, 2):
+        most = near.shape[1] // bits
+        parts = near[:, : bits * most].reshape(len(near), most, bits).all(axis=2)
+        first = np.where(parts.any(axis=1), parts.argmax(axis=1), most)  # where a pair is found
+        tables = int(np.sort(first)[math.ceil((1 - miss) * len(first)) - 1]) + 1
+        if tables <= most:
+            met = n * float(other[:, : bits * tables].reshape(len(other), tables, bits).all(axis=2).mean())
+            best = min(best, (tables * (_ROW + met), bits, tables))
     return best[1:]
 
 
@@ -55,12 +82,19 @@ def _candidates(vectors: DataFrame, n: int, similarity: float, miss: float, samp
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).limit(sample_rows)
     sample = unit_vectors(drawn.select("embedding").toArrow().column(0).combine_chunks())
     r = np.random.default_rng(0)
-    cosines = np.concatenate([np.einsum("ij,ij->i", sample, sample[r.permutation(len(sample))]) for _ in range(32)])
-    bits, tables = table_plan(n, similarity, miss, cosines)
-    planes = r.standard_normal((sample.shape[1], max(_CHECK, bits * tables)))
+    size = sample.shape[1]
+    learnt = (sample[r.permutation(len(sample))[: max(_LEARN, 4 * size)]] for _ in range(-(-_BITS // size)))
+    planes = np.concatenate([learn_rotation(some, r) for some in learnt], axis=1)
+    planes = planes[:, r.permutation(planes.shape[1])]  # substrings mix bits of all rotations
+    pairs = sample[r.integers(len(sample), size=_PAIRS)]
+    signs = pairs @ planes >= 0
+    near = signs == (neighbours_at(pairs, similarity, r) @ planes >= 0)
+    bits, tables = table_plan(n, miss, near, signs == signs[r.permutation(_PAIRS)])
+    # Of the near pairs, all but a few in a million should stay within the radius.
+    apart = _CHECK - near[:, :_CHECK].sum(axis=1)
+    radius = math.ceil(apart.mean() + 6 * max(apart.std(), 1.0))
+    planes = planes[:, : max(_CHECK, bits * tables)]
     shared = vectors.sparkSession.sparkContext.broadcast(planes)
-    far = math.acos(similarity) / math.pi
-    radius = math.ceil(_CHECK * far + 6 * math.sqrt(_CHECK * far * (1 - far)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = shared.value
@@ -103,10 +137,11 @@ def _similar(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFra
 def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.95, miss: float = 0.005, sample_rows: int = 20_000) -> DataFrame:
     """Links and components of vectors with a cosine of at least ``similarity``.
 
-    ``embeddings`` has ``vec_id`` (unique) and ``embedding`` (an array of numbers); other columns are ignored.
+    ``embeddings`` has ``vec_id`` (one vector each) and ``embedding`` (an array of numbers); other columns are ignored. A row
+    present several times comes back as often and counts as so many vectors.
     Equal vectors are compared once and counted as often as they come. A pair right at the threshold is
-    overlooked with a chance of about ``miss``, closer ones less often; no pair below it is linked. Up to ``sample_rows``
-    vectors tell how long substrings should be, which changes the work but not the recall.
+    overlooked with a chance of about ``miss``, closer ones less often; no pair below it is linked. The rotations are learnt
+    from up to ``sample_rows`` vectors; all vectors are compared.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and ``component_id`` (the smallest id that links lead to,
     itself included). Vectors that are null, empty, zero or hold null or non-finite numbers have no
@@ -124,9 +159,10 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.95, miss
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     classes = stored(classes, "distinct-vectors")
     repeated = classes.where("n > 1").select("embedding", "id", F.col("n").alias("copies"))
-    copies = stored(usable.join(repeated, "embedding").select("vec_id", "id", "copies"), "vector-copies")
+    rows = embeddings.select("vec_id", "embedding").join(repeated, "embedding", "left")
+    rows = stored(rows.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"), "vector-rows")
 
-    links = copies.where("vec_id != id").select(F.col("vec_id").alias("u"), F.col("id").alias("v")).limit(0)
+    links = rows.select(F.col("vec_id").alias("u"), F.col("id").alias("v")).limit(0)
     for length, n in classes.groupBy(F.size("embedding")).count().orderBy("count").collect():
         own = classes.where(F.size("embedding") == length)
         links = links.unionByName(_similar(_candidates(own, n, similarity, miss, sample_rows), own, similarity))
@@ -136,8 +172,7 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.95, miss
     others = both.join(classes.select(F.col("id").alias("v"), "n"), "v").groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("others"))
     found = connected_components(links.select(F.col("u").alias("node")).union(links.select("v")), links)
 
-    one = embeddings.select("vec_id").join(copies, "vec_id", "left").withColumn("id", F.coalesce("id", "vec_id"))
-    one = one.join(others, "id", "left").join(found.withColumnRenamed("node", "id"), "id", "left")
+    one = rows.join(others, "id", "left").join(found.withColumnRenamed("node", "id"), "id", "left")
     path = new_work_path(spark, "near-duplicate-vectors")
     one.select(
         "vec_id",

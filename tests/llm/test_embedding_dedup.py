@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from autostar.llm.embedding_dedup import near_duplicate_embeddings, near_duplicate_vectors
+from autostar.llm.embedding_dedup import learn_rotation, near_duplicate_embeddings, near_duplicate_vectors
 
 
 def all_links(vectors: np.ndarray, similarity: float = 0.95) -> np.ndarray:
@@ -81,3 +81,24 @@ def test_odd_vectors(spark):
     same = (0, 1, 8, 11, 12)
     assert got == {i: (4, 0) if i in same else (0, i) for i in range(len(rows))}
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_repeated_rows_come_back_once_each(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.01]), (3, [-3.0, 1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in near_duplicate_vectors(table).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
+def test_learnt_rotation_loses_less_than_a_random_one():
+    r = np.random.default_rng(2)
+    vectors = np.repeat(r.standard_normal((20, 32)), 30, axis=0) + 0.3 * r.standard_normal((600, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def loss(rotation):
+        turned = vectors @ rotation
+        return ((np.sign(turned) / np.sqrt(32) - turned) ** 2).sum()
+
+    learnt = learn_rotation(vectors, np.random.default_rng(3))
+    assert np.allclose(learnt @ learnt.T, np.eye(32))
+    assert loss(learnt) < 0.8 * loss(learn_rotation(vectors, np.random.default_rng(3), rounds=0))
