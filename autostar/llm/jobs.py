@@ -22,8 +22,8 @@ from autostar.sources.storage import load_table
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a mix of all sources takes each document, and when."""
-    return mixing.plan_mix(load_table(spark, data_dir, "documents"))
+    """A mix of all sources, stored in training order; how much of each document it holds."""
+    return mixing.source_mix(load_table(spark, data_dir, "documents"))
 
 
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

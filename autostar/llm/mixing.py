@@ -130,12 +130,47 @@ def _plan(documents: DataFrame, key: str, schedules: dict[str | None, Schedule]
     )
 
 
+def _ordered(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """``row``, ``position`` and ``document`` in training order, one for each of the ``positions`` of a row."""
+    taken = positions.select("row", F.explode("positions").alias("position"))
+    return rows.join(taken, "row").orderBy("position", "document.doc_id", "row")
+
+
+def _plan_rows(rows: DataFrame, schedules: dict[str | None, Schedule] | None, total_share: float, max_repeats: int, seed: int) -> DataFrame:
+    sized = rows.select("row", "document.doc_id", "document.text", "document.source")
+    return _plan(sized, "row", schedules, total_share, max_repeats, seed)
+
+
 def mix_documents(documents: DataFrame, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """``documents`` in training order: each as often as :func:`plan_mix` takes it, sorted by position.
 
     Rows with a repeated or null ``doc_id`` are documents of their own. The columns stay as they are.
     """
     rows = numbered(documents, "numbered-documents")
-    sized = rows.select("row", "document.doc_id", "document.text", "document.source")
-    taken = _plan(sized, "row", schedules, total_share, max_repeats, seed).select("row", F.explode("positions").alias("position"))
-    return rows.join(taken, "row").orderBy("position", "document.doc_id", "row").select("document.*")
+    return _ordered(rows, _plan_rows(rows, schedules, total_share, max_repeats, seed)).select("document.*")
+
+
+def write_mix(documents: DataFrame, path: str, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """Store the documents of :func:`mix_documents` below ``path`` and return what the stored mix holds of each.
+
+    The files follow the training order, one after the other; each row has the ``position``, the whole ``document`` and the
+    number of its input ``row``. Returns ``doc_id``, ``size``, ``source_size`` and ``target`` as :func:`plan_mix` does,
+    ``taken`` (its words in the stored files, repeats counted) and ``copies`` (how often it is there), one row for each of
+    ``documents``, also for those that the mix leaves out.
+    """
+    spark = documents.sparkSession
+    rows = numbered(documents, "numbered-documents")
+    planned = new_work_path(spark, "mix-plan")
+    _plan_rows(rows, schedules, total_share, max_repeats, seed).write.parquet(planned)
+    plan = spark.read.parquet(planned)
+    _ordered(rows, plan).write.option("compression", "zstd").parquet(path)
+
+    copies = spark.read.parquet(path).groupBy("row").agg(F.count("*").alias("copies"))
+    found = plan.join(copies, "row", "left").join(rows.select("row", "document.doc_id"), "row")
+    copies = F.coalesce("copies", F.lit(0))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+
+
+def source_mix(documents: DataFrame) -> DataFrame:
+    """:func:`write_mix` into a new folder of the work area."""
+    return write_mix(documents, new_work_path(documents.sparkSession, "source-mix"))

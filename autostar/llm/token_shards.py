@@ -205,7 +205,8 @@ def write_token_shards(documents: DataFrame, path: str, vocabulary: str | None =
     starts = F.broadcast(spark.createDataFrame(offsets, "part bigint, start bigint"))
     placed = packed.join(starts, "part").withColumn("slot", slot(F.col("start") + F.col("place")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / stride).cast("int"))
-    shards = placed.repartition(max(1, -(-count // stride)), "shard").sortWithinPartitions("shard", "slot")
+    # Each partition takes the range of slots of one shard.
+    shards = placed.repartitionById(max(1, -(-count // stride)), "shard").sortWithinPartitions("slot")
     shards.select("slot", "tokens", "n_tokens", "segments", "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     delete_path(spark, work)
 

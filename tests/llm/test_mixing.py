@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from autostar.llm.mixing import mix_documents, plan_mix, share_out
+from autostar.llm.mixing import mix_documents, plan_mix, share_out, write_mix
 
 SCHEMA = "doc_id long, text string, source string, size int, target string"
 
@@ -77,3 +78,31 @@ def test_columns_of_any_name_pass_through(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, position string, document string")
     mixed = mix_documents(documents)
     assert mixed.columns == documents.columns and sorted(map(tuple, mixed.collect())) == rows
+
+
+def test_stored_mix_holds_what_it_reports(spark, documents, tmp_path):
+    path = str(tmp_path / "mix")
+    rows = write_mix(documents, path).collect()
+    stored = spark.read.parquet(path).selectExpr("position", "document.doc_id", "document.text", "input_file_name() as file").collect()
+    words = {}
+    for r in stored:
+        words[r.doc_id] = words.get(r.doc_id, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+    assert len(rows) == documents.count()
+    assert all(r.taken == words.get(r.doc_id, 0) == r.copies * r.size for r in rows)
+    source_of = {r.doc_id: r.source for r in documents.collect()}
+    for source in set(source_of.values()):
+        own = [r for r in rows if source_of[r.doc_id] == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 30  # the longest document
+    files = {}
+    for r in stored:
+        files.setdefault(r.file.rsplit("/", 1)[1], []).append(r.position)
+    order = [p for name in sorted(files) for p in files[name]]
+    assert order == sorted(order)
+
+
+def test_stored_mix_of_odd_rows(spark, tmp_path):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, None, "x"), (3, "", "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = write_mix(documents, str(tmp_path / "odd"), total_share=1.0).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in found) == [(0, 1), (1, 2), (1, 2), (2, 0), (3, 0)]
+    assert write_mix(documents.limit(0), str(tmp_path / "none")).count() == 0
