@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from autostar.operators import (
     approx,
     baskets,
+    dependencies,
     drift,
     graph,
     history,
@@ -200,6 +201,11 @@ def duplicate_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_record_summary(read_source(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source columns determine which others, with few exceptions."""
+    return dependencies.column_dependencies(read_source(spark, data_dir))
+
+
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and distinct values of every delivered column."""
     return quality.staging_profile(read_source(spark, data_dir))
