@@ -11,6 +11,7 @@ import pytest
 from autostar.operators import fact, reports
 from autostar.operators.dimensions import ENTITY_SPECS, choose_grain_rows
 from autostar.operators.keys import asc, with_source_position
+from autostar.operators.matching import FIELDS, match_list
 from autostar.plans import jobs
 from autostar.plans.star import ensure_star
 from autostar.sources.snapshot import read_source
@@ -72,3 +73,10 @@ def test_reports_aggregate_before_joining(spark):
     join_line = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
     assert any("HashAggregate" in line for line in tree.splitlines()[join_line:])
     assert "ReadSchema: struct<dim_address_key:bigint,total_vehicles_global:bigint>" in text
+
+
+def test_list_matching_broadcasts_only_the_learnt_weights(spark):
+    people = read_source(spark, data_dir(SCALE)).select("persistent_id", *FIELDS)
+    entries = people.dropDuplicates(["persistent_id"]).withColumnRenamed("persistent_id", "entry_id").where("entry_id is not null")
+    joins = [line for line in plan(match_list(entries, people)).split("Initial Plan")[-1].splitlines() if line.startswith("(") and "Join" in line]
+    assert sum("BroadcastHashJoin" in line for line in joins) == 1 and len(joins) == 2
