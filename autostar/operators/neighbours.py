@@ -4,6 +4,9 @@ Places lie on the unit sphere in three dimensions, so neither poles nor the 180t
 meridian need special care. Space is cut into cubes of side 2 / 2^level. The finest cube around
 a place that holds enough others bounds the distance to its neighbours; every closer household then lies in
 one of the cubes that a ball of this radius touches.
+
+All joins are between tables that grow with the households. They ask for merge joins, since Spark would judge
+such repetitive rows by their compressed size and broadcast tables many times larger.
 """
 
 from __future__ import annotations
@@ -67,10 +70,10 @@ def nearest_households(source: DataFrame, count: int = 5) -> DataFrame:
     levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
     cells = levels.select("latitude", "longitude", *AXES, _cell(F.col("level"), *map(F.col, AXES)).alias("cell"), F.size("ids").alias("n"))
     full = cells.groupBy("cell").agg(F.sum("n").alias("held")).where((F.col("held") > count) | (F.col("cell.level") == 0))
-    own = join_per_key(cells, full, "cell").groupBy("latitude", "longitude", *AXES).agg(F.max("cell").alias("cell"))
+    own = join_per_key(cells, full.hint("merge"), "cell").groupBy("latitude", "longitude", *AXES).agg(F.max("cell").alias("cell"))
 
     # Enough households lie no farther than the cube's diagonal. Looking into that cube brings the bound close to the truth.
-    inside = own.alias("a").join(cells.select("cell", "latitude", "longitude", "n").alias("b"), F.col("a.cell") == F.col("b.cell"))
+    inside = own.alias("a").join(cells.select("cell", "latitude", "longitude", "n").alias("b").hint("merge"), F.col("a.cell") == F.col("b.cell"))
     inside = inside.select("a.*", "b.n", _distance("a", "b").alias("km"))
     nearer = Window.partitionBy("latitude", "longitude").orderBy("km").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = F.min(F.when(F.col("held") > count, F.col("km"))).alias("km")
@@ -86,7 +89,7 @@ def nearest_households(source: DataFrame, count: int = 5) -> DataFrame:
         touched = touched.withColumn(f"c{axis}", F.explode(F.sequence(edge(F.col(axis) - F.col("radius")), edge(F.col(axis) + F.col("radius")))))
     wanted = touched.select("latitude", "longitude", "km", F.struct("level", *[F.col(f"c{a}").alias(a) for a in AXES]).alias("cell"))
     there = levels.select("latitude", "longitude", "ids", _cell(F.col("level"), *map(F.col, AXES)).alias("cell"))
-    found = wanted.alias("a").join(there.alias("b"), F.col("a.cell") == F.col("b.cell"))
+    found = wanted.alias("a").join(there.alias("b").hint("merge"), F.col("a.cell") == F.col("b.cell"))
     found = found.select("a.latitude", "a.longitude", "a.km", "b.ids", _distance("a", "b").alias("distance_km"))
     found = found.where(F.col("km").isNull() | (F.col("distance_km") <= F.col("km")))
     candidates = found.select("latitude", "longitude", "distance_km", F.explode("ids").alias("neighbour_id"))
@@ -95,7 +98,7 @@ def nearest_households(source: DataFrame, count: int = 5) -> DataFrame:
     lists = candidates.groupBy(F.struct("latitude", "longitude").alias("place")).agg(F.sort_array(F.collect_list(F.struct("n", "neighbour_id", "distance_km"))).alias("near"))
 
     # A household is in the list of its own place, or others are enough to fill it.
-    placed = join_per_key(homes.select("household_id", F.struct("latitude", "longitude").alias("place")), lists, "place")
+    placed = join_per_key(homes.select("household_id", F.struct("latitude", "longitude").alias("place")), lists.hint("merge"), "place")
     others = F.slice(F.filter("near", lambda x: x["neighbour_id"] != F.col("household_id")), 1, count)
     ranked = placed.select("household_id", F.posexplode(others).alias("place", "other"))
     return ranked.select("household_id", (F.col("place") + 1).alias("neighbour_rank"), "other.neighbour_id", "other.distance_km")

@@ -75,6 +75,10 @@ def test_reports_aggregate_before_joining(spark):
     assert "ReadSchema: struct<dim_address_key:bigint,total_vehicles_global:bigint>" in text
 
 
+def test_neighbours_are_found_without_broadcasts(spark):
+    assert "BroadcastExchange" not in plan(jobs.nearest_households(spark, data_dir(SCALE)))
+
+
 def test_list_matching_broadcasts_only_the_learnt_weights(spark):
     people = read_source(spark, data_dir(SCALE)).select("persistent_id", *FIELDS)
     entries = people.dropDuplicates(["persistent_id"]).withColumnRenamed("persistent_id", "entry_id").where("entry_id is not null")
