@@ -8,9 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from autostar.operators.dimensions import CONFORMED
+from autostar.plans import star
 from autostar.plans.star import STAGING, STAR_TABLES, StarStore, build_star, open_star, resume_star
 from autostar.sources.schema import SchemaError
-from autostar.sources.snapshot import InvalidSourceValues, read_source
+from autostar.sources.snapshot import InvalidSourceValues, fingerprint, read_source
 from autostar.sources.storage import write_json
 from conftest import data_dir
 from fixtures import GOLDEN_ROWS, records
@@ -58,6 +60,31 @@ def test_resume_completes_and_is_idempotent(spark):
     assert _files(root) == before
 
 
+def test_resume_leaves_a_running_build_alone(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="star-")
+    source = records(spark, GOLDEN_ROWS).localCheckpoint()
+    expected = _snapshot(star.build_source(spark, source, f"{base}/whole", reuse=False).tables())
+
+    seen = {}
+
+    def build_and_resume(spark, source, root):
+        """A build that has its staging and one dimension when another application resumes."""
+        store, source_id = StarStore(spark, root), fingerprint(star.stage_snapshot(source))
+        store.write(STAGING, source, source_id, CONFORMED)
+        whole = star.build_source(spark, source, f"{base}/whole", reuse=True)
+        store.write("dim_person", whole.read("dim_person"), source_id, CONFORMED)
+        before = _files(root)
+        monkeypatch.setattr(star, "resume_star", resume_star)
+        seen["resumed"] = star.build_source(spark, source, f"{base}/shared", reuse=True, resume=True)
+        assert _files(root) == before
+        return resume_star(spark, source, root)
+
+    monkeypatch.setattr(star, "resume_star", build_and_resume)
+    built = star.build_source(spark, source, f"{base}/shared", reuse=False)
+    assert built.root != seen["resumed"].root
+    assert _snapshot(built.tables()) == _snapshot(seen["resumed"].tables()) == expected
+
+
 def test_rerun_writes_identical_tables(spark):
     src = read_source(spark, data_dir("odd"))
     root = os.path.join(tempfile.mkdtemp(prefix="star-"), "star")
