@@ -85,6 +85,22 @@ def test_resume_leaves_a_running_build_alone(spark, monkeypatch):
     assert _snapshot(built.tables()) == _snapshot(seen["resumed"].tables()) == expected
 
 
+def test_resume_copies_what_a_stopped_build_completed(spark, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    base, source = tempfile.mkdtemp(prefix="star-"), records(spark, GOLDEN_ROWS).localCheckpoint()
+    expected = _snapshot(star.build_source(spark, source, f"{base}/whole", reuse=False).tables())
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
+        stopped.setattr(star, "build_fact", fail)
+        star.build_source(spark, source, f"{base}/cut", reuse=False)
+    before = _files(f"{base}/cut")
+    monkeypatch.setattr(star, "build_dimension", fail)
+    assert _snapshot(star.build_source(spark, source, f"{base}/cut", reuse=True, resume=True).tables()) == expected
+    after = _files(f"{base}/cut")
+    assert {p: t for p, t in after.items() if p in before and "/build-" in p} == {p: t for p, t in before.items() if "/build-" in p}
+
+
 def test_rerun_writes_identical_tables(spark):
     src = read_source(spark, data_dir("odd"))
     root = os.path.join(tempfile.mkdtemp(prefix="star-"), "star")
