@@ -23,7 +23,7 @@ from autostar.sources.storage import load_table
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of all sources, stored in training order; how much of each document it holds."""
-    return mixing.source_mix(load_table(spark, data_dir, "documents"))
+    return mixing.source_mix(load_table(spark, data_dir, "documents"), stored=True)
 
 
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

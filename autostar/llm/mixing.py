@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from autostar.llm.rows import numbered
+from autostar.llm.rows import numbered, stored_rows
 from autostar.sources.storage import new_work_path
 
 #: (progress, weight) points from progress 0 to 1, joined by straight lines.
@@ -141,25 +141,26 @@ def _plan_rows(rows: DataFrame, schedules: dict[str | None, Schedule] | None, to
     return _plan(sized, "row", schedules, total_share, max_repeats, seed)
 
 
-def mix_documents(documents: DataFrame, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def mix_documents(documents: DataFrame, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0, stored: bool = False) -> DataFrame:
     """``documents`` in training order: each as often as :func:`plan_mix` takes it, sorted by position.
 
-    Rows with a repeated or null ``doc_id`` are documents of their own. The columns stay as they are.
+    Rows with a repeated or null ``doc_id`` are documents of their own. The columns stay as they are. To tell rows
+    apart, ``documents`` are copied first, unless they are ``stored``: a table just as ``spark.read.parquet`` opened it.
     """
-    rows = numbered(documents, "numbered-documents")
+    rows = stored_rows(documents) if stored else numbered(documents, "numbered-documents")
     return _ordered(rows, _plan_rows(rows, schedules, total_share, max_repeats, seed)).select("document.*")
 
 
-def write_mix(documents: DataFrame, path: str, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def write_mix(documents: DataFrame, path: str, schedules: dict[str | None, Schedule] | None = None, total_share: float = 1.0, max_repeats: int = 3, seed: int = 0, stored: bool = False) -> DataFrame:
     """Store the documents of :func:`mix_documents` below ``path`` and return what the stored mix holds of each.
 
     The files follow the training order, one after the other; each row has the ``position``, the whole ``document`` and the
-    number of its input ``row``. Returns ``doc_id``, ``size``, ``source_size`` and ``target`` as :func:`plan_mix` does,
+    identity of its input ``row``. ``stored`` is that of :func:`mix_documents`. Returns ``doc_id``, ``size``, ``source_size`` and ``target`` as :func:`plan_mix` does,
     ``taken`` (its words in the stored files, repeats counted) and ``copies`` (how often it is there), one row for each of
     ``documents``, also for those that the mix leaves out.
     """
     spark = documents.sparkSession
-    rows = numbered(documents, "numbered-documents")
+    rows = stored_rows(documents) if stored else numbered(documents, "numbered-documents")
     planned = new_work_path(spark, "mix-plan")
     _plan_rows(rows, schedules, total_share, max_repeats, seed).write.parquet(planned)
     plan = spark.read.parquet(planned)
@@ -171,6 +172,6 @@ def write_mix(documents: DataFrame, path: str, schedules: dict[str | None, Sched
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
-def source_mix(documents: DataFrame) -> DataFrame:
+def source_mix(documents: DataFrame, stored: bool = False) -> DataFrame:
     """:func:`write_mix` into a new folder of the work area."""
-    return write_mix(documents, new_work_path(documents.sparkSession, "source-mix"))
+    return write_mix(documents, new_work_path(documents.sparkSession, "source-mix"), stored=stored)

@@ -17,3 +17,13 @@ def numbered(table: DataFrame, label: str) -> DataFrame:
     path = new_work_path(table.sparkSession, label)
     table.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("document")).write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def stored_rows(documents: DataFrame) -> DataFrame:
+    """Like :func:`numbered`, without a copy, for a table just as ``spark.read.parquet`` opened it.
+
+    ``row`` is the place of the row in its file, which stays the same however often the files are read.
+    """
+    file = documents.metadataColumn("_metadata")
+    place = F.struct(file["file_path"].alias("file"), file["row_index"].alias("index"))
+    return documents.select(place.alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))

@@ -106,3 +106,14 @@ def test_stored_mix_of_odd_rows(spark, tmp_path):
     found = write_mix(documents, str(tmp_path / "odd"), total_share=1.0).collect()
     assert sorted((r.doc_id or 0, r.size) for r in found) == [(0, 1), (1, 2), (1, 2), (2, 0), (3, 0)]
     assert write_mix(documents.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_stored_documents_are_not_copied(spark, documents, tmp_path, monkeypatch):
+    rows = documents.unionByName(documents.limit(50))  # some rows come twice
+    rows.write.parquet(str(tmp_path / "documents"))
+    table = spark.read.parquet(str(tmp_path / "documents"))
+    want = sorted(map(tuple, write_mix(table, str(tmp_path / "copied")).collect()), key=str)
+    monkeypatch.setattr("autostar.llm.mixing.numbered", None)
+    assert sorted(map(tuple, write_mix(table, str(tmp_path / "mix"), stored=True).collect()), key=str) == want
+    mixed = mix_documents(table, stored=True)
+    assert mixed.columns == table.columns and mixed.count() == sum(r[-1] for r in want)
