@@ -79,8 +79,13 @@ def test_neighbours_are_found_without_broadcasts(spark):
     assert "BroadcastExchange" not in plan(jobs.nearest_households(spark, data_dir(SCALE)))
 
 
-def test_list_matching_broadcasts_only_the_learnt_weights(spark):
+def test_list_matching_broadcasts_only_the_learnt_weights(spark, monkeypatch):
     people = read_source(spark, data_dir(SCALE)).select("persistent_id", *FIELDS)
     entries = people.dropDuplicates(["persistent_id"]).withColumnRenamed("persistent_id", "entry_id").where("entry_id is not null")
-    joins = [line for line in plan(match_list(entries, people)).split("Initial Plan")[-1].splitlines() if line.startswith("(") and "Join" in line]
+    frame, joined = type(people), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *a, **k: joined.append(join(*a, **k)) or joined[-1])
+    found = match_list(entries, people)
+    assert "BroadcastExchange" not in plan(joined[0])  # entries with persons
+    joins = [line for line in plan(found).split("Initial Plan")[-1].splitlines() if line.startswith("(") and "Join" in line]
     assert sum("BroadcastHashJoin" in line for line in joins) == 1 and len(joins) == 2
