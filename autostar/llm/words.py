@@ -144,8 +144,11 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``size`` bytes of text, or one longer row."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one longer row.
+
+    Arrays with several numbers per byte are made of a block, so its size decides how much memory a task takes.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, first = np.cumsum(lengths, dtype=np.int64), 0

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from autostar.llm import language, words
 from autostar.llm.language import document_languages, identify, keep_known_languages, train
 from autostar.llm.quality import quality_scores
 
@@ -90,3 +93,15 @@ def test_texts_in_no_single_language_go(spark):
     rows += [(90, "".join(f"{text} " * 20 for text in words.values()), "aa"), (None, words["ee"] * 9, None), (90, words["oo"] * 9, None)]
     kept = keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted((r for r in rows if r != rows[20]), key=str)
+
+
+def test_language_features_take_little_memory():
+    # 8 MB of made-up texts in one batch
+    texts = pa.array([" ".join(f"word{i * k}" for k in range(200)) for i in range(4000)])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    tracemalloc.start()
+    for block in words.blocks(iter([batch]), "text"):
+        language.ngrams(language.find_words(block.column("text")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
