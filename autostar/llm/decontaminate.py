@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autostar.llm.rows import numbered
+from autostar.llm.rows import numbered, stored_rows, without_rows
 from autostar.llm.words import ALPHANUMERIC, blocks, runs, split_words
 
 MATCH = "struct<item_id:string,doc_start:bigint,item_start:bigint,n_words:bigint>"
@@ -244,13 +244,14 @@ def contaminated(min_share: float = 0.05):
     return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(min_share) * F.col("n_words"))
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
+def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05, stored: bool = False) -> DataFrame:
     """``documents`` without those of which at least ``min_share`` of the words repeats the
-    benchmark; the columns stay as they are. Each row is judged by its own text."""
-    rows = numbered(documents, "numbered-documents")
+    benchmark; the columns stay as they are. Each row is judged by its own text. To tell rows apart,
+    ``documents`` are copied first, unless they are ``stored``: a table just as ``spark.read.parquet`` opened it."""
+    rows = stored_rows(documents) if stored else numbered(documents, "numbered-documents")
     found = benchmark_matches(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark, window)
     bad = found.where(contaminated(min_share)).select(F.col("doc_id").alias("row"))
-    return rows.join(bad, "row", "left_anti").select("document.*")
+    return without_rows(rows, bad, "repeats-benchmark").select("document.*")
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from autostar.llm.rows import numbered
-from autostar.llm.words import blocks, text_bytes
+from autostar.llm.rows import numbered, stored_rows, without_rows
+from autostar.llm.words import SMALL_BLOCK, blocks, text_bytes
 
 UNKNOWN = "und"
 SCRIPTS = (
@@ -132,7 +132,7 @@ def train(documents: DataFrame, per_language: int = 5_000) -> Model:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict = {}
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", SMALL_BLOCK):
             found = find_words(batch.column("text"))
             slots, first = ngrams(found)
             row = first[found.bounds]
@@ -279,17 +279,19 @@ def document_languages(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
-def keep_known_languages(documents: DataFrame, min_score: float = 0.3) -> DataFrame:
+def keep_known_languages(documents: DataFrame, min_score: float = 0.3, stored: bool = False) -> DataFrame:
     """``documents`` without those that have no letter, or in which no language stands out.
 
     The latter score less than ``min_score``: their letters are spread over several languages, as in lists of names or
     foreign words, or fit two languages equally badly. The languages are learnt from the documents' own ``lang`` column; if
-    it names none, all with a letter stay. Each row is judged by its own text; the columns stay as they are.
+    it names none, all with a letter stay. Each row is judged by its own text; the columns stay as they are. To tell rows apart, ``documents`` are
+    copied first, unless they are ``stored``: a table just as ``spark.read.parquet`` opened it.
     """
-    rows = numbered(documents.where(F.col("text").rlike(r"\p{L}")), "written-documents")
+    rows = stored_rows(documents) if stored else numbered(documents, "numbered-documents")
+    rows = rows.where(F.col("document.text").rlike(r"\p{L}"))
     texts = rows.select(F.col("row").alias("doc_id"), "document.text", "document.lang")
     model = train(texts)
     if not model.languages:
         return rows.select("document.*")
     bad = identify(texts, model).where(F.col("score") < min_score).select(F.col("doc_id").alias("row"))
-    return rows.join(bad, "row", "left_anti").select("document.*")
+    return without_rows(rows, bad, "unknown-languages").select("document.*")

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autostar.llm.rows import numbered
-from autostar.llm.words import NOT_SPACE, blocks, mix, runs, split_words
+from autostar.llm.rows import numbered, stored_rows, without_rows
+from autostar.llm.words import NOT_SPACE, SMALL_BLOCK, blocks, mix, runs, split_words
 from autostar.operators.graph import connected_components
 from autostar.operators.keys import join_per_key
 from autostar.sources.storage import delete_path, new_work_path
@@ -107,7 +107,7 @@ def sketches(documents: DataFrame, size: int, k: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, two checksums of the shingle set, its bitmap and its ``k`` smallest values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", SMALL_BLOCK):
             n, total, parity, bits, low = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), size):
                 n.append(len(s))
@@ -176,7 +176,7 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int, bits: int = 25) ->
         for batch in batches:
             at = batch.column("place").to_numpy()
             wanted = (filled.value[at >> 6] >> (at & 63)) & 1 == 1
-            for part in blocks(iter([batch.filter(pa.array(wanted))]), "text"):
+            for part in blocks(iter([batch.filter(pa.array(wanted))]), "text", SMALL_BLOCK):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(list(shingle_sets(part.column("text"), size)))], ["doc_id", "shingles"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -315,20 +315,21 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links)
 
 
-def deduplicate(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def deduplicate(documents: DataFrame, size: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """``documents`` with one of each component of near duplicates, the first one in the order of ``doc_id``.
 
     Every row counts as a document of its own, also with a repeated or missing ``doc_id`` (those without come last). Of
-    rows with the same ``doc_id`` and text, one stays, even if the text has no words.
+    rows with the same ``doc_id`` and text, one stays, even if the text has no words. To tell rows apart, ``documents`` are copied first, unless
+    they are ``stored``: a table just as ``spark.read.parquet`` opened it.
     """
-    rows = numbered(documents, "numbered-documents")
+    rows = stored_rows(documents) if stored else numbered(documents, "numbered-documents")
     found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), size, percent)
     linked = found.groupBy("component_id").count().where("count > 1").select("component_id")
     member = found.join(linked, "component_id").select(F.col("doc_id").alias("row"), "component_id")
     member = member.join(rows.select("row", "document.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("first")
     gone = join_per_key(member, member.groupBy("component_id").agg(first), "component_id").where("row != first").select("row")
-    kept = rows.join(gone, "row", "left_anti").select("document.*")
+    kept = without_rows(rows, gone, "near-copies").select("document.*")
     if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id", "text"])

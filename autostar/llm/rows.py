@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from autostar.sources.storage import new_work_path
 
+_INDEX_BITS = 40  # low bits of a row's number that hold its place in the file
+
 
 def numbered(table: DataFrame, label: str) -> DataFrame:
     """A stored copy of ``table`` with its columns inside ``document`` and a different number for each ``row``.
@@ -22,8 +24,23 @@ def numbered(table: DataFrame, label: str) -> DataFrame:
 def stored_rows(documents: DataFrame) -> DataFrame:
     """Like :func:`numbered`, without a copy, for a table just as ``spark.read.parquet`` opened it.
 
-    ``row`` is the place of the row in its file, which stays the same however often the files are read.
+    ``row`` is made of the file's place in the order of file names and the row's place in its file, which stay the same
+    however often the files are read.
+    """
+    place = documents.metadataColumn("_metadata")
+    files = sorted(r[0] for r in documents.select(place["file_path"]).distinct().collect())
+    numbers = documents.sparkSession.createDataFrame(list(enumerate(files)), "number bigint, file string")
+    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    rows = documents.select(place["file_path"].alias("file"), place["row_index"].alias("index"), document)
+    row = F.shiftleft("number", _INDEX_BITS).bitwiseOR(F.col("index")).alias("row")
+    return rows.join(F.broadcast(numbers), "file").select(row, "document")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame, label: str) -> DataFrame:
+    """``rows`` but for those whose ``row`` is in ``gone``.
+
+    The numbers in ``gone`` are stored first. Spark then knows how few they are, and need not shuffle whole documents to drop them.
     """
-    file = documents.metadataColumn("_metadata")
-    place = F.struct(file["file_path"].alias("file"), file["row_index"].alias("index"))
-    return documents.select(place.alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    path = new_work_path(rows.sparkSession, label)
+    gone.select("row").write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), "row", "left_anti")

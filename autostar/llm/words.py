@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PIECE = 1 << 20  # bytes hashed at once; bounds the tables of powers
+_PIECE = 1 << 18  # bytes hashed at once; bounds the tables of powers
+SMALL_BLOCK = 1 << 18  # bytes of text, for work that makes many numbers of each byte
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2^64
 

@@ -17,17 +17,17 @@ from autostar.sources.storage import load_table, new_work_path
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language stands out."""
-    return language.keep_known_languages(docs)
+    return language.keep_known_languages(docs, stored=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    return minhash.deduplicate(docs)
+    return minhash.deduplicate(docs, stored=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark."""
-    return decontaminate.decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
+    return decontaminate.decontaminate(docs, load_table(spark, sf_dir, "benchmark"), stored=True)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
