@@ -128,6 +128,14 @@ def _total(wf: DataFrame) -> int:
     return wf.agg(F.sum("fact_rows").cast(WEIGHT)).first()[0] or 0
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed once into the checkpoint folder for several uses."""
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _vehicle_counts(source: DataFrame, wf: DataFrame, attr: str, expr=None) -> DataFrame:
     return _weighted_by(wf, "vin", "v", _attr_counts(source, "vin", attr, expr), attr)
 
@@ -138,7 +146,8 @@ def _top(df: DataFrame, attr: str, k: int) -> DataFrame:
 
 def literal_top_states(source: DataFrame, k: int = 10, wf: DataFrame | None = None) -> DataFrame:
     """Top states over the literal fact, with shares of all literal fact rows."""
-    wf = weighted_fact(source) if wf is None else wf
+    if wf is None:  # both the total and the states need the weights
+        wf = _stored(weighted_fact(source).select("address_id", "a", "fact_rows"), "literal_weights")
     total = _total(wf)
     spaced = F.col("address_id").isNotNull() & has_space("full_address")
     state = _weighted_by(wf, "address_id", "a", _attr_counts(source, "address_id", "state", where=spaced), "state")

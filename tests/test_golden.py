@@ -102,3 +102,8 @@ def test_literal_report_functions(spark):
     assert [(r[0], round(r[1], 6)) for r in literal.literal_rank_by_home_value(src).collect()] == [
         ("B", 81.0), ("C", 5.0)]
     assert int(literal.literal_total_vehicles(src).first()[0]) == 344
+
+
+def test_literal_weights_are_computed_once_for_states_and_total(spark):
+    files = literal.literal_top_states(golden(spark)).inputFiles()
+    assert any("literal_weights" in f for f in files)
