@@ -107,12 +107,12 @@ def _attr_counts(source: DataFrame, key: str, attr: str, expr=None, where=None)
     return rows.groupBy(F.col(key).alias("_k"), value.alias(attr)).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _weighted_by(wf: DataFrame, key: str, factor: str, counts: DataFrame, attr: str) -> DataFrame:
+def _weighted_by(wf: DataFrame, key: str, factor: str, counts: DataFrame, *attrs: str) -> DataFrame:
     """Literal fact rows per attribute value: each source row's weight is split
     over the dimension rows it matches, ``w / factor`` per matching row."""
     joined = wf.join(counts, F.col(key) == F.col("_k"))
     share = (F.col("fact_rows") / F.col(factor).cast(WEIGHT)).cast(WEIGHT) * F.col("_n").cast(WEIGHT)
-    return joined.groupBy(attr).agg(F.sum(share.cast(WEIGHT)).cast(WEIGHT).alias("vehicle_count"))
+    return joined.groupBy(*attrs).agg(F.sum(share.cast(WEIGHT)).cast(WEIGHT).alias("vehicle_count"))
 
 
 def _share(count, total: int):
@@ -136,7 +136,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _vehicle_counts(source: DataFrame, wf: DataFrame, attr: str, expr=None) -> DataFrame:
+def _vehicle_groups(source: DataFrame, wf: DataFrame) -> DataFrame:
+    """Literal fact rows per manufacturer, fuel code and model year, which reports by one of them add up."""
+    values = ("auto_manufacturer_code", "vehicle_fuel_code", parse_int_strict("auto_year", "auto_year").alias("auto_year"))
+    counts = source.where(F.col("vin").isNotNull()).groupBy(F.col("vin").alias("_k"), *values).agg(F.count(F.lit(1)).alias("_n"))
+    return _weighted_by(wf, "vin", "v", counts, "auto_manufacturer_code", "vehicle_fuel_code", "auto_year")
+
+
+def _vehicle_counts(source: DataFrame, wf: DataFrame, attr: str, expr=None, groups: DataFrame | None = None) -> DataFrame:
+    if groups is not None:
+        return groups.groupBy(attr).agg(F.sum("vehicle_count").cast(WEIGHT).alias("vehicle_count"))
     return _weighted_by(wf, "vin", "v", _attr_counts(source, "vin", attr, expr), attr)
 
 
@@ -154,15 +163,17 @@ def literal_top_states(source: DataFrame, k: int = 10, wf: DataFrame | None = No
     return _top(state, "state", k).select("state", "vehicle_count", _share("vehicle_count", total).alias("market_share_pct"))
 
 
-def literal_top_manufacturers(source: DataFrame, k: int = 5, wf: DataFrame | None = None) -> DataFrame:
+def literal_top_manufacturers(
+    source: DataFrame, k: int = 5, wf: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` manufacturer codes with most literal fact rows."""
     wf = weighted_fact(source) if wf is None else wf
-    return _top(_vehicle_counts(source, wf, "auto_manufacturer_code"), "auto_manufacturer_code", k)
+    return _top(_vehicle_counts(source, wf, "auto_manufacturer_code", groups=groups), "auto_manufacturer_code", k)
 
 
-def literal_fuel_distribution(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
+def literal_fuel_distribution(source: DataFrame, wf: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Literal fact rows per fuel code, NULL included."""
-    return _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "vehicle_fuel_code")
+    return _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "vehicle_fuel_code", groups=groups)
 
 
 def literal_ownership_by_gender(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
@@ -171,10 +182,10 @@ def literal_ownership_by_gender(source: DataFrame, wf: DataFrame | None = None)
     return _weighted_by(wf, "persistent_id", "p", _attr_counts(source, "persistent_id", "gender"), "gender")
 
 
-def literal_vehicles_by_year(source: DataFrame, wf: DataFrame | None = None) -> DataFrame:
+def literal_vehicles_by_year(source: DataFrame, wf: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Literal fact rows per known model year, ascending."""
     year = parse_int_strict("auto_year", "auto_year")
-    counts = _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "auto_year", year)
+    counts = _vehicle_counts(source, weighted_fact(source) if wf is None else wf, "auto_year", year, groups)
     return counts.where(F.col("auto_year").isNotNull()).orderBy("auto_year")
 
 
@@ -210,16 +221,15 @@ def literal_reports(source: DataFrame) -> DataFrame:
         )
 
     # The weights feed all seven reports: compute them once into the checkpoint folder.
-    spark = source.sparkSession
-    path = new_work_path(spark, "literal_weights")
-    weighted_fact(source).write.mode("overwrite").parquet(path)
-    wf = spark.read.parquet(path)
+    used = ("persistent_id", "vin", "household_id", "address_id", "v", "p", "a", "h", "fact_rows")
+    wf = _stored(weighted_fact(source).select(*used), "literal_weights")
+    groups = _stored(_vehicle_groups(source, wf), "literal_vehicles")
     parts = [
         long("top_states", literal_top_states(source, wf=wf), "state", value="market_share_pct"),
-        long("top_manufacturers", literal_top_manufacturers(source, wf=wf), "auto_manufacturer_code"),
-        long("fuel_distribution", literal_fuel_distribution(source, wf=wf), "vehicle_fuel_code"),
+        long("top_manufacturers", literal_top_manufacturers(source, wf=wf, groups=groups), "auto_manufacturer_code"),
+        long("fuel_distribution", literal_fuel_distribution(source, wf=wf, groups=groups), "vehicle_fuel_code"),
         long("ownership_by_gender", literal_ownership_by_gender(source, wf=wf), "gender"),
-        long("vehicles_by_year", literal_vehicles_by_year(source, wf=wf), "auto_year"),
+        long("vehicles_by_year", literal_vehicles_by_year(source, wf=wf, groups=groups), "auto_year"),
         long("rank_by_home_value", literal_rank_by_home_value(source, wf=wf), "home_market_value", count=None,
              value="avg_cars_per_household"),
         long("total_vehicles", literal_total_vehicles(source, wf=wf), None, count="total_vehicles_in_database"),

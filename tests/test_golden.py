@@ -107,3 +107,17 @@ def test_literal_report_functions(spark):
 def test_literal_weights_are_computed_once_for_states_and_total(spark):
     files = literal.literal_top_states(golden(spark)).inputFiles()
     assert any("literal_weights" in f for f in files)
+
+
+def test_literal_vehicle_reports_share_one_pass_over_the_weights(spark):
+    rows_in = golden(spark)
+    found = literal.literal_reports(rows_in)
+    assert any("literal_vehicles" in f for f in found.inputFiles())
+    rows = found.collect()
+    for name, alone, column in (
+        ("top_manufacturers", literal.literal_top_manufacturers(rows_in), "auto_manufacturer_code"),
+        ("fuel_distribution", literal.literal_fuel_distribution(rows_in), "vehicle_fuel_code"),
+        ("vehicles_by_year", literal.literal_vehicles_by_year(rows_in), "auto_year"),
+    ):
+        expected = {(None if r[column] is None else str(r[column]), r["vehicle_count"]) for r in alone.collect()}
+        assert {(r["group_value"], r["vehicle_count"]) for r in rows if r["report"] == name} == expected
