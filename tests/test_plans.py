@@ -89,3 +89,10 @@ def test_list_matching_broadcasts_only_the_learnt_weights(spark, monkeypatch):
     assert "BroadcastExchange" not in plan(joined[0])  # entries with persons
     joins = [line for line in plan(found).split("Initial Plan")[-1].splitlines() if line.startswith("(") and "Join" in line]
     assert sum("BroadcastHashJoin" in line for line in joins) == 1 and len(joins) == 2
+
+
+def test_fact_joins_growing_dimensions_without_broadcasts(spark):
+    star = ensure_star(spark, data_dir(SCALE)).tables()
+    records = fact.qualifying_records(with_source_position(read_source(spark, data_dir(SCALE))))
+    text = plan(fact.resolve_keys(records, star))
+    assert "BroadcastExchange" not in text and "SortMergeJoin" in text
