@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from autostar.functions.columns import is_iso_date, parse_date_lenient
 from autostar.operators import fact, reports
 from autostar.operators.dimensions import ENTITY_SPECS, choose_grain_rows
 from autostar.operators.keys import asc, with_source_position
@@ -96,3 +97,8 @@ def test_fact_joins_growing_dimensions_without_broadcasts(spark):
     records = fact.qualifying_records(with_source_position(read_source(spark, data_dir(SCALE))))
     text = plan(fact.resolve_keys(records, star))
     assert "BroadcastExchange" not in text and "SortMergeJoin" in text
+
+
+def test_dates_are_read_without_a_pattern(spark):
+    text = plan(spark.range(1).selectExpr("string(id) as d").select(parse_date_lenient("d"), is_iso_date("d")))
+    assert "gettimestamp" not in text.lower() and "to_date" not in text.lower()
